@@ -40,3 +40,12 @@ def exact_pct_value(x_lo: Column, x_hi: Column, frac_num: Column, frac_den: int)
     hi = x_hi.cast("decimal(20,6)")
     step = (hi - lo) * frac_num.cast("decimal(12,0)") / F.lit(frac_den).cast("decimal(12,0)")
     return (lo + step).cast("long")
+
+
+def snapped_trunc(col: Column, digits: int = 6) -> Column:
+    """Truncate toward zero after snapping float noise at ``digits`` decimals.
+
+    For interpolated percentiles computed in floating point (the streaming
+    path), 839.9999999999999 snaps to 840 before truncation.
+    """
+    return trunc_long(F.bround(col, digits))

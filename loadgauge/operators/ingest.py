@@ -58,11 +58,12 @@ def _as_integer(text):
     return F.when(stripped.rlike(_INTEGER), stripped.try_cast("bigint"))
 
 
-def classify_samples(samples: DataFrame, runs: DataFrame) -> DataFrame:
+def classify_samples(samples: DataFrame, runs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw rows of valid runs with their typed values and a rejection reason.
 
     ``reason`` is null for rows that clean; otherwise the first failing check
-    of ``bad_timestamp``, ``bad_elapsed``, ``bad_success``.  The run filter is
+    of ``bad_timestamp``, ``bad_elapsed``, ``bad_success``; ``keep`` names
+    extra input columns to carry along.  The run filter is
     a broadcast semi join on a counted run table, so request rows are never
     shuffled for it.
     """
@@ -93,6 +94,7 @@ def classify_samples(samples: DataFrame, runs: DataFrame) -> DataFrame:
                 F.col("time_stamp").alias("raw_time_stamp"),
                 F.col("elapsed").alias("raw_elapsed"),
                 F.col("success").alias("raw_success"),
+                *keep,
             ))
 
 
