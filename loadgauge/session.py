@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -48,8 +49,9 @@ def apply_settings(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: jobs never fall back to a
-    machine-local folder.
+    A cluster session without one is an error: jobs never fall back to a
+    machine-local folder there.  A local-mode session (one machine, so a
+    local folder is shared by every task) gets a fresh temporary folder.
     """
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
@@ -57,10 +59,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return str(spark.sparkContext._jsc.sc().getCheckpointDir().get())
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Jobs read and label time in UTC (bucket clocks, report time stamps)."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def output_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable output folder for ``job`` over the tables in ``source``.
 

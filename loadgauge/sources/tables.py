@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadgauge.session import use_utc
+
 # Raw request-log columns, in the order a complete JTL header lists them,
 # with the snake-case names the samples table uses.
 SAMPLE_COLUMNS = (
@@ -25,5 +27,6 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the table ``name`` stored under ``tables_dir``."""
+    """Read the table ``name`` stored under ``tables_dir`` (in a UTC session)."""
+    use_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))
