@@ -21,8 +21,6 @@ OPTIONAL_COLUMNS = ("responsemessage", "bytes", "allthreads")
 CLEAN_COLUMNS = ("file_id", "ts", "elapsed", "label", "response_code",
                  "response_message", "success", "bytes", "all_threads")
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def header_names(header_line):
@@ -53,9 +51,25 @@ def valid_run_ids(runs: DataFrame) -> DataFrame:
     return validate_headers(runs).filter("valid").select("file_id")
 
 
+_WHITE_SPACE = " \t\n\r\f\u000b"
+_DIGITS_OR_POINT = ["0", "1", "2", "3", "4", "5", "6", "7", "8", "9", "."]
+
+
 def _as_integer(text):
-    stripped = strip_ws(text)
-    return F.when(stripped.rlike(_INTEGER), stripped.try_cast("bigint"))
+    """Integer value of the text (white space around it allowed), else null."""
+    return text.try_cast("bigint")
+
+
+def _as_decimal_number(text):
+    """Finite decimal number of the text (white space around it allowed), else null.
+
+    The cast accepts Java float spellings such as ``1d`` or ``Infinity``; a
+    number must end in a digit or a point and be finite.
+    """
+    value = text.try_cast("double")
+    last = F.substring(F.btrim(text, F.lit(_WHITE_SPACE)), -1, 1)
+    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    return F.when(last.isin(*_DIGITS_OR_POINT) & finite, value)
 
 
 def classify_samples(samples: DataFrame, runs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -63,39 +77,35 @@ def classify_samples(samples: DataFrame, runs: DataFrame, keep: tuple[str, ...]
 
     ``reason`` is null for rows that clean; otherwise the first failing check
     of ``bad_timestamp``, ``bad_elapsed``, ``bad_success``; ``keep`` names
-    extra input columns to carry along.  The run filter is
-    a broadcast semi join on a counted run table, so request rows are never
-    shuffled for it.
+    extra input columns to carry along.  The run filter is a broadcast semi
+    join on a counted run table, so request rows are never shuffled for it.
+    Values are parsed once, in a first projection, and the reason is derived
+    from the parsed values.
     """
     valid = bounded_broadcast(valid_run_ids(runs))
-    ts_ms = _as_integer(F.col("time_stamp"))
-    el_text = strip_ws(F.col("elapsed"))
-    elapsed = F.when(el_text.rlike(_DECIMAL), el_text.try_cast("double"))
-    elapsed = F.when(F.isnan(elapsed) | (F.abs(elapsed) == F.lit(float("inf"))), None).otherwise(elapsed)
     flag = F.lower(F.col("success"))
-    success = F.when(flag == "true", True).when(flag == "false", False)
-    reason = (F.when(ts_ms.isNull(), "bad_timestamp")
-              .when(elapsed.isNull(), "bad_elapsed")
-              .when(success.isNull(), "bad_success"))
-    code = F.when(F.col("response_code").isNull() | (F.col("response_code") == ""), "unknown") \
-        .otherwise(F.col("response_code"))
-    return (samples.join(valid, "file_id", "left_semi")
-            .select(
-                "file_id",
-                reason.alias("reason"),
-                F.timestamp_millis(ts_ms).alias("ts"),
-                elapsed.alias("elapsed"),
-                "label",
-                code.alias("response_code"),
-                "response_message",
-                success.alias("success"),
-                _as_integer(F.col("bytes")).alias("bytes"),
-                _as_integer(F.col("all_threads")).alias("all_threads"),
-                F.col("time_stamp").alias("raw_time_stamp"),
-                F.col("elapsed").alias("raw_elapsed"),
-                F.col("success").alias("raw_success"),
-                *keep,
-            ))
+    parsed = samples.join(valid, "file_id", "left_semi").select(
+        "file_id",
+        _as_integer(F.col("time_stamp")).alias("_ts_ms"),
+        _as_decimal_number(F.col("elapsed")).alias("elapsed"),
+        "label",
+        F.when(F.col("response_code").isNull() | (F.col("response_code") == ""), "unknown")
+         .otherwise(F.col("response_code")).alias("response_code"),
+        "response_message",
+        F.when(flag == "true", True).when(flag == "false", False).alias("success"),
+        _as_integer(F.col("bytes")).alias("bytes"),
+        _as_integer(F.col("all_threads")).alias("all_threads"),
+        F.col("time_stamp").alias("raw_time_stamp"),
+        F.col("elapsed").alias("raw_elapsed"),
+        F.col("success").alias("raw_success"),
+        *keep)
+    reason = (F.when(F.col("_ts_ms").isNull(), "bad_timestamp")
+              .when(F.col("elapsed").isNull(), "bad_elapsed")
+              .when(F.col("success").isNull(), "bad_success"))
+    return parsed.select(
+        "file_id", reason.alias("reason"), F.timestamp_millis("_ts_ms").alias("ts"), "elapsed", "label",
+        "response_code", "response_message", "success", "bytes", "all_threads",
+        "raw_time_stamp", "raw_elapsed", "raw_success", *keep)
 
 
 def clean_samples(samples: DataFrame, runs: DataFrame) -> DataFrame:
