@@ -79,8 +79,8 @@ def rows_of_spark(df, cols):
 def assert_same_rows(actual, expected, label=""):
     def key(t):
         return tuple((x is None, str(type(x)), x if x is not None else 0) for x in t)
-    a = sorted(actual, key=key)
-    e = sorted(expected, key=key)
+    a = sorted((tuple(_norm(x) for x in t) for t in actual), key=key)
+    e = sorted((tuple(_norm(x) for x in t) for t in expected), key=key)
     assert len(a) == len(e), f"{label}: {len(a)} rows vs {len(e)} expected"
     for x, y in zip(a, e):
         assert x == y, f"{label}: {x} != {y}"
