@@ -74,9 +74,10 @@ def profile(hist: DataFrame, keys: Sequence[str],
     group = Window.partitionBy(*keys)
     running = group.orderBy("elapsed").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (hist
-              .withColumn("_cum", F.sum("requests").over(running))
-              .withColumn("_n", F.sum("requests").over(group))
-              .withColumn("_mean", F.sum(F.col("requests") * F.col("elapsed")).over(group) / F.col("_n")))
+              .select("*", F.sum("requests").over(running).alias("_cum"),
+                      F.sum("requests").over(group).alias("_n"),
+                      F.sum(F.col("requests") * F.col("elapsed")).over(group).alias("_sum"))
+              .withColumn("_mean", F.col("_sum") / F.col("_n")))
     aggs = [
         F.first("_n").alias("n"),
         F.sum("failures").alias("failures"),

@@ -167,3 +167,22 @@ def test_read_result_files_binds_by_name(spark, scratch):
     assert (got[2].elapsed, got[2].time_stamp, got[2].response_code, got[2].bytes) == (
         "200", "1700000000005", "201", "77")
     assert [p.file_id for p in problems.collect()] == [3]
+
+
+def test_approx_percentiles_within_rank_error(spark):
+    rnd = random.Random(11)
+    rows = []
+    values = {}
+    for fid in range(1, 6):
+        vals = [rnd.randint(0, 5000) for _ in range(rnd.randint(1, 3000))]
+        values[fid] = vals
+        rows += [sample(fid, str(1700000000000 + i), str(v)) for i, v in enumerate(vals)]
+    runs, samples = frames(spark, [run(i) for i in range(1, 6)], rows)
+    for r in metrics.approx_latency_percentiles(ingest.clean_samples(samples, runs)).collect():
+        vals = values[r.file_id]
+        n = len(vals)
+        assert r.n == n
+        for p, v in zip((0.5, 0.9, 0.95, 0.99), (r.p50_ms, r.p90_ms, r.p95_ms, r.p99_ms)):
+            assert v in vals
+            assert sum(x < v for x in vals) <= p * n + 0.01 * n
+            assert sum(x <= v for x in vals) >= p * n - 0.01 * n
