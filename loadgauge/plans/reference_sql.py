@@ -155,3 +155,133 @@ WITH {CLEAN_SAMPLES_CTE}
 SELECT file_id, label, elapsed, count(*) AS requests, count(*) FILTER (WHERE NOT success) AS failures
 FROM clean GROUP BY ALL
 """
+
+# Header check per run.
+VALIDATE_HEADERS_SQL = r"""
+WITH h AS (
+  SELECT file_id,
+    list_transform(string_split(header_line, ','), lambda n: lower(regexp_replace(n, '^\s+|\s+$', '', 'g'))) AS names
+  FROM runs
+),
+m AS (
+  SELECT file_id, names,
+    list_sort(list_filter(['timestamp', 'elapsed', 'label', 'responsecode', 'success'],
+                          lambda r: NOT list_contains(names, r))) AS missing
+  FROM h
+)
+SELECT file_id, len(missing) = 0 AS valid, missing,
+  list_filter(['responsemessage', 'bytes', 'allthreads'], lambda o: list_contains(names, o)) AS optional
+FROM m
+"""
+
+# Typed request rows of valid runs.
+CLEAN_SAMPLES_SQL = f"""
+WITH {CLEAN_SAMPLES_CTE}
+SELECT file_id, ts, elapsed, label, response_code, response_message, success, bytes, all_threads FROM clean
+"""
+
+# Quarantined raw rows with the first failing check.
+REJECTED_SAMPLES_SQL = r"""
+WITH valid_runs AS (
+  SELECT file_id FROM runs
+  WHERE list_has_all(
+    list_transform(string_split(header_line, ','), lambda n: lower(regexp_replace(n, '^\s+|\s+$', '', 'g'))),
+    ['timestamp', 'elapsed', 'label', 'responsecode', 'success'])
+),
+t AS (
+  SELECT s.*, regexp_replace(time_stamp, '^\s+|\s+$', '', 'g') AS ts_t,
+    regexp_replace(elapsed, '^\s+|\s+$', '', 'g') AS el_t
+  FROM samples s SEMI JOIN valid_runs v ON s.file_id = v.file_id
+),
+r AS (
+  SELECT file_id, time_stamp, elapsed, success, label,
+    CASE WHEN ts_t IS NULL OR NOT regexp_full_match(ts_t, '[+-]?[0-9]+') THEN 'bad_timestamp'
+         WHEN el_t IS NULL OR NOT regexp_full_match(el_t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+           THEN 'bad_elapsed'
+         WHEN success IS NULL OR lower(success) NOT IN ('true', 'false') THEN 'bad_success' END AS reason
+  FROM t
+)
+SELECT file_id, reason, time_stamp, elapsed, success, label FROM r WHERE reason IS NOT NULL
+"""
+
+# Exact percentiles per run, per run and label, per run and bucket.
+LATENCY_PERCENTILES_SQL = f"""
+WITH {CLEAN_SAMPLES_CTE}
+SELECT file_id, 'run' AS scope, NULL::VARCHAR AS label, NULL::TIMESTAMP AS bucket_start, count(*) AS n,
+  {_pct(0.5)} AS p50_ms, {_pct(0.9)} AS p90_ms, {_pct(0.95)} AS p95_ms, {_pct(0.99)} AS p99_ms
+FROM clean GROUP BY file_id
+UNION ALL
+SELECT file_id, 'endpoint', label, NULL::TIMESTAMP, count(*),
+  {_pct(0.5)}, {_pct(0.9)}, {_pct(0.95)}, {_pct(0.99)}
+FROM clean WHERE label IS NOT NULL GROUP BY file_id, label
+UNION ALL
+SELECT file_id, 'bucket', NULL::VARCHAR, epoch_ms(epoch_ms(ts) - (epoch_ms(ts) % 10000 + 10000) % 10000), count(*),
+  {_pct(0.5)}, {_pct(0.9)}, {_pct(0.95)}, {_pct(0.99)}
+FROM clean GROUP BY 1, 4
+"""
+
+# Risk grade per run.
+RUN_RISK_LEVELS_SQL = f"""
+WITH s AS ({RUN_SUMMARY_SQL})
+SELECT file_id, error_rate_pct, p99_ms,
+  CASE WHEN error_rate_pct >= 5 OR p99_ms >= 3000 THEN 'High'
+       WHEN error_rate_pct >= 1 OR p99_ms >= 1500 THEN 'Medium' ELSE 'Low' END AS risk_level
+FROM s
+"""
+
+# Verdict per run.
+RUN_VERDICTS_SQL = f"""
+WITH s AS ({RUN_SUMMARY_SQL})
+SELECT file_id, error_rate_pct, p99_ms,
+  CASE WHEN error_rate_pct > 5 OR p99_ms > 3000 THEN 'fail'
+       WHEN error_rate_pct > 1 OR p99_ms > 1500 THEN 'warning' ELSE 'pass' END AS verdict
+FROM s
+"""
+
+# Error-rate band of every run and endpoint.
+ERROR_BANDS_SQL = f"""
+WITH s AS ({RUN_SUMMARY_SQL}), e AS ({ENDPOINT_STATS_SQL}),
+u AS (
+  SELECT file_id, true AS is_total, NULL::VARCHAR AS label, error_rate_pct FROM s
+  UNION ALL SELECT file_id, false, label, error_rate_pct FROM e
+)
+SELECT *, CASE WHEN error_rate_pct >= 5 THEN 'red' WHEN error_rate_pct >= 1 THEN 'amber' ELSE 'green' END AS band
+FROM u
+"""
+
+# The ten endpoints per run with the highest error rate.
+TOP_ERROR_ENDPOINTS_SQL = f"""
+WITH e AS ({ENDPOINT_STATS_SQL}),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY file_id ORDER BY error_rate_pct DESC, label) AS INTEGER) AS rank
+      FROM e)
+SELECT file_id, rank, label, error_rate_pct,
+  CASE WHEN error_rate_pct >= 5 THEN 'red' WHEN error_rate_pct >= 1 THEN 'amber' ELSE 'green' END AS band
+FROM r WHERE rank <= 10
+"""
+
+# The eight slowest endpoints per run by p95.
+TOP_LATENCY_ENDPOINTS_SQL = f"""
+WITH e AS ({ENDPOINT_STATS_SQL}),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY file_id ORDER BY p95_ms DESC, label) AS INTEGER) AS rank
+      FROM e)
+SELECT file_id, rank, label, avg_ms, p95_ms, p99_ms FROM r WHERE rank <= 8
+"""
+
+# Slowest and most failing endpoint per run.
+WORST_ENDPOINTS_SQL = f"""
+WITH e AS ({ENDPOINT_STATS_SQL})
+SELECT file_id,
+  arg_min(label, (-p95_ms, label)) AS slowest_label, max(p95_ms) AS slowest_p95_ms,
+  arg_min(label, (-error_rate_pct, label)) AS worst_error_label, max(error_rate_pct) AS worst_error_rate_pct
+FROM e GROUP BY file_id
+"""
+
+# Exact percentiles per suite and label over all runs of the suite.
+SUITE_ENDPOINT_PERCENTILES_SQL = f"""
+WITH {CLEAN_SAMPLES_CTE}
+SELECT r.suite, c.label, count(DISTINCT c.file_id) AS runs, count(*) AS requests,
+  {_r('100.0 * count(*) FILTER (WHERE NOT success) / count(*)', 2)} AS error_rate_pct,
+  {_pct(0.5)} AS p50_ms, {_pct(0.95)} AS p95_ms, {_pct(0.99)} AS p99_ms
+FROM clean c JOIN runs r ON c.file_id = r.file_id
+WHERE c.label IS NOT NULL GROUP BY r.suite, c.label
+"""
