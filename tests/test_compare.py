@@ -80,3 +80,53 @@ def test_endpoint_sets(spark, folder):
     p95 = [(comp[e["file_id"]][0], e["label"], e["file_id"], comp[e["file_id"]][1], e["p95_ms"])
            for e in eps if e["file_id"] in comp and (comp[e["file_id"]][0], e["label"]) in shared]
     assert_same_rows(got(compare.compare_endpoint_p95(spark, sf_dir(folder))), p95, "p95")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_compare_series_and_trends(spark, folder):
+    d = sf_dir(folder)
+    comp = compared(spark, folder)
+    summ = {r["file_id"]: r for r in duck(ref.RUN_SUMMARY_SQL, d).to_dict("records")}
+    pct = [(s, fid, o, stat, float(summ[fid][col])) for fid, (s, o, _) in comp.items()
+           for stat, col in cmp_ops.PERCENTILE_SERIES]
+    assert_same_rows(got(compare.compare_percentiles(spark, d)), pct, "percentiles")
+    te = [(s, fid, o, summ[fid]["throughput_rps"], summ[fid]["error_rate_pct"]) for fid, (s, o, _) in comp.items()]
+    assert_same_rows(got(compare.compare_throughput_errors(spark, d)), te, "throughput_errors")
+    tl = duck(ref.TIMELINE_SQL, d).to_dict("records")
+    rows = []
+    for fid, (s, o, _) in comp.items():
+        mine = sorted([t for t in tl if t["file_id"] == fid], key=lambda t: t["bucket_start"])
+        rows += [(s, fid, o, t["bucket_start"].to_pydatetime(), i, t["bucket_start"].strftime("%H:%M"), t["avg_ms"])
+                 for i, t in enumerate(mine)]
+    assert_same_rows(got(compare.compare_timelines(spark, d)), rows, "timelines")
+
+    runs = duck("SELECT file_id, suite, uploaded_at, job_id FROM runs", d).to_dict("records")
+    order = {}
+    by_suite = {}
+    for r in runs:
+        if r["file_id"] in summ:
+            by_suite.setdefault(r["suite"], []).append(r)
+    for suite, rs in by_suite.items():
+        for i, r in enumerate(sorted(rs, key=lambda x: (x["uploaded_at"], x["file_id"])), 1):
+            order[r["file_id"]] = (suite, i)
+    eps = duck(ref.ENDPOINT_STATS_SQL, d).to_dict("records")
+    trend = [(order[e["file_id"]][0], e["label"], e["file_id"], order[e["file_id"]][1], e["p95_ms"],
+              e["error_rate_pct"], e["total_requests"]) for e in eps]
+    assert_same_rows(got(compare.endpoint_trend(spark, d)), trend, "endpoint_trend")
+
+    status = {r.file_id: r.status for r in ingest.ingest_request_logs(spark, d).collect()}
+    jobs_ = {}
+    for r in runs:
+        if r["job_id"] is not None:
+            jobs_.setdefault(r["job_id"], []).append(r)
+    hist = []
+    for job, rs in jobs_.items():
+        for i, r in enumerate(sorted(rs, key=lambda x: (x["uploaded_at"], x["file_id"])), 1):
+            s = summ.get(r["file_id"])
+            verdict = None
+            if s is not None:
+                verdict = ("fail" if s["error_rate_pct"] > 5 or s["p99_ms"] > 3000 else
+                           "warning" if s["error_rate_pct"] > 1 or s["p99_ms"] > 1500 else "pass")
+            hist.append((job, r["file_id"], i, r["uploaded_at"].to_pydatetime(), status[r["file_id"]], verdict,
+                         s["p95_ms"] if s else None))
+    assert_same_rows(got(compare.scheduled_job_history(spark, d)), hist, "job_history")
