@@ -185,3 +185,19 @@ def loadable_run_ids(runs: DataFrame) -> DataFrame:
     """Runs that can become ``ok``: valid header and a first use of the label."""
     return (valid_run_ids(runs).join(duplicate_labels(runs), "file_id")
             .filter(~F.col("duplicate_label")).select("file_id"))
+
+
+def run_status(runs: DataFrame, summary: DataFrame) -> DataFrame:
+    """Load status of every run from its header, label and summary row.
+
+    Equal to ``load_status`` without the row counts: a run with a valid
+    header and a first use of its label is ok exactly when it has clean
+    rows, that is a summary row.  Needs no second pass over request rows.
+    """
+    headers = validate_headers(runs).select("file_id", "valid")
+    has_rows = summary.select("file_id", F.lit(True).alias("_rows"))
+    return (runs.select("file_id", "run_label").join(headers, "file_id")
+            .join(duplicate_labels(runs), "file_id").join(has_rows, "file_id", "left")
+            .select("file_id", "run_label",
+                    F.when(~F.col("valid"), "missing_columns").when(F.col("duplicate_label"), "duplicate_label")
+                     .when(F.col("_rows").isNull(), "empty").otherwise("ok").alias("status")))

@@ -48,7 +48,23 @@ def _error_rate(errors, n):
 
 def run_summary(clean: DataFrame) -> DataFrame:
     """Whole-run measures: volume, duration, throughput, errors, latency, users, bandwidth."""
-    p = prof.profile(prof.histogram(clean, ["file_id"]), ["file_id"])
+    return summary_from_profile(prof.profile(prof.histogram(clean, ["file_id"]), ["file_id"]))
+
+
+def measure_tables(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(run_summary, endpoint_stats)`` from one shared per-label histogram.
+
+    Both tables derive from the same histogram exchange, so a plan that uses
+    both (a join or union of them) scans and shuffles the request rows once.
+    """
+    hist = prof.histogram(clean, ["file_id", "label"])
+    summary = summary_from_profile(prof.profile(prof.merge_histograms(hist, ["file_id"]), ["file_id"]))
+    endpoints = endpoints_from_profile(prof.profile(hist.filter(F.col("label").isNotNull()), ["file_id", "label"]))
+    return summary, endpoints
+
+
+def summary_from_profile(p: DataFrame) -> DataFrame:
+    """Run summary columns from a per-run profile."""
     dur = (F.col("ts_max_ms") - F.col("ts_min_ms")) / F.lit(1000.0)
     bandwidth = F.when((dur > 0) & (F.col("bytes_n") > 0),
                        half_even(F.col("bytes_sum") / dur / F.lit(1024.0), 2)).otherwise(0.0)
@@ -74,7 +90,11 @@ def run_summary(clean: DataFrame) -> DataFrame:
 def endpoint_stats(clean: DataFrame) -> DataFrame:
     """Per run and exact label: counts, error rate, mean, extremes and percentiles."""
     labelled = clean.filter(F.col("label").isNotNull())
-    p = prof.profile(prof.histogram(labelled, ["file_id", "label"]), ["file_id", "label"])
+    return endpoints_from_profile(prof.profile(prof.histogram(labelled, ["file_id", "label"]), ["file_id", "label"]))
+
+
+def endpoints_from_profile(p: DataFrame) -> DataFrame:
+    """Endpoint table columns from a per-(run, label) profile."""
     return p.select(
         "file_id", "label",
         F.col("n").alias("total_requests"),

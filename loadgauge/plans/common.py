@@ -31,3 +31,13 @@ def endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.timeline(clean(spark, tables_dir))
+
+
+def measures(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``(run_summary, endpoint_stats)`` sharing one scan and histogram."""
+    return metrics.measure_tables(clean(spark, tables_dir))
+
+
+def status(spark: SparkSession, tables_dir: str, summary: DataFrame) -> DataFrame:
+    """Load status of every run, derived from the summary (no extra scan)."""
+    return ingest.run_status(runs(spark, tables_dir), summary)

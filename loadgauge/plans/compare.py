@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from loadgauge.operators import compare, insights, metrics
+from loadgauge.operators import compare, insights
 from loadgauge.plans import common
-from loadgauge.plans.ingest import run_load_status
-from loadgauge.session import output_dir
+from loadgauge.session import checkpoint_root, output_dir
 
 
-def _compared(spark, tables_dir):
-    return compare.compared_runs(common.runs(spark, tables_dir), run_load_status(spark, tables_dir))
+def _compared(spark, tables_dir, summary):
+    return compare.compared_runs(common.runs(spark, tables_dir), common.status(spark, tables_dir, summary))
 
 
 def compare_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compare.compare_summary(_compared(spark, tables_dir), common.summary(spark, tables_dir))
+    summary = common.summary(spark, tables_dir)
+    return compare.compare_summary(_compared(spark, tables_dir, summary), summary)
 
 
 def compare_best_worst(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,9 +23,14 @@ def compare_best_worst(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_suite_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Matrix with best and worst flags; also writes one comparison JSON per suite."""
-    compared = _compared(spark, tables_dir)
-    summary = common.summary(spark, tables_dir)
+    """Matrix with best and worst flags; also writes one comparison JSON per suite.
+
+    The run summary (one row per run) is checkpointed once and feeds both
+    the written documents and the returned matrix.
+    """
+    checkpoint_root(spark)
+    summary = common.summary(spark, tables_dir).checkpoint()
+    compared = _compared(spark, tables_dir, summary)
     matrix = compare.compare_summary(compared, summary)
     write_comparisons(spark, compare.comparison_json(compared, summary),
                       out or output_dir(spark, "comparisons", tables_dir))
@@ -41,31 +44,38 @@ def write_comparisons(spark: SparkSession, documents: DataFrame, out: str) -> No
 
 
 def comparison_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compare.comparison_json(_compared(spark, tables_dir), common.summary(spark, tables_dir))
+    summary = common.summary(spark, tables_dir)
+    return compare.comparison_json(_compared(spark, tables_dir, summary), summary)
 
 
 def compare_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compare.compare_percentiles(_compared(spark, tables_dir), common.summary(spark, tables_dir))
+    summary = common.summary(spark, tables_dir)
+    return compare.compare_percentiles(_compared(spark, tables_dir, summary), summary)
 
 
 def compare_throughput_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compare.compare_throughput_errors(_compared(spark, tables_dir), common.summary(spark, tables_dir))
+    summary = common.summary(spark, tables_dir)
+    return compare.compare_throughput_errors(_compared(spark, tables_dir, summary), summary)
 
 
 def all_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compare.all_endpoints(_compared(spark, tables_dir), common.endpoints(spark, tables_dir))
+    summary, endpoints = common.measures(spark, tables_dir)
+    return compare.all_endpoints(_compared(spark, tables_dir, summary), endpoints)
 
 
 def shared_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compare.shared_endpoints(_compared(spark, tables_dir), common.endpoints(spark, tables_dir))
+    summary, endpoints = common.measures(spark, tables_dir)
+    return compare.shared_endpoints(_compared(spark, tables_dir, summary), endpoints)
 
 
 def compare_endpoint_p95(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compare.compare_endpoint_p95(_compared(spark, tables_dir), common.endpoints(spark, tables_dir))
+    summary, endpoints = common.measures(spark, tables_dir)
+    return compare.compare_endpoint_p95(_compared(spark, tables_dir, summary), endpoints)
 
 
 def compare_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compare.compare_timelines(_compared(spark, tables_dir), common.timeline(spark, tables_dir))
+    summary = common.summary(spark, tables_dir)
+    return compare.compare_timelines(_compared(spark, tables_dir, summary), common.timeline(spark, tables_dir))
 
 
 def suite_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,9 +83,8 @@ def suite_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def endpoint_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = common.clean(spark, tables_dir)
-    return compare.endpoint_trend(common.runs(spark, tables_dir), metrics.run_summary(clean),
-                                  metrics.endpoint_stats(clean))
+    summary, endpoints = common.measures(spark, tables_dir)
+    return compare.endpoint_trend(common.runs(spark, tables_dir), summary, endpoints)
 
 
 def suite_endpoint_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,5 +93,5 @@ def suite_endpoint_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 def scheduled_job_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = common.summary(spark, tables_dir)
-    return compare.scheduled_job_history(common.runs(spark, tables_dir), run_load_status(spark, tables_dir),
+    return compare.scheduled_job_history(common.runs(spark, tables_dir), common.status(spark, tables_dir, summary),
                                          summary, insights.run_verdicts(summary))

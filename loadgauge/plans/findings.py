@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadgauge.operators import findings as fnd
-from loadgauge.operators import insights, metrics
+from loadgauge.operators import insights
 from loadgauge.plans import common
-from loadgauge.session import output_dir
+from loadgauge.session import checkpoint_root, output_dir
 from loadgauge.sources.tables import read_table
 
 DEFAULT_ALERT_TITLE = "Load Test Complete"
@@ -51,8 +51,9 @@ def alert_feed(spark: SparkSession, tables_dir: str, title: str = DEFAULT_ALERT_
                out: str | None = None) -> DataFrame:
     """One alert per run; also writes its chat and card payloads, partitioned by run."""
     found = _findings(spark, tables_dir)
+    checkpoint_root(spark)
     alerts = fnd.alert_feed(common.summary(spark, tables_dir), found,
-                            fnd.dominant_severity(common.runs(spark, tables_dir), found))
+                            fnd.dominant_severity(common.runs(spark, tables_dir), found)).checkpoint()
     out = out or output_dir(spark, "alerts", tables_dir)
     (fnd.alert_payloads(alerts, title).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_id").json(out))
@@ -78,9 +79,8 @@ def report_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: risk, worst endpoints, finding counts by type and the leading root cause."""
     from pyspark.sql import Window
     from pyspark.sql import functions as F
-    clean = common.clean(spark, tables_dir)
-    summary = metrics.run_summary(clean)
-    worst = insights.worst_endpoints(metrics.endpoint_stats(clean))
+    summary, endpoints = common.measures(spark, tables_dir)
+    worst = insights.worst_endpoints(endpoints)
     r = replies(spark, tables_dir)
     found = fnd.parse_findings(r)
     by_type = (fnd.findings_by_type(r, found).groupBy("file_id").pivot("type", list(fnd.FINDING_TYPES))

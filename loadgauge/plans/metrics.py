@@ -42,7 +42,7 @@ def timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report's request table per run."""
-    return metrics.request_stats(common.summary(spark, tables_dir), common.endpoints(spark, tables_dir))
+    return metrics.request_stats(*common.measures(spark, tables_dir))
 
 
 def approx_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
