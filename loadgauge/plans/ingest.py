@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgauge.operators import ingest, metrics
+from loadgauge.operators import profile as prof
 from loadgauge.operators.joins import bounded_broadcast
 from loadgauge.plans import common
 from loadgauge.session import output_dir
@@ -88,25 +89,31 @@ def ok_clean_samples(spark: SparkSession, ingest_out: str, status: DataFrame) ->
 def analyse_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Analyse every loaded run end to end and write its tables, keyed by run.
 
-    Runs ``ingest_request_logs``, then writes ``run_summary``,
-    ``endpoint_stats``, ``errors_by_code``, ``errors_by_label`` and
-    ``timeline`` partitioned by run, and returns the summary rows of the runs
-    whose status is ok.
+    Runs ``ingest_request_logs``, then writes ``latency_histogram``,
+    ``run_summary``, ``endpoint_stats``, ``errors_by_code``,
+    ``errors_by_label`` and ``timeline`` partitioned by run, and returns the
+    summary rows of the runs whose status is ok.  The run and endpoint
+    tables are profiled from the written histogram (one row per run, label
+    and distinct latency) instead of scanning the request rows again.
     """
     out = out or output_dir(spark, "analysis", tables_dir)
     ingest_out = os.path.join(out, "ingest")
     status = ingest_request_logs(spark, tables_dir, ingest_out)
     clean = ok_clean_samples(spark, ingest_out, status)
     failed = ingest.failed_samples(clean)
+    write_by_run(prof.histogram(clean, ["file_id", "label"]), os.path.join(out, "latency_histogram"))
+    ok = bounded_broadcast(status.filter(F.col("status") == "ok").select("file_id"))
+    hist = spark.read.parquet(os.path.join(out, "latency_histogram")).join(ok, "file_id", "left_semi")
     tables = {
-        "run_summary": metrics.run_summary(clean),
-        "endpoint_stats": metrics.endpoint_stats(clean),
+        "run_summary": metrics.summary_from_profile(
+            prof.profile(prof.merge_histograms(hist, ["file_id"]), ["file_id"])),
+        "endpoint_stats": metrics.endpoints_from_profile(
+            prof.profile(hist.filter(F.col("label").isNotNull()), ["file_id", "label"])),
         "errors_by_code": metrics.errors_by_code(failed),
         "errors_by_label": metrics.errors_by_label(failed),
         "timeline": metrics.timeline(clean),
     }
     for name, df in tables.items():
         write_by_run(df, os.path.join(out, name))
-    ok = bounded_broadcast(status.filter(F.col("status") == "ok").select("file_id"))
     summary = spark.read.parquet(os.path.join(out, "run_summary")).join(ok, "file_id", "left_semi")
     return summary.select(*metrics.RUN_SUMMARY_COLUMNS)
