@@ -36,3 +36,12 @@ def test_strip_fences(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.s for r in df.select(strip_fences(F.col("t")).alias("s")).collect()]
     assert got == ['{"a": 1}', "no fence ```", "x", "plain"]
+
+
+def test_broadcast_only_within_bound(spark):
+    from loadgauge.operators.joins import bounded_broadcast, size_bound
+    small = spark.createDataFrame([(1, "abc"), (2, "abcdef")], "file_id long, suite string")
+    assert size_bound(small) == 2 * (8 + 6 + 16)
+    hinted = bounded_broadcast(small)
+    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in bounded_broadcast(small, max_bytes=10)._jdf.queryExecution().logical().toString().lower()
