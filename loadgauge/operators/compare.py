@@ -176,3 +176,19 @@ def scheduled_job_history(runs: DataFrame, status: DataFrame, summary: DataFrame
             .join(verdicts.select("file_id", "verdict"), "file_id", "left")
             .join(summary.select("file_id", "p95_ms"), "file_id", "left")
             .select("job_id", "file_id", "run_order", "uploaded_at", "status", "verdict", "p95_ms"))
+
+
+# Smallest p95 growth, in percent, that counts as an endpoint regression.
+REGRESSION_PCT = 20.0
+
+
+def endpoint_regressions(trend: DataFrame, threshold_pct: float = REGRESSION_PCT) -> DataFrame:
+    """Endpoints whose p95 grew by at least ``threshold_pct`` since the previous
+    run of the suite that hit the same label (upload order)."""
+    order = Window.partitionBy("suite", "label").orderBy("run_order")
+    t = (trend.withColumn("prev_file_id", F.lag("file_id").over(order))
+         .withColumn("prev_p95_ms", F.lag("p95_ms").over(order)))
+    change = half_even(F.lit(100.0) * (F.col("p95_ms") - F.col("prev_p95_ms")) / F.col("prev_p95_ms"), 2)
+    return (t.filter(F.col("prev_p95_ms") > 0).withColumn("p95_change_pct", change)
+            .filter(F.col("p95_change_pct") >= threshold_pct)
+            .select("suite", "label", "file_id", "prev_file_id", "p95_ms", "prev_p95_ms", "p95_change_pct"))

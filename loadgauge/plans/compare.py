@@ -95,3 +95,8 @@ def scheduled_job_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = common.summary(spark, tables_dir)
     return compare.scheduled_job_history(common.runs(spark, tables_dir), common.status(spark, tables_dir, summary),
                                          summary, insights.run_verdicts(summary))
+
+
+def endpoint_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Endpoints whose p95 grew by 20 % or more against the suite's previous run hitting them."""
+    return compare.endpoint_regressions(endpoint_trend(spark, tables_dir))

@@ -2,6 +2,7 @@
 
 import json
 
+import numpy as np
 import pytest
 
 from loadgauge.operators import compare as cmp_ops
@@ -130,3 +131,21 @@ def test_compare_series_and_trends(spark, folder):
             hist.append((job, r["file_id"], i, r["uploaded_at"].to_pydatetime(), status[r["file_id"]], verdict,
                          s["p95_ms"] if s else None))
     assert_same_rows(got(compare.scheduled_job_history(spark, d)), hist, "job_history")
+
+
+def test_endpoint_regressions(spark):
+    d = sf_dir("sf0.1")
+    trend = compare.endpoint_trend(spark, d).collect()
+    by_key = {}
+    for t in trend:
+        by_key.setdefault((t.suite, t.label), []).append(t)
+    want = []
+    for (suite, label), rows in by_key.items():
+        rows.sort(key=lambda t: t.run_order)
+        for prev, cur in zip(rows, rows[1:]):
+            if prev.p95_ms > 0:
+                change = float(np.rint(100.0 * (cur.p95_ms - prev.p95_ms) / prev.p95_ms * 100) / 100)
+                if change >= 20.0:
+                    want.append((suite, label, cur.file_id, prev.file_id, cur.p95_ms, prev.p95_ms, change))
+    assert_same_rows(got(compare.endpoint_regressions(spark, d)), want, "regressions")
+    assert want
