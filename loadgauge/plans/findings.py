@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadgauge.operators import findings as fnd
 from loadgauge.operators import insights
@@ -49,20 +52,22 @@ def dominant_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_feed(spark: SparkSession, tables_dir: str, title: str = DEFAULT_ALERT_TITLE,
                out: str | None = None) -> DataFrame:
-    """One alert per run; also writes its chat and card payloads, partitioned by run."""
+    """One alert per run; also writes its chat and card payloads (``chat/`` and
+    ``card/``, one JSON text per run folder)."""
     found = _findings(spark, tables_dir)
     checkpoint_root(spark)
     alerts = fnd.alert_feed(common.summary(spark, tables_dir), found,
                             fnd.dominant_severity(common.runs(spark, tables_dir), found)).checkpoint()
     out = out or output_dir(spark, "alerts", tables_dir)
-    (fnd.alert_payloads(alerts, title).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("file_id").json(out))
+    payloads = fnd.alert_payloads(alerts, title)
+    for kind in ("chat", "card"):
+        (payloads.select("file_id", F.col(f"{kind}_payload").alias("value")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("file_id").text(os.path.join(out, kind)))
     return alerts
 
 
 def run_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One dashboard row per run: volume, errors, tail latency, grades, severity."""
-    from pyspark.sql import functions as F
     runs = common.runs(spark, tables_dir)
     summary = common.summary(spark, tables_dir)
     dom = fnd.dominant_severity(runs, _findings(spark, tables_dir))
@@ -78,7 +83,6 @@ def run_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: risk, worst endpoints, finding counts by type and the leading root cause."""
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
     summary, endpoints = common.measures(spark, tables_dir)
     worst = insights.worst_endpoints(endpoints)
     r = replies(spark, tables_dir)

@@ -49,11 +49,16 @@ def sample_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: i
 
 
 def _batch_writer(path: str, partition_cols: tuple[str, ...] = ()):
-    """foreachBatch sink writing each batch under ``batch_id=<id>``, idempotently."""
+    """foreachBatch sink writing each batch under ``batch_id=<id>``, idempotently.
+
+    With ``partition_cols`` (the run) the table is partitioned by those
+    first and by batch below them; a replayed batch overwrites exactly the
+    partitions it wrote before.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", *partition_cols).parquet(path))
+         .partitionBy(*partition_cols, "batch_id").parquet(path))
     return write
 
 

@@ -70,7 +70,9 @@ def test_alert_feed_lists_first_five_findings(spark, scratch):
             assert line.endswith("\n" + (f.description or "")[:200])
             assert f"*[{(f.type or '').upper()}]* " in line
         assert a.message.startswith(f"Load test complete. Requests: {summary[fid].total_requests:,} |")
-    payloads = spark.read.json(scratch).collect()
-    assert len(payloads) == len(alerts)
-    card = json.loads(payloads[0].card_payload)
+    cards = spark.read.text(os.path.join(scratch, "card")).collect()
+    chats = spark.read.text(os.path.join(scratch, "chat")).collect()
+    assert len(cards) == len(alerts) == len(chats)
+    card = json.loads(cards[0].value)
+    assert json.loads(chats[0].value)["blocks"][0]["text"]["text"] == "Nightly"
     assert card["summary"] == "Nightly" and card["sections"][0]["activityTitle"] == "Nightly"
