@@ -16,13 +16,6 @@ def half_even(col: Column, digits: int) -> Column:
     return F.rint(col * F.lit(scale)) / F.lit(scale)
 
 
-def safe_ratio(num: Column, den: Column, default: float | None = 0.0) -> Column:
-    """``num / den`` as a double, ``default`` when ``den`` is zero or null."""
-    ratio = F.try_divide(num.cast("double"), den.cast("double"))
-    ratio = F.when(den.cast("double") == 0, F.lit(None)).otherwise(ratio)
-    return ratio if default is None else F.coalesce(ratio, F.lit(default))
-
-
 def trunc_long(col: Column) -> Column:
     """Truncate toward zero to a long (``int(x)`` in Python)."""
     return F.when(col.isNull(), F.lit(None).cast("long")).otherwise(

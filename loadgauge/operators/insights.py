@@ -154,8 +154,8 @@ def key_observations(summary: DataFrame, worst: DataFrame) -> DataFrame:
     return s.select("file_id", F.posexplode(sentences).alias("pos", "sentence"))
 
 
-def _ordered_lines(key: str, order_col: str, line: Column, name: str):
-    """Aggregate ``line`` per ``key`` into a newline-joined text ordered by ``order_col``."""
+def _ordered_lines(order_col: str, line: Column, name: str):
+    """Aggregate ``line`` per group into a newline-joined text ordered by ``order_col``."""
     return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("o"),
                                                                          line.alias("t")))),
                                     lambda x: x["t"]), "\n").alias(name)
@@ -184,10 +184,10 @@ def run_digest(summary: DataFrame, endpoints: DataFrame, errors: DataFrame) -> D
                        F.col("p95_ms").cast("string"), F.lit("ms p99="), F.col("p99_ms").cast("string"),
                        F.lit("ms errors="), py_float_text(F.col("error_rate_pct")), F.lit("% total="),
                        F.col("total_requests").cast("string"))
-    ep_text = endpoints.groupBy("file_id").agg(_ordered_lines("file_id", "label", ep_line, "_eps"))
+    ep_text = endpoints.groupBy("file_id").agg(_ordered_lines("label", ep_line, "_eps"))
     err_line = F.concat(F.lit("HTTP "), F.col("response_code"), F.lit(": "), F.col("count").cast("string"),
                         F.lit(" occurrences ("), py_float_text(F.col("pct_of_errors")), F.lit("% of errors)"))
-    err_text = errors.groupBy("file_id").agg(_ordered_lines("file_id", "response_code", err_line, "_errs"))
+    err_text = errors.groupBy("file_id").agg(_ordered_lines("response_code", err_line, "_errs"))
     d = summary.select("file_id", head.alias("_head")).join(ep_text, "file_id", "left").join(err_text, "file_id", "left")
     body = F.when(F.col("_eps").isNotNull() & (F.col("_eps") != ""), F.concat(F.lit("\n"), F.col("_eps"))) \
         .otherwise(F.lit(""))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadgauge.functions.numeric import half_even, safe_ratio, trunc_long
+from loadgauge.functions.numeric import half_even, trunc_long
 from loadgauge.operators import profile as prof
 
 BUCKET_MS = 10_000
@@ -197,15 +197,11 @@ def request_stats(summary: DataFrame, endpoints: DataFrame, limit: int = REQUEST
         F.col("total_requests").alias("samples"), "avg_ms", "p90_ms", "p95_ms",
         F.col("error_count").alias("errors"), F.col("throughput_rps").alias("hits_per_sec"))
     order = Window.partitionBy("file_id").orderBy("label")
-    dur = summary.select("file_id", F.when(F.col("duration_seconds") == 0, 1.0)
-                         .otherwise(F.col("duration_seconds")).alias("_dur"))
-    rows = (endpoints.withColumn("position", F.row_number().over(order))
-            .filter(F.col("position") <= limit)
-            .join(dur, "file_id")
-            .select("file_id", "position", F.lit(False).alias("is_total"), "label",
-                    F.col("total_requests").alias("samples"), "avg_ms", "p90_ms", "p95_ms",
-                    F.col("error_count").alias("errors"),
-                    half_even(F.col("total_requests") / F.col("_dur"), 2).alias("hits_per_sec")))
+    first = endpoints.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= limit)
+    rows = hits_per_second(first, summary).select(
+        "file_id", "position", F.lit(False).alias("is_total"), "label",
+        F.col("total_requests").alias("samples"), "avg_ms", "p90_ms", "p95_ms",
+        F.col("error_count").alias("errors"), "hits_per_sec")
     return total.unionByName(rows)
 
 
@@ -215,10 +211,3 @@ def hits_per_second(endpoints: DataFrame, summary: DataFrame) -> DataFrame:
                          .otherwise(F.col("duration_seconds")).alias("_dur"))
     return endpoints.join(dur, "file_id").withColumn(
         "hits_per_sec", half_even(F.col("total_requests") / F.col("_dur"), 2)).drop("_dur")
-
-
-__all__ = [
-    "approx_latency_percentiles", "bucket_start", "endpoint_stats", "error_code_endpoints",
-    "errors_by_code", "errors_by_label", "hits_per_second", "latency_histogram",
-    "latency_percentiles", "request_stats", "run_summary", "safe_ratio", "timeline",
-]

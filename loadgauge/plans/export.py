@@ -8,7 +8,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgauge.functions.numeric import half_even
 from loadgauge.operators import findings as fnd
 from loadgauge.operators import ingest, metrics
 from loadgauge.plans.ingest import analyse_runs
@@ -121,15 +120,13 @@ def _escape_tag(c: Column) -> Column:
 
 def metric_points(endpoints: DataFrame, summary: DataFrame, runs: DataFrame, export_time: dt.datetime) -> DataFrame:
     """One ``endpoint_performance`` point per run and endpoint, with its line-protocol text."""
-    dur = summary.select("file_id", F.when(F.col("duration_seconds") == 0, 1.0)
-                         .otherwise(F.col("duration_seconds")).alias("_dur"))
     ts = F.lit(export_time.replace(tzinfo=None)).cast("timestamp")
-    pts = (endpoints.join(dur, "file_id").join(runs.select("file_id", "run_label"), "file_id")
+    pts = (metrics.hits_per_second(endpoints, summary).join(runs.select("file_id", "run_label"), "file_id")
            .select("file_id", F.lit(POINT_MEASUREMENT).alias("measurement"), F.col("run_label").alias("run"),
                    F.col("label").alias("endpoint"),
                    *[F.col(c).cast("double").alias(c) for c in ("avg_ms", "p50_ms", "p90_ms", "p95_ms", "p99_ms")],
                    F.col("error_rate_pct").alias("error_rate"),
-                   half_even(F.col("total_requests") / F.col("_dur"), 2).alias("throughput"),
+                   F.col("hits_per_sec").alias("throughput"),
                    F.col("total_requests").alias("samples"), ts.alias("time")))
     fields = F.concat_ws(",", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in POINT_FIELDS],
                          F.concat(F.lit("samples="), F.col("samples").cast("string"), F.lit("i")))

@@ -46,13 +46,6 @@ def write_by_run(df: DataFrame, path: str) -> None:
      .partitionBy("file_id").parquet(path))
 
 
-def run_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status and row counts per run, computed without writing anything."""
-    runs = common.runs(spark, tables_dir)
-    classified = ingest.classify_samples(read_table(spark, tables_dir, "samples"), runs)
-    return ingest.load_status(runs, ingest.row_counts(classified))
-
-
 def ingest_request_logs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Load every uploaded run: clean rows, quarantine bad ones, record each status.
 
