@@ -5,7 +5,6 @@ import os
 import random
 from fractions import Fraction
 
-
 from loadgauge.operators import ingest, insights, metrics
 from loadgauge.plans import ingest as ingest_jobs
 from loadgauge.sources.result_files import read_result_files
