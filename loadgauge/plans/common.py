@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadgauge.operators import ingest, metrics
@@ -41,3 +44,22 @@ def measures(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
 def status(spark: SparkSession, tables_dir: str, summary: DataFrame) -> DataFrame:
     """Load status of every run, derived from the summary (no extra scan)."""
     return ingest.run_status(runs(spark, tables_dir), summary)
+
+
+def run_together(actions: dict[str, Callable[[], None]], max_parallel: int = 4) -> None:
+    """Run independent Spark actions (such as table writes) as concurrent jobs.
+
+    Each write alone leaves most executor slots idle at its start and end;
+    submitting independent writes together keeps the cluster busy.  The
+    first failure is raised after all actions have finished.
+    """
+    errors = []
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = {pool.submit(action): name for name, action in actions.items()}
+        for future in as_completed(futures):
+            exc = future.exception()
+            if exc is not None:
+                errors.append((futures[future], exc))
+    if errors:
+        name, exc = errors[0]
+        raise RuntimeError(f"writing {name} failed") from exc

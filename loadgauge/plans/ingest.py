@@ -65,11 +65,13 @@ def ingest_request_logs(spark: SparkSession, tables_dir: str, out: str | None =
 
     loadable = bounded_broadcast(ingest.loadable_run_ids(runs))
     clean = classified.filter(F.col("reason").isNull()).join(loadable, "file_id", "left_semi")
-    write_by_run(clean.select(*ingest.CLEAN_COLUMNS), os.path.join(out, "samples"))
     rejected = classified.filter(F.col("reason").isNotNull()).select(
         "file_id", "reason", F.col("raw_time_stamp").alias("time_stamp"),
         F.col("raw_elapsed").alias("elapsed"), F.col("raw_success").alias("success"), "label")
-    write_by_run(rejected, os.path.join(out, "rejected"))
+    common.run_together({
+        "samples": lambda: write_by_run(clean.select(*ingest.CLEAN_COLUMNS), os.path.join(out, "samples")),
+        "rejected": lambda: write_by_run(rejected, os.path.join(out, "rejected")),
+    })
     return status.select("file_id", "run_label", "status", "kept_rows", "rejected_rows")
 
 
@@ -106,7 +108,7 @@ def analyse_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -
         "errors_by_label": metrics.errors_by_label(failed),
         "timeline": metrics.timeline(clean),
     }
-    for name, df in tables.items():
-        write_by_run(df, os.path.join(out, name))
+    common.run_together({name: (lambda df=df, name=name: write_by_run(df, os.path.join(out, name)))
+                         for name, df in tables.items()})
     summary = spark.read.parquet(os.path.join(out, "run_summary")).join(ok, "file_id", "left_semi")
     return summary.select(*metrics.RUN_SUMMARY_COLUMNS)
