@@ -46,39 +46,58 @@ def write_by_run(df: DataFrame, path: str) -> None:
      .partitionBy("file_id").parquet(path))
 
 
+# Kinds of ingested rows, each a sub-table of the ingestion output: typed
+# rows of runs that load, typed rows of runs held back by a repeated label,
+# and quarantined raw rows with their reason.
+ROW_KINDS = ("clean", "held", "rejected")
+
+
 def ingest_request_logs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Load every uploaded run: clean rows, quarantine bad ones, record each status.
 
-    Writes, below ``out`` (default: this job's folder under the checkpoint
-    directory), ``samples/`` (clean rows of runs with status ok, partitioned
-    by run), ``rejected/`` (quarantined raw rows with their reason,
-    partitioned by run) and ``run_status/``.  Rewriting replaces the runs'
-    partitions instead of appending to them.
+    One pass over the request rows writes ``rows/`` partitioned by kind and
+    run, below ``out`` (default: this job's folder under the checkpoint
+    directory): ``rows/kind=clean`` holds the clean rows of runs that load
+    (status ok), ``rows/kind=held`` the clean rows of runs held back by a
+    repeated label, and ``rows/kind=rejected`` the quarantined raw rows with
+    their reason.  The per-run counts are then read from the written
+    partitions (file metadata only) into ``run_status/``.  Rewriting replaces
+    the runs' partitions instead of appending to them.
     """
     out = out or output_dir(spark, "ingest", tables_dir)
     runs = common.runs(spark, tables_dir)
-    samples = read_table(spark, tables_dir, "samples")
-    classified = ingest.classify_samples(samples, runs)
-    status = ingest.load_status(runs, ingest.row_counts(classified))
-    status.write.mode("overwrite").parquet(os.path.join(out, "run_status"))
+    classified = ingest.classify_samples(read_table(spark, tables_dir, "samples"), runs)
+    loadable = bounded_broadcast(ingest.loadable_run_ids(runs).withColumn("_loads", F.lit(True)))
+    kind = (F.when(F.col("reason").isNotNull(), "rejected")
+            .when(F.col("_loads").isNotNull(), "clean").otherwise("held"))
+    rows = classified.join(loadable, "file_id", "left").withColumn("kind", kind).drop("_loads")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("kind", "file_id").parquet(os.path.join(out, "rows")))
+
+    written = spark.read.parquet(os.path.join(out, "rows")).select("kind", "file_id")
+    current = written.join(loadable, "file_id", "left").filter(
+        (F.col("kind") == "rejected") | ((F.col("kind") == "clean") == F.col("_loads").isNotNull()))
+    counts = current.groupBy("file_id").agg(
+        F.count_if(F.col("kind") != "rejected").alias("kept_rows"),
+        F.count_if(F.col("kind") == "rejected").alias("rejected_rows"))
+    ingest.load_status(runs, counts).write.mode("overwrite").parquet(os.path.join(out, "run_status"))
     status = spark.read.parquet(os.path.join(out, "run_status"))
-
-    loadable = bounded_broadcast(ingest.loadable_run_ids(runs))
-    clean = classified.filter(F.col("reason").isNull()).join(loadable, "file_id", "left_semi")
-    rejected = classified.filter(F.col("reason").isNotNull()).select(
-        "file_id", "reason", F.col("raw_time_stamp").alias("time_stamp"),
-        F.col("raw_elapsed").alias("elapsed"), F.col("raw_success").alias("success"), "label")
-    common.run_together({
-        "samples": lambda: write_by_run(clean.select(*ingest.CLEAN_COLUMNS), os.path.join(out, "samples")),
-        "rejected": lambda: write_by_run(rejected, os.path.join(out, "rejected")),
-    })
     return status.select("file_id", "run_label", "status", "kept_rows", "rejected_rows")
 
 
+def ingested_rows(spark: SparkSession, ingest_out: str, kind: str) -> DataFrame:
+    """One kind of row written by ``ingest_request_logs``, with that kind's columns."""
+    rows = spark.read.parquet(os.path.join(ingest_out, "rows", f"kind={kind}"))
+    if kind == "rejected":
+        return rows.select("file_id", "reason", F.col("raw_time_stamp").alias("time_stamp"),
+                           F.col("raw_elapsed").alias("elapsed"), F.col("raw_success").alias("success"), "label")
+    return rows.select(*ingest.CLEAN_COLUMNS)
+
+
 def ok_clean_samples(spark: SparkSession, ingest_out: str, status: DataFrame) -> DataFrame:
     """Clean rows written by ``ingest_request_logs`` for runs whose status is ok."""
     ok = bounded_broadcast(status.filter(F.col("status") == "ok").select("file_id"))
-    return spark.read.parquet(os.path.join(ingest_out, "samples")).join(ok, "file_id", "left_semi")
+    return ingested_rows(spark, ingest_out, "clean").join(ok, "file_id", "left_semi")
 
 
 def analyse_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

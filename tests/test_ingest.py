@@ -137,10 +137,16 @@ def test_load_status_and_rerun(spark, scratch):
              for x in ingest_jobs.ingest_request_logs(spark, tables, out).collect()}
     assert first == {1: ("ok", 1, 1), 2: ("duplicate_label", 1, 0), 3: ("missing_columns", 0, 0),
                      4: ("empty", 0, 1), 5: ("empty", 0, 0)}
-    ingest_jobs.ingest_request_logs(spark, tables, out)
-    written = spark.read.parquet(os.path.join(out, "samples"))
+    again = {x.file_id: (x.status, x.kept_rows, x.rejected_rows)
+             for x in ingest_jobs.ingest_request_logs(spark, tables, out).collect()}
+    assert again == first
+    written = ingest_jobs.ingested_rows(spark, out, "clean")
     assert written.count() == 1 and written.first().file_id == 1
-    assert spark.read.parquet(os.path.join(out, "rejected")).count() == 2
+    assert written.columns == list(ingest.CLEAN_COLUMNS)
+    rejected = ingest_jobs.ingested_rows(spark, out, "rejected").collect()
+    assert sorted((r.file_id, r.reason, r.time_stamp) for r in rejected) == [
+        (1, "bad_timestamp", "x"), (4, "bad_timestamp", "bad")]
+    assert [r.file_id for r in ingest_jobs.ingested_rows(spark, out, "held").collect()] == [2]
 
 
 def test_read_result_files_binds_by_name(spark, scratch):
