@@ -70,7 +70,9 @@ def ingest_request_logs(spark: SparkSession, tables_dir: str, out: str | None =
     loadable = bounded_broadcast(ingest.loadable_run_ids(runs).withColumn("_loads", F.lit(True)))
     kind = (F.when(F.col("reason").isNotNull(), "rejected")
             .when(F.col("_loads").isNotNull(), "clean").otherwise("held"))
-    rows = classified.join(loadable, "file_id", "left").withColumn("kind", kind).drop("_loads")
+    bad = F.col("reason").isNotNull()
+    rows = (classified.join(loadable, "file_id", "left").withColumn("kind", kind).drop("_loads")
+            .withColumns({c: F.when(bad, F.col(c)) for c in ("raw_time_stamp", "raw_elapsed", "raw_success")}))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("kind", "file_id").parquet(os.path.join(out, "rows")))
 
