@@ -100,7 +100,7 @@ def windowed_timeline(clean: DataFrame, lateness: str) -> DataFrame:
 
 
 def stream_timeline(spark: SparkSession, tables_dir: str, lateness: str = DEFAULT_LATENESS,
-                    out: str | None = None) -> DataFrame:
+                    out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Live 10-second timeline per run; returns the final state after the stream is drained.
 
     Rows later than ``lateness`` behind the newest event time may be dropped
@@ -109,7 +109,7 @@ def stream_timeline(spark: SparkSession, tables_dir: str, lateness: str = DEFAUL
     """
     out = out or output_dir(spark, "stream_timeline", tables_dir)
     runs = read_table(spark, tables_dir, "runs")
-    clean = ingest.clean_samples(sample_stream(spark, tables_dir), runs)
+    clean = ingest.clean_samples(sample_stream(spark, tables_dir, max_files_per_trigger), runs)
     q = windowed_timeline(clean, lateness)
     (q.writeStream.outputMode("update").foreachBatch(_batch_writer(os.path.join(out, "updates")))
      .option("checkpointLocation", os.path.join(out, "_checkpoint")).trigger(availableNow=True)
