@@ -175,7 +175,8 @@ def scheduled_job_history(runs: DataFrame, status: DataFrame, summary: DataFrame
             .join(status.select("file_id", "status"), "file_id", "left")
             .join(verdicts.select("file_id", "verdict"), "file_id", "left")
             .join(summary.select("file_id", "p95_ms"), "file_id", "left")
-            .select("job_id", "file_id", "run_order", "uploaded_at", "status", "verdict", "p95_ms"))
+            .select("job_id", "file_id", "run_order", F.col("uploaded_at").cast("timestamp").alias("uploaded_at"),
+                    "status", "verdict", "p95_ms"))
 
 
 # Smallest p95 growth, in percent, that counts as an endpoint regression.
