@@ -42,6 +42,8 @@ def test_validate_headers(spark):
 
 
 def test_cleaning_rules(spark):
+    # Rows made up for the test, with deliberately unreadable timestamps,
+    # latencies and success flags.
     rows = [sample(1, "1700000000000", "100"), sample(1, " 1700000000001 ", " 250"),
             sample(1, "", "100"), sample(1, "2026-03-05 10:11:12", "100"), sample(1, "1700000000002", ""),
             sample(1, "1700000000003", "abc"), sample(1, "1700000000004", "NaN"),
