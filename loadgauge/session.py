@@ -58,7 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return str(jdir.get())
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
-        return conf_dir
+        spark.sparkContext.setCheckpointDir(conf_dir)
+        return str(spark.sparkContext._jsc.sc().getCheckpointDir().get())
     if spark.sparkContext.master.startswith("local"):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         return str(spark.sparkContext._jsc.sc().getCheckpointDir().get())
