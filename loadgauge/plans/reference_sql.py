@@ -285,3 +285,69 @@ SELECT r.suite, c.label, count(DISTINCT c.file_id) AS runs, count(*) AS requests
 FROM clean c JOIN runs r ON c.file_id = r.file_id
 WHERE c.label IS NOT NULL GROUP BY r.suite, c.label
 """
+
+# Report table: the ALL row, then the first 24 labels in label order.
+REQUEST_STATS_SQL = f"""
+WITH s AS ({RUN_SUMMARY_SQL}), e AS ({ENDPOINT_STATS_SQL}),
+r AS (SELECT e.*, CAST(row_number() OVER (PARTITION BY e.file_id ORDER BY e.label) AS INTEGER) AS position,
+        CASE WHEN s.duration_seconds = 0 THEN 1.0 ELSE s.duration_seconds END AS dur
+      FROM e JOIN s USING (file_id))
+SELECT file_id, CAST(0 AS INTEGER) AS position, true AS is_total, 'ALL' AS label, total_requests AS samples,
+  avg_ms, p90_ms, p95_ms, error_count AS errors, throughput_rps AS hits_per_sec FROM s
+UNION ALL
+SELECT file_id, position, false, label, total_requests, avg_ms, p90_ms, p95_ms, error_count,
+  {_r('total_requests / dur', 2)} FROM r WHERE position <= 24
+"""
+
+# p50, p95 and p99 of each endpoint as rows.
+ENDPOINT_LATENCY_PROFILE_SQL = f"""
+WITH e AS ({ENDPOINT_STATS_SQL})
+SELECT file_id, label, 'p50' AS stat, p50_ms AS ms FROM e
+UNION ALL SELECT file_id, label, 'p95', p95_ms FROM e
+UNION ALL SELECT file_id, label, 'p99', p99_ms FROM e
+"""
+
+# Ordered chart series with clock labels.
+TIMELINE_SERIES_SQL = f"""
+WITH t AS ({TIMELINE_SQL})
+SELECT file_id, bucket_start,
+  CAST(row_number() OVER (PARTITION BY file_id ORDER BY bucket_start) - 1 AS INTEGER) AS position,
+  strftime(bucket_start, '%H:%M') AS clock, throughput, avg_ms, p95_ms
+FROM t
+"""
+
+# Bucket measures as fractions of the run's peak.
+TIMELINE_PEAK_RATIO_SQL = f"""
+WITH t AS ({TIMELINE_SQL})
+SELECT file_id, bucket_start,
+  throughput / CASE WHEN max(throughput) OVER w > 0 THEN max(throughput) OVER w ELSE 1 END AS throughput_ratio,
+  avg_ms / CASE WHEN max(avg_ms) OVER w > 0 THEN max(avg_ms) OVER w ELSE 1 END AS avg_ms_ratio,
+  active_users / CASE WHEN max(active_users) OVER w > 0 THEN max(active_users) OVER w ELSE 1 END
+    AS active_users_ratio
+FROM t WINDOW w AS (PARTITION BY file_id)
+"""
+
+# Each run's p95 and error rate against the previous run of its suite.
+SUITE_TREND_SQL = f"""
+WITH s AS ({RUN_SUMMARY_SQL}),
+o AS (SELECT r.suite, s.file_id, s.p95_ms, s.error_rate_pct,
+        CAST(row_number() OVER w AS INTEGER) AS run_order,
+        lag(s.file_id) OVER w AS prev_file_id, lag(s.p95_ms) OVER w AS prev_p95_ms,
+        lag(s.error_rate_pct) OVER w AS prev_error_rate_pct
+      FROM s JOIN runs r USING (file_id)
+      WINDOW w AS (PARTITION BY r.suite ORDER BY r.uploaded_at, r.file_id))
+SELECT suite, file_id, run_order, p95_ms, error_rate_pct, prev_file_id, prev_p95_ms, prev_error_rate_pct,
+  CASE WHEN prev_p95_ms IS NULL OR prev_p95_ms = 0 THEN NULL
+       ELSE {_r('100.0 * (p95_ms - prev_p95_ms) / prev_p95_ms', 2)} END AS p95_change_pct
+FROM o
+"""
+
+# Headline KPI texts per run.
+RUN_KPIS_SQL = f"""
+WITH s AS ({RUN_SUMMARY_SQL})
+SELECT file_id, {_r('duration_seconds / 60.0', 1)} AS duration_min, {_r('p90_ms / 1000.0', 2)} AS p90_s,
+  CASE WHEN avg_bandwidth_kbps = 0 THEN 'N/A' ELSE printf('%.2f', avg_bandwidth_kbps) || ' KiB/s' END AS bandwidth,
+  CASE WHEN max_users = 0 THEN 'N/A' ELSE CAST(max_users AS VARCHAR) END AS max_users,
+  test_start, test_end
+FROM s
+"""
