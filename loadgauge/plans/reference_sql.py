@@ -351,3 +351,62 @@ SELECT file_id, {_r('duration_seconds / 60.0', 1)} AS duration_min, {_r('p90_ms
   test_start, test_end
 FROM s
 """
+
+# Runs compared within their suite: loadable (valid header, first use of
+# the label, at least one clean row) in suites with two or more of them.
+COMPARED_RUNS_CTE = f"""
+s AS ({RUN_SUMMARY_SQL}),
+firsts AS (
+  SELECT file_id, row_number() OVER (PARTITION BY suite, run_label ORDER BY uploaded_at, file_id) = 1 AS first_use
+  FROM runs
+),
+ok AS (
+  SELECT r.file_id, r.suite, r.run_label, r.uploaded_at
+  FROM runs r JOIN firsts f USING (file_id) JOIN s USING (file_id)
+  WHERE f.first_use AND r.file_id IN (SELECT file_id FROM valid_runs)
+),
+compared AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY suite ORDER BY uploaded_at, file_id) AS INTEGER) AS run_order
+  FROM ok WHERE suite IN (SELECT suite FROM ok GROUP BY suite HAVING count(*) >= 2)
+)"""
+
+# Metric-by-run matrix of the compared runs.
+COMPARE_SUMMARY_SQL = f"""
+WITH {CLEAN_SAMPLES_CTE}, {COMPARED_RUNS_CTE},
+long AS (
+  UNPIVOT (SELECT file_id, CAST(total_requests AS DOUBLE) AS total_requests,
+                  CAST(duration_seconds AS DOUBLE) AS duration_seconds, CAST(throughput_rps AS DOUBLE) AS throughput_rps,
+                  CAST(error_rate_pct AS DOUBLE) AS error_rate_pct, CAST(avg_ms AS DOUBLE) AS avg_ms,
+                  CAST(p50_ms AS DOUBLE) AS p50_ms, CAST(p90_ms AS DOUBLE) AS p90_ms, CAST(p95_ms AS DOUBLE) AS p95_ms,
+                  CAST(p99_ms AS DOUBLE) AS p99_ms, CAST(max_ms AS DOUBLE) AS max_ms FROM s)
+  ON COLUMNS(* EXCLUDE (file_id)) INTO NAME metric VALUE value
+)
+SELECT c.suite, l.metric, c.file_id, c.run_order, c.run_label, l.value
+FROM compared c JOIN long l USING (file_id)
+"""
+
+# Best and worst compared run per suite and metric.
+COMPARE_BEST_WORST_SQL = f"""
+WITH m AS ({COMPARE_SUMMARY_SQL}),
+k AS (SELECT *, CASE WHEN metric IN ('total_requests', 'duration_seconds', 'throughput_rps')
+                     THEN -value ELSE value END AS good FROM m WHERE value IS NOT NULL)
+SELECT suite, metric, arg_min(file_id, (good, run_order)) AS best_file_id,
+  arg_min(file_id, (-good, run_order)) AS worst_file_id
+FROM k GROUP BY suite, metric
+"""
+
+# Labels hit by the compared runs of each suite, with how many runs hit each.
+ALL_ENDPOINTS_SQL = f"""
+WITH {CLEAN_SAMPLES_CTE}, {COMPARED_RUNS_CTE},
+e AS (SELECT DISTINCT file_id, label FROM clean WHERE label IS NOT NULL)
+SELECT c.suite, e.label, count(*) AS runs FROM e JOIN compared c USING (file_id) GROUP BY c.suite, e.label
+"""
+
+# Labels present in every compared run of the suite.
+SHARED_ENDPOINTS_SQL = f"""
+WITH {CLEAN_SAMPLES_CTE}, {COMPARED_RUNS_CTE},
+e AS (SELECT DISTINCT file_id, label FROM clean WHERE label IS NOT NULL),
+n AS (SELECT suite, count(*) AS runs FROM compared GROUP BY suite)
+SELECT c.suite, e.label FROM e JOIN compared c USING (file_id) GROUP BY c.suite, e.label
+HAVING count(*) = (SELECT runs FROM n WHERE n.suite = c.suite)
+"""
