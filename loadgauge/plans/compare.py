@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadgauge.operators import compare, insights
 from loadgauge.plans import common
-from loadgauge.session import checkpoint_root, output_dir
+from loadgauge.session import materialize, output_dir
 
 
 def _compared(spark, tables_dir, summary):
@@ -25,15 +27,14 @@ def compare_best_worst(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_suite_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Matrix with best and worst flags; also writes one comparison JSON per suite.
 
-    The run summary (one row per run) is checkpointed once and feeds both
-    the written documents and the returned matrix.
+    The run summary (one row per run) is written once and feeds both the
+    written documents (``documents/suite=<suite>/``) and the returned matrix.
     """
-    checkpoint_root(spark)
-    summary = common.summary(spark, tables_dir).checkpoint()
+    out = out or output_dir(spark, "comparisons", tables_dir)
+    summary = materialize(spark, common.summary(spark, tables_dir), os.path.join(out, "_run_summary"))
     compared = _compared(spark, tables_dir, summary)
     matrix = compare.compare_summary(compared, summary)
-    write_comparisons(spark, compare.comparison_json(compared, summary),
-                      out or output_dir(spark, "comparisons", tables_dir))
+    write_comparisons(spark, compare.comparison_json(compared, summary), os.path.join(out, "documents"))
     return compare.compare_suite_runs(matrix, compare.compare_best_worst(matrix))
 
 

@@ -11,7 +11,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for epoch conversions and
 # clock labels, adaptive execution for runtime re-planning (skew splitting,
@@ -81,3 +81,15 @@ def output_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "loadgauge", tag, job)
+
+
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet at ``path`` and read it back.
+
+    Cuts the lineage of a table that several later actions reuse, computing
+    it exactly once (a reliable checkpoint would compute it a second time to
+    save it), and keeps it in the shared folder, so losing an executor loses
+    nothing.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
