@@ -157,13 +157,6 @@ def duplicate_labels(runs: DataFrame) -> DataFrame:
             .select("file_id", (F.col("_nth") > 1).alias("duplicate_label")))
 
 
-def row_counts(classified: DataFrame) -> DataFrame:
-    """Kept and rejected raw rows per run, combined map-side."""
-    return classified.groupBy("file_id").agg(
-        F.count_if(F.col("reason").isNull()).alias("kept_rows"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected_rows"))
-
-
 def load_status(runs: DataFrame, counts: DataFrame) -> DataFrame:
     """Load status of every run: missing_columns, duplicate_label, empty or ok."""
     headers = validate_headers(runs).select("file_id", "valid")

@@ -89,6 +89,8 @@ def ingest_request_logs(spark: SparkSession, tables_dir: str, out: str | None =
 
 def ingested_rows(spark: SparkSession, ingest_out: str, kind: str) -> DataFrame:
     """One kind of row written by ``ingest_request_logs``, with that kind's columns."""
+    if kind not in ROW_KINDS:
+        raise ValueError(f"kind must be one of {ROW_KINDS}, not {kind!r}")
     rows = spark.read.parquet(os.path.join(ingest_out, "rows", f"kind={kind}"))
     if kind == "rejected":
         return rows.select("file_id", "reason", F.col("raw_time_stamp").alias("time_stamp"),
