@@ -49,22 +49,28 @@ def apply_settings(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster session without one is an error: jobs never fall back to a
-    machine-local folder there.  A local-mode session (one machine, so a
-    local folder is shared by every task) gets a fresh temporary folder.
+    Spark keeps each application's own checkpoints in a random sub-folder of
+    it; job outputs and stream checkpoints live beside those, in the folder
+    itself, so a new session finds what an earlier one wrote and a restarted
+    stream resumes.  A cluster session without the setting is an error: jobs
+    never fall back to a machine-local folder there.  A local-mode session
+    (one machine, so a local folder is shared by every task) gets a fresh
+    temporary folder.
     """
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return str(jdir.get())
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return str(spark.sparkContext._jsc.sc().getCheckpointDir().get())
-    if spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        return str(spark.sparkContext._jsc.sc().getCheckpointDir().get())
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
+    if not jdir.isDefined():
+        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+        if conf_dir:
+            sc.setCheckpointDir(conf_dir)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        else:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        jdir = sc._jsc.sc().getCheckpointDir()
+    app_dir = sc._jvm.org.apache.hadoop.fs.Path(str(jdir.get()))
+    return str(app_dir.getParent().toString())
 
 
 def use_utc(spark: SparkSession) -> None:
