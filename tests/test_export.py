@@ -76,3 +76,49 @@ def test_alert_feed_lists_first_five_findings(spark, scratch):
     card = json.loads(cards[0].value)
     assert json.loads(chats[0].value)["blocks"][0]["text"]["text"] == "Nightly"
     assert card["summary"] == "Nightly" and card["sections"][0]["activityTitle"] == "Nightly"
+
+
+def test_run_bundles_in_full(spark, scratch):
+    from tests import brute
+    d = sf_dir("odd")
+    bundles = {r.file_id: json.loads(r.bundle) for r in export.export_run_bundles(spark, d, out=scratch).collect()}
+
+    def clean(v):
+        return None if isinstance(v, float) and v != v else v
+
+    eps = duck(ref.ENDPOINT_STATS_SQL, d).to_dict("records")
+    codes = duck(ref.ERRORS_BY_CODE_SQL, d).to_dict("records")
+    code_eps = duck(ref.ERROR_CODE_ENDPOINTS_SQL, d).to_dict("records")
+    by_label = duck(ref.ERRORS_BY_LABEL_SQL, d).to_dict("records")
+    tl = duck(ref.TIMELINE_SQL, d).to_dict("records")
+    responses = {r.file_id: r.raw for r in spark.read.parquet(f"{d}/analysis_responses.parquet").collect()}
+    analyses = {r[0]: r for r in brute.parse_analyses(responses)}
+    found = brute.parse_findings(responses)
+    for fid, b in bundles.items():
+        assert b["endpoints"] == {e["label"]: {k: clean(v) for k, v in e.items() if k not in ("file_id", "label")}
+                                  for e in eps if e["file_id"] == fid}
+        want_errors = {}
+        for c in (c for c in codes if c["file_id"] == fid):
+            ranked = sorted((x for x in code_eps if x["file_id"] == fid and x["response_code"] == c["response_code"]),
+                            key=lambda x: x["rank"])
+            want_errors[c["response_code"]] = {"count": c["count"], "pct_of_errors": c["pct_of_errors"],
+                                               "endpoints": {x["label"]: x["count"] for x in ranked}}
+        assert b["errors"] == want_errors
+        want_labels = {}
+        for x in sorted((x for x in by_label if x["file_id"] == fid), key=lambda x: x["rank"]):
+            want_labels.setdefault(x["label"], []).append(
+                {"code": x["response_code"], "description": x["description"], "count": x["count"]})
+        assert b["errors_by_label"] == want_labels
+        want_tl = [{"time": t["bucket_start"].strftime("%Y-%m-%dT%H:%M:%S"), "throughput": t["throughput"],
+                    "avg_ms": t["avg_ms"], "p95_ms": t["p95_ms"], "error_rate": t["error_rate"],
+                    "active_users": t["active_users"]}
+                   for t in sorted((t for t in tl if t["file_id"] == fid), key=lambda t: t["bucket_start"])]
+        assert b["timeline"] == want_tl
+        if fid in analyses:
+            _, verdict, headline, steps, _ = analyses[fid]
+            fl = [dict(zip(("type", "title", "description", "endpoint", "severity"), f[2:]))
+                  for f in sorted((f for f in found if f[0] == fid), key=lambda f: f[1])]
+            assert b["analysis"] == {"verdict": verdict, "headline": headline, "findings": fl,
+                                     "next_steps": list(steps)}
+        else:
+            assert b["analysis"] is None
