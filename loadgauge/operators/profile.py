@@ -29,6 +29,9 @@ from loadgauge.functions.numeric import exact_pct_value
 # Percentiles reported for load tests, in basis points of the rank range.
 DEFAULT_PERCENTILES = {"p50_ms": 5000, "p90_ms": 9000, "p95_ms": 9500, "p99_ms": 9900}
 _BP = 10_000
+# Latency slices per doubling of magnitude: the unit that spreads one group's
+# running count over several tasks in ``profile(..., spread=True)``.
+SLICES_PER_DOUBLING = 8
 
 
 def histogram(clean: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
@@ -62,15 +65,23 @@ def merge_histograms(hist: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def profile(hist: DataFrame, keys: Sequence[str],
-            percentiles: dict[str, int] | None = None) -> DataFrame:
+            percentiles: dict[str, int] | None = None, spread: bool = False) -> DataFrame:
     """Whole-group measures of histogram rows, one row per ``keys``.
 
     Columns: ``keys``, ``n``, ``failures``, ``sum_ms``, ``mean_ms``, ``min_ms``
     and ``max_ms`` (doubles), ``std_ms`` (sample deviation, null for one row),
     ``ts_min_ms``, ``ts_max_ms``, ``bytes_sum``, ``bytes_n``, ``threads_max``
     and one truncated long per entry of ``percentiles`` (name to basis points).
+
+    By default one sorted window per group holds the group's distinct
+    latencies.  With ``spread`` the running count is taken per group and
+    latency slice and offset by the group's earlier slices, so no task holds
+    more than one slice of a group; that reads ``hist`` twice, so pass a
+    written histogram table.
     """
     pcts = DEFAULT_PERCENTILES if percentiles is None else percentiles
+    if spread:
+        return _profile_spread(hist, keys, pcts)
     group = Window.partitionBy(*keys)
     running = group.orderBy("elapsed").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (hist
@@ -109,3 +120,77 @@ def profile(hist: DataFrame, keys: Sequence[str],
         cols.append(exact_pct_value(F.col(f"_{name}_lo"), F.col(f"_{name}_hi"),
                                     F.col(f"_{name}_frac"), _BP).alias(name))
     return out.select(*cols)
+
+
+def latency_slice(col: Column) -> Column:
+    """Slice number of a latency, increasing with it: eight slices per doubling of
+    its magnitude, negative for negative latencies."""
+    magnitude = F.floor(F.log2(F.abs(col) + F.lit(1.0)) * F.lit(SLICES_PER_DOUBLING))
+    return F.when(col < 0, -magnitude).otherwise(magnitude).cast("int")
+
+
+def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Inner join on ``cols`` where null equals null (a null label is a group)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
+                           *[c for c in right.columns if c not in cols])
+    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
+    return left.join(renamed, cond).drop(*[f"_r_{c}" for c in cols])
+
+
+def _profile_spread(hist: DataFrame, keys: Sequence[str], pcts: dict[str, int]) -> DataFrame:
+    """``profile`` with the running count split by latency slice (see ``profile``).
+
+    Group moments combine per-slice moments (Chan's parallel formula), which
+    keeps the deviation numerically stable.
+    """
+    weighted = F.col("requests") * F.col("elapsed")
+    in_slice = Window.partitionBy(*keys, "_s")
+    rows = hist.withColumn("_s", latency_slice(F.col("elapsed"))).select(
+        "*", F.sum("requests").over(in_slice.orderBy("elapsed").rowsBetween(Window.unboundedPreceding,
+                                                                             Window.currentRow)).alias("_local"))
+    group = Window.partitionBy(*keys)
+    slices = (hist.withColumn("_s", latency_slice(F.col("elapsed")))
+              .groupBy(*keys, "_s")
+              .agg(F.sum("requests").alias("_ns"), F.sum(weighted).alias("_sums"),
+                   F.sum("failures").alias("failures"), F.min("elapsed").alias("min_ms"),
+                   F.max("elapsed").alias("max_ms"), F.min("ts_min_ms").alias("ts_min_ms"),
+                   F.max("ts_max_ms").alias("ts_max_ms"), F.sum("bytes_sum").alias("bytes_sum"),
+                   F.sum("bytes_n").alias("bytes_n"), F.max("threads_max").alias("threads_max"))
+              .select("*", F.coalesce(F.sum("_ns").over(group.orderBy("_s").rowsBetween(
+                  Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+                      F.sum("_ns").over(group).alias("_n")))
+    within = (_join_on(rows, slices.select(*keys, "_s", (F.col("_sums") / F.col("_ns")).alias("_mean_s")),
+                       [*keys, "_s"])
+              .groupBy(*keys, "_s")
+              .agg(F.sum(F.col("requests") * F.pow(F.col("elapsed") - F.col("_mean_s"), 2)).alias("_m2s")))
+    moments = (_join_on(slices, within, [*keys, "_s"])
+               .groupBy(*keys)
+               .agg(F.first("_n").alias("n"), F.sum("_sums").alias("sum_ms"), F.sum("failures").alias("failures"),
+                    F.min("min_ms").alias("min_ms"), F.max("max_ms").alias("max_ms"),
+                    F.min("ts_min_ms").alias("ts_min_ms"), F.max("ts_max_ms").alias("ts_max_ms"),
+                    F.sum("bytes_sum").alias("bytes_sum"), F.sum("bytes_n").alias("bytes_n"),
+                    F.max("threads_max").alias("threads_max"),
+                    F.collect_list(F.struct("_ns", "_sums", "_m2s")).alias("_parts")))
+    mean = F.col("sum_ms") / F.col("n")
+    m2 = F.aggregate("_parts", F.lit(0.0), lambda acc, p: acc + p["_m2s"] + p["_ns"] * F.pow(
+        p["_sums"] / p["_ns"] - mean, 2))
+    ranked = _join_on(rows, slices.select(*keys, "_s", "_before", "_n"), [*keys, "_s"]) \
+        .withColumn("_cum", F.col("_local") + F.col("_before"))
+    aggs = []
+    for name, bp in pcts.items():
+        lo = F.expr(f"(_n - 1) * {bp} div {_BP}")
+        frac = F.expr(f"((_n - 1) * {bp}) % {_BP}")
+        hi = lo + F.when(frac > 0, 1).otherwise(0)
+        aggs.append(F.min(F.when(F.col("_cum") > lo, F.col("elapsed"))).alias(f"_{name}_lo"))
+        aggs.append(F.min(F.when(F.col("_cum") > hi, F.col("elapsed"))).alias(f"_{name}_hi"))
+        aggs.append(F.max(frac).alias(f"_{name}_frac"))
+    out = _join_on(ranked.groupBy(*keys).agg(*aggs), moments, list(keys))
+    cols = [F.col(k) for k in keys] + [
+        "n", "failures", "sum_ms", mean.alias("mean_ms"), "min_ms", "max_ms",
+        F.when(F.col("n") > 1, F.sqrt(m2 / (F.col("n") - 1))).alias("std_ms"),
+        "ts_min_ms", "ts_max_ms", "bytes_sum", "bytes_n", "threads_max",
+    ]
+    for name in pcts:
+        cols.append(exact_pct_value(F.col(f"_{name}_lo"), F.col(f"_{name}_hi"),
+                                    F.col(f"_{name}_frac"), _BP).alias(name))
+    return out.select(*cols)

@@ -112,7 +112,9 @@ def analyse_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -
     ``errors_by_label`` and ``timeline`` partitioned by run, and returns the
     summary rows of the runs whose status is ok.  The run and endpoint
     tables are profiled from the written histogram (one row per run, label
-    and distinct latency) instead of scanning the request rows again.
+    and distinct latency) instead of scanning the request rows again, with
+    each run's running count spread over latency slices, so a run holding a
+    third of all requests never lands in one task.
     """
     out = out or output_dir(spark, "analysis", tables_dir)
     ingest_out = os.path.join(out, "ingest")
@@ -124,9 +126,9 @@ def analyse_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -
     hist = spark.read.parquet(os.path.join(out, "latency_histogram")).join(ok, "file_id", "left_semi")
     tables = {
         "run_summary": metrics.summary_from_profile(
-            prof.profile(prof.merge_histograms(hist, ["file_id"]), ["file_id"])),
+            prof.profile(prof.merge_histograms(hist, ["file_id"]), ["file_id"], spread=True)),
         "endpoint_stats": metrics.endpoints_from_profile(
-            prof.profile(hist.filter(F.col("label").isNotNull()), ["file_id", "label"])),
+            prof.profile(hist.filter(F.col("label").isNotNull()), ["file_id", "label"], spread=True)),
         "errors_by_code": metrics.errors_by_code(failed),
         "errors_by_label": metrics.errors_by_label(failed),
         "timeline": metrics.timeline(clean),

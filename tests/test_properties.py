@@ -40,3 +40,23 @@ def test_partitioning_and_other_runs_do_not_matter(spark):
     alone = metrics.run_summary(ingest.clean_samples(samples.filter(F.col("file_id").isin(some)), runs))
     assert_same_rows(rows_of_spark(alone, base.columns),
                      rows_of_spark(base.filter(F.col("file_id").isin(some)), base.columns), "other runs")
+
+
+def test_spread_profile_equals_single_window(spark, scratch):
+    import os
+
+    from loadgauge.operators import profile as prof
+    d = sf_dir("sf0.1")
+    runs = spark.read.parquet(f"{d}/runs.parquet")
+    clean = ingest.clean_samples(spark.read.parquet(f"{d}/samples.parquet"), runs)
+    path = os.path.join(scratch, "hist")
+    prof.histogram(clean, ["file_id", "label"]).write.parquet(path)
+    hist = spark.read.parquet(path)
+    for keys in (["file_id"], ["file_id", "label"]):
+        h = prof.merge_histograms(hist, keys)
+        one = prof.profile(h, keys)
+        spread = prof.profile(h, keys, spread=True)
+        cols = one.columns
+        a = rows_of_spark(one, cols)
+        b = rows_of_spark(spread, cols)
+        assert_same_rows(b, a, f"spread {keys}")
