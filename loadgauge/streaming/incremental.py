@@ -1,8 +1,9 @@
 """Incremental maintenance of the summary and endpoint tables for recurring runs.
 
 Each pass picks up the runs uploaded since the last pass (by ``uploaded_at``)
-that the ledger of processed runs does not hold yet, computes their tables
-from their own rows only, overwrites just those runs' partitions and then
+that the ledger of processed runs does not hold yet, writes their latency
+histogram from their own rows only (one scan), profiles the summary and
+endpoint tables from it, overwrites just those runs' partitions and then
 records them in the ledger.  A pass with nothing new changes nothing, a run
 processed twice keeps one set of rows, and a restart resumes from the
 ledger.
@@ -18,6 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from loadgauge.operators import ingest, metrics
+from loadgauge.operators import profile as prof
 from loadgauge.operators.joins import bounded_broadcast
 from loadgauge.session import output_dir
 from loadgauge.sources.tables import read_table
@@ -60,8 +62,15 @@ def process_pass(spark: SparkSession, tables_dir: str, out: str, uploaded_until:
     chosen = bounded_broadcast(new_ids)
     samples = read_table(spark, tables_dir, "samples").join(chosen, "file_id", "left_semi")
     clean = ingest.clean_samples(samples, runs)
-    _write_by_run(metrics.run_summary(clean), os.path.join(out, "run_summary"))
-    _write_by_run(metrics.endpoint_stats(clean), os.path.join(out, "endpoint_stats"))
+    hist_path = os.path.join(out, "latency_histogram")
+    _write_by_run(prof.histogram(clean, ["file_id", "label"]), hist_path)
+    hist = spark.read.parquet(hist_path).join(chosen, "file_id", "left_semi")
+    _write_by_run(metrics.summary_from_profile(
+        prof.profile(prof.merge_histograms(hist, ["file_id"]), ["file_id"], spread=True)),
+        os.path.join(out, "run_summary"))
+    _write_by_run(metrics.endpoints_from_profile(
+        prof.profile(hist.filter(F.col("label").isNotNull()), ["file_id", "label"], spread=True)),
+        os.path.join(out, "endpoint_stats"))
     (new_ids.withColumn("processed_at", F.current_timestamp())
      .write.mode("append").parquet(ledger_path))
     return count
