@@ -140,18 +140,21 @@ def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFram
 def _profile_spread(hist: DataFrame, keys: Sequence[str], pcts: dict[str, int]) -> DataFrame:
     """``profile`` with the running count split by latency slice (see ``profile``).
 
-    Group moments combine per-slice moments (Chan's parallel formula), which
+    Per-slice moments come from the same sorted windows as the running
+    counts; the group's moments combine them (Chan's parallel formula), which
     keeps the deviation numerically stable.
     """
     weighted = F.col("requests") * F.col("elapsed")
     in_slice = Window.partitionBy(*keys, "_s")
     rows = hist.withColumn("_s", latency_slice(F.col("elapsed"))).select(
         "*", F.sum("requests").over(in_slice.orderBy("elapsed").rowsBetween(Window.unboundedPreceding,
-                                                                             Window.currentRow)).alias("_local"))
+                                                                             Window.currentRow)).alias("_local"),
+        F.sum("requests").over(in_slice).alias("_ns"), F.sum(weighted).over(in_slice).alias("_sums"))
     group = Window.partitionBy(*keys)
-    slices = (hist.withColumn("_s", latency_slice(F.col("elapsed")))
-              .groupBy(*keys, "_s")
-              .agg(F.sum("requests").alias("_ns"), F.sum(weighted).alias("_sums"),
+    slices = (rows.groupBy(*keys, "_s")
+              .agg(F.first("_ns").alias("_ns"), F.first("_sums").alias("_sums"),
+                   F.sum(F.col("requests") * F.pow(F.col("elapsed") - F.col("_sums") / F.col("_ns"), 2))
+                   .alias("_m2s"),
                    F.sum("failures").alias("failures"), F.min("elapsed").alias("min_ms"),
                    F.max("elapsed").alias("max_ms"), F.min("ts_min_ms").alias("ts_min_ms"),
                    F.max("ts_max_ms").alias("ts_max_ms"), F.sum("bytes_sum").alias("bytes_sum"),
@@ -159,12 +162,7 @@ def _profile_spread(hist: DataFrame, keys: Sequence[str], pcts: dict[str, int])
               .select("*", F.coalesce(F.sum("_ns").over(group.orderBy("_s").rowsBetween(
                   Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
                       F.sum("_ns").over(group).alias("_n")))
-    within = (_join_on(rows, slices.select(*keys, "_s", (F.col("_sums") / F.col("_ns")).alias("_mean_s")),
-                       [*keys, "_s"])
-              .groupBy(*keys, "_s")
-              .agg(F.sum(F.col("requests") * F.pow(F.col("elapsed") - F.col("_mean_s"), 2)).alias("_m2s")))
-    moments = (_join_on(slices, within, [*keys, "_s"])
-               .groupBy(*keys)
+    moments = (slices.groupBy(*keys)
                .agg(F.first("_n").alias("n"), F.sum("_sums").alias("sum_ms"), F.sum("failures").alias("failures"),
                     F.min("min_ms").alias("min_ms"), F.max("max_ms").alias("max_ms"),
                     F.min("ts_min_ms").alias("ts_min_ms"), F.max("ts_max_ms").alias("ts_max_ms"),
@@ -174,8 +172,8 @@ def _profile_spread(hist: DataFrame, keys: Sequence[str], pcts: dict[str, int])
     mean = F.col("sum_ms") / F.col("n")
     m2 = F.aggregate("_parts", F.lit(0.0), lambda acc, p: acc + p["_m2s"] + p["_ns"] * F.pow(
         p["_sums"] / p["_ns"] - mean, 2))
-    ranked = _join_on(rows, slices.select(*keys, "_s", "_before", "_n"), [*keys, "_s"]) \
-        .withColumn("_cum", F.col("_local") + F.col("_before"))
+    ranked = _join_on(rows.select(*keys, "_s", "elapsed", "_local"), slices.select(*keys, "_s", "_before", "_n"),
+                      [*keys, "_s"]).withColumn("_cum", F.col("_local") + F.col("_before"))
     aggs = []
     for name, bp in pcts.items():
         lo = F.expr(f"(_n - 1) * {bp} div {_BP}")
