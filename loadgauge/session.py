@@ -99,3 +99,21 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings sized for a cluster reading ``input_bytes`` of request logs.
+
+    Input splits of ``target_partition_bytes`` keep each scan task's rows
+    well inside executor memory; the shuffle starts with about as many
+    partitions as input splits (adaptive execution coalesces the small ones
+    and splits skewed ones), so shuffle partitions stay near the same size.
+    Pass the result as ``build_session(..., extra=scale_settings(n))``.
+    """
+    splits = max(1, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(max(200, splits)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }

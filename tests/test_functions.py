@@ -45,3 +45,10 @@ def test_broadcast_only_within_bound(spark):
     hinted = bounded_broadcast(small)
     assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in bounded_broadcast(small, max_bytes=10)._jdf.queryExecution().logical().toString().lower()
+
+
+def test_scale_settings():
+    from loadgauge.session import scale_settings
+    s = scale_settings(100 * 1024 ** 4)
+    assert s["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (256 * 1024 ** 2))
+    assert scale_settings(10)["spark.sql.shuffle.partitions"] == "200"
