@@ -105,15 +105,17 @@ def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 *
     """Settings sized for a cluster reading ``input_bytes`` of request logs.
 
     Input splits of ``target_partition_bytes`` keep each scan task's rows
-    well inside executor memory; the shuffle starts with about as many
-    partitions as input splits (adaptive execution coalesces the small ones
-    and splits skewed ones), so shuffle partitions stay near the same size.
+    well inside executor memory.  Most shuffles here carry map-side combined
+    rows (histograms, counts), far fewer bytes than the input, so the shuffle
+    starts with one partition per eight input splits, between 200 and
+    50,000 (the map-output block count grows with splits times partitions);
+    adaptive execution coalesces small partitions and splits skewed ones.
     Pass the result as ``build_session(..., extra=scale_settings(n))``.
     """
     splits = max(1, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-        "spark.sql.shuffle.partitions": str(max(200, splits)),
+        "spark.sql.shuffle.partitions": str(min(50_000, max(200, splits // 8))),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
     }

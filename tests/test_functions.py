@@ -50,5 +50,6 @@ def test_broadcast_only_within_bound(spark):
 def test_scale_settings():
     from loadgauge.session import scale_settings
     s = scale_settings(100 * 1024 ** 4)
-    assert s["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (256 * 1024 ** 2))
+    assert s["spark.sql.shuffle.partitions"] == "50000"
+    assert s["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)
     assert scale_settings(10)["spark.sql.shuffle.partitions"] == "200"
