@@ -153,11 +153,12 @@ def stream_error_alerts(spark: SparkSession, tables_dir: str, lateness: str = DE
                                                                      "error_rate")
 
 
-def stream_run_totals(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def stream_run_totals(spark: SparkSession, tables_dir: str, out: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Running totals per run (requests, failures, mean and max latency); nothing is dropped."""
     out = out or output_dir(spark, "stream_totals", tables_dir)
     runs = read_table(spark, tables_dir, "runs")
-    clean = ingest.clean_samples(sample_stream(spark, tables_dir), runs)
+    clean = ingest.clean_samples(sample_stream(spark, tables_dir, max_files_per_trigger), runs)
     totals = (clean.groupBy("file_id")
               .agg(F.count(F.lit(1)).alias("total_requests"), F.count_if(~F.col("success")).alias("error_count"),
                    F.avg("elapsed").alias("_mean"), F.max("elapsed").alias("_max"))
