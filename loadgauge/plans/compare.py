@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadgauge.operators import compare, insights
 from loadgauge.plans import common
-from loadgauge.session import materialize, output_dir
+from loadgauge.session import job_folder, materialize
 
 
 def _compared(spark, tables_dir, summary):
@@ -30,7 +30,7 @@ def compare_suite_runs(spark: SparkSession, tables_dir: str, out: str | None = N
     The run summary (one row per run) is written once and feeds both the
     written documents (``documents/suite=<suite>/``) and the returned matrix.
     """
-    out = out or output_dir(spark, "comparisons", tables_dir)
+    out = job_folder(spark, "comparisons", tables_dir, out)
     summary = materialize(spark, common.summary(spark, tables_dir), os.path.join(out, "_run_summary"))
     compared = _compared(spark, tables_dir, summary)
     matrix = compare.compare_summary(compared, summary)

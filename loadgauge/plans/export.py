@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadgauge.operators import findings as fnd
 from loadgauge.operators import ingest, metrics
 from loadgauge.plans.ingest import analyse_runs
-from loadgauge.session import output_dir
+from loadgauge.session import job_folder
 from loadgauge.sources.tables import read_table
 
 POINT_MEASUREMENT = "endpoint_performance"
@@ -85,7 +85,7 @@ def export_run_bundles(spark: SparkSession, tables_dir: str, out: str | None = N
 
     Bundles are written as ``<out>/bundles/file_id=<run>/part-*.txt``.
     """
-    out = out or output_dir(spark, "export", tables_dir)
+    out = job_folder(spark, "export", tables_dir, out)
     analysis_out = os.path.join(out, "analysis")
     analyse_runs(spark, tables_dir, analysis_out)
     status = spark.read.parquet(os.path.join(analysis_out, "ingest", "run_status"))
@@ -143,6 +143,6 @@ def export_metric_points(spark: SparkSession, tables_dir: str, export_time: dt.d
     runs = read_table(spark, tables_dir, "runs")
     clean = ingest.clean_samples(read_table(spark, tables_dir, "samples"), runs)
     pts = metric_points(metrics.endpoint_stats(clean), metrics.run_summary(clean), runs, export_time)
-    out = out or output_dir(spark, "points", tables_dir)
-    pts.select("line").write.mode("overwrite").text(out)
+    out = job_folder(spark, "points", tables_dir, out)
+    pts.select("line").write.mode("overwrite").text(os.path.join(out, "points"))
     return pts

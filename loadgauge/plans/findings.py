@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadgauge.operators import findings as fnd
 from loadgauge.operators import insights
 from loadgauge.plans import common
-from loadgauge.session import materialize, output_dir
+from loadgauge.session import job_folder, materialize
 from loadgauge.sources.tables import read_table
 
 DEFAULT_ALERT_TITLE = "Load Test Complete"
@@ -55,7 +55,7 @@ def alert_feed(spark: SparkSession, tables_dir: str, title: str = DEFAULT_ALERT_
     """One alert per run; also writes its chat and card payloads (``chat/`` and
     ``card/``, one JSON text per run folder)."""
     found = _findings(spark, tables_dir)
-    out = out or output_dir(spark, "alerts", tables_dir)
+    out = job_folder(spark, "alerts", tables_dir, out)
     alerts = materialize(spark, fnd.alert_feed(common.summary(spark, tables_dir), found,
                                                fnd.dominant_severity(common.runs(spark, tables_dir), found)),
                          os.path.join(out, "alerts"))

@@ -11,7 +11,7 @@ from loadgauge.operators import ingest, metrics
 from loadgauge.operators import profile as prof
 from loadgauge.operators.joins import bounded_broadcast
 from loadgauge.plans import common
-from loadgauge.session import output_dir
+from loadgauge.session import job_folder
 from loadgauge.sources.tables import read_table
 
 
@@ -64,7 +64,7 @@ def ingest_request_logs(spark: SparkSession, tables_dir: str, out: str | None =
     partitions (file metadata only) into ``run_status/``.  Rewriting replaces
     the runs' partitions instead of appending to them.
     """
-    out = out or output_dir(spark, "ingest", tables_dir)
+    out = job_folder(spark, "ingest", tables_dir, out)
     runs = common.runs(spark, tables_dir)
     classified = ingest.classify_samples(read_table(spark, tables_dir, "samples"), runs)
     loadable = bounded_broadcast(ingest.loadable_run_ids(runs).withColumn("_loads", F.lit(True)))
@@ -116,7 +116,7 @@ def analyse_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -
     each run's running count spread over latency slices, so a run holding a
     third of all requests never lands in one task.
     """
-    out = out or output_dir(spark, "analysis", tables_dir)
+    out = job_folder(spark, "analysis", tables_dir, out)
     ingest_out = os.path.join(out, "ingest")
     status = ingest_request_logs(spark, tables_dir, ingest_out)
     clean = ok_clean_samples(spark, ingest_out, status)

@@ -80,6 +80,11 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Version of the folder layout the jobs write.  Outputs and stream
+# checkpoints of another layout live in another folder and are left alone.
+OUTPUT_LAYOUT = 2
+
+
 def output_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable output folder for ``job`` over the tables in ``source``.
 
@@ -87,7 +92,7 @@ def output_dir(spark: SparkSession, job: str, source: str) -> str:
     rerun overwrites (per run partition) instead of piling up copies.
     """
     tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return os.path.join(checkpoint_root(spark), "loadgauge", tag, job)
+    return os.path.join(checkpoint_root(spark), "loadgauge", f"layout-{OUTPUT_LAYOUT}", tag, job)
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -120,3 +125,32 @@ def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 *
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
     }
+
+
+# File that marks a folder as written by these jobs.  Jobs replace tables
+# only inside folders that carry it, so a folder that holds anything else is
+# never emptied.
+OUTPUT_MARKER = "_LOADGAUGE_OUTPUT"
+
+
+def job_folder(spark: SparkSession, job: str, source: str, out: str | None = None) -> str:
+    """The folder a job writes its tables into, claimed for the job.
+
+    ``out`` when given, else the job's stable folder under the checkpoint
+    folder.  A folder that already holds files but not the marker was not
+    made by these jobs; it is refused rather than overwritten.  Tables are written
+    into sub-folders, so rewriting a table never removes the marker.
+    """
+    folder = out or output_dir(spark, job, source)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marker = jvm.org.apache.hadoop.fs.Path(path, OUTPUT_MARKER)
+    if fs.exists(path):
+        if not fs.exists(marker) and len(fs.listStatus(path)) > 0:
+            raise RuntimeError(f"{folder} holds files these jobs did not write; choose another folder")
+    else:
+        fs.mkdirs(path)
+    if not fs.exists(marker):
+        fs.create(marker, False).close()
+    return folder

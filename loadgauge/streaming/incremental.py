@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loadgauge.operators import ingest, metrics
 from loadgauge.operators import profile as prof
 from loadgauge.operators.joins import bounded_broadcast
-from loadgauge.session import output_dir
+from loadgauge.session import job_folder
 from loadgauge.sources.tables import read_table
 
 SUMMARY_COLUMNS = ("file_id", "total_requests", "error_count", "error_rate_pct", "avg_ms", "p95_ms", "p99_ms",
@@ -47,6 +47,7 @@ def process_pass(spark: SparkSession, tables_dir: str, out: str, uploaded_until:
 
     Returns the number of runs processed in this pass.
     """
+    out = job_folder(spark, "incremental", tables_dir, out)
     runs = read_table(spark, tables_dir, "runs")
     ledger_path = os.path.join(out, "processed")
     uploaded = F.col("uploaded_at").cast("timestamp")
@@ -78,7 +79,7 @@ def process_pass(spark: SparkSession, tables_dir: str, out: str, uploaded_until:
 
 def incremental_runs(spark: SparkSession, tables_dir: str, passes: int = 3, out: str | None = None) -> DataFrame:
     """Run ``passes`` passes over upload time, then return the maintained summary table."""
-    out = out or output_dir(spark, "incremental", tables_dir)
+    out = job_folder(spark, "incremental", tables_dir, out)
     runs = read_table(spark, tables_dir, "runs")
     stamps = runs.select(F.unix_micros(F.col("uploaded_at").cast("timestamp")).alias("us"))
     probs = [i / passes for i in range(1, passes)]

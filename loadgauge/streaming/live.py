@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from loadgauge.functions.numeric import half_even, snapped_trunc, trunc_long
 from loadgauge.operators import ingest
 from loadgauge.operators.metrics import BUCKET_MS
-from loadgauge.session import output_dir
+from loadgauge.session import job_folder
 from loadgauge.sources.tables import read_table, table_path
 
 # Ship this module's per-partition helper to Python workers with the function.
@@ -107,7 +107,7 @@ def stream_timeline(spark: SparkSession, tables_dir: str, lateness: str = DEFAUL
     (their buckets may be missing or partial); every other bucket equals the
     batch timeline.
     """
-    out = out or output_dir(spark, "stream_timeline", tables_dir)
+    out = job_folder(spark, "stream_timeline", tables_dir, out)
     runs = read_table(spark, tables_dir, "runs")
     clean = ingest.clean_samples(sample_stream(spark, tables_dir, max_files_per_trigger), runs)
     q = windowed_timeline(clean, lateness)
@@ -126,7 +126,7 @@ def stream_error_alerts(spark: SparkSession, tables_dir: str, lateness: str = DE
     read back and anti-joined), so an alert is raised once, also across
     restarts.  The returned rows are the final values of alerted buckets.
     """
-    out = out or output_dir(spark, "stream_alerts", tables_dir)
+    out = job_folder(spark, "stream_alerts", tables_dir, out)
     alerts_path = os.path.join(out, "alerts")
     runs = read_table(spark, tables_dir, "runs")
     clean = ingest.clean_samples(sample_stream(spark, tables_dir, max_files_per_trigger), runs)
@@ -156,7 +156,7 @@ def stream_error_alerts(spark: SparkSession, tables_dir: str, lateness: str = DE
 def stream_run_totals(spark: SparkSession, tables_dir: str, out: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Running totals per run (requests, failures, mean and max latency); nothing is dropped."""
-    out = out or output_dir(spark, "stream_totals", tables_dir)
+    out = job_folder(spark, "stream_totals", tables_dir, out)
     runs = read_table(spark, tables_dir, "runs")
     clean = ingest.clean_samples(sample_stream(spark, tables_dir, max_files_per_trigger), runs)
     totals = (clean.groupBy("file_id")
@@ -177,7 +177,7 @@ def stream_ingest_samples(spark: SparkSession, tables_dir: str, out: str | None
     Each batch's rows land in ``batch_id`` partitions that a replay
     overwrites, so a restart neither loses nor doubles rows.
     """
-    out = out or output_dir(spark, "stream_ingest", tables_dir)
+    out = job_folder(spark, "stream_ingest", tables_dir, out)
     runs = read_table(spark, tables_dir, "runs")
     classified = ingest.classify_samples(sample_stream(spark, tables_dir, max_files_per_trigger), runs)
     clean_path, rejected_path = os.path.join(out, "samples"), os.path.join(out, "rejected")

@@ -53,3 +53,22 @@ def test_scale_settings():
     assert s["spark.sql.shuffle.partitions"] == "50000"
     assert s["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)
     assert scale_settings(10)["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_job_folder_refuses_foreign_folders(spark, scratch):
+    import os
+
+    import pytest
+
+    from loadgauge.session import OUTPUT_MARKER, job_folder
+    empty = os.path.join(scratch, "empty")
+    os.makedirs(empty)
+    assert job_folder(spark, "x", "t", empty) == empty and os.path.exists(os.path.join(empty, OUTPUT_MARKER))
+    foreign = os.path.join(scratch, "foreign")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "notes.txt"), "w") as f:
+        f.write("kept\n")
+    with pytest.raises(RuntimeError):
+        job_folder(spark, "x", "t", foreign)
+    assert os.path.exists(os.path.join(foreign, "notes.txt"))
+    assert job_folder(spark, "x", "t", empty) == empty
