@@ -148,19 +148,22 @@ def endpoint_trend(runs: DataFrame, summary: DataFrame, endpoints: DataFrame) ->
             .select("suite", "label", "file_id", "run_order", "p95_ms", "error_rate_pct", "total_requests"))
 
 
-def suite_endpoint_percentiles(clean: DataFrame, runs: DataFrame) -> DataFrame:
-    """Exact percentiles per suite and label over all rows of all the suite's runs.
-
-    Per-run histograms are added up per suite and profiled again; per-run
-    percentiles are never combined.
-    """
+def suite_histogram(clean: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per-run latency histogram of labelled rows, tagged with the run's suite."""
     labelled = clean.filter(F.col("label").isNotNull())
-    hist = prof.histogram(labelled, ["file_id", "label"])
     suites = bounded_broadcast(runs.select("file_id", "suite"))
-    with_suite = hist.join(suites, "file_id")
-    merged = prof.merge_histograms(with_suite, ["suite", "label"])
-    p = prof.profile(merged, ["suite", "label"], {"p50_ms": 5000, "p95_ms": 9500, "p99_ms": 9900})
-    run_counts = (with_suite.select("suite", "label", "file_id").distinct()
+    return prof.histogram(labelled, ["file_id", "label"]).join(suites, "file_id")
+
+
+def suite_endpoint_percentiles_from(hist: DataFrame, spread: bool = False) -> DataFrame:
+    """Suite and label percentiles from a ``suite_histogram`` table.
+
+    The table is read twice (profile and run counts); pass a written one,
+    and ``spread`` to split each group's running count by latency slice.
+    """
+    merged = prof.merge_histograms(hist, ["suite", "label"])
+    p = prof.profile(merged, ["suite", "label"], {"p50_ms": 5000, "p95_ms": 9500, "p99_ms": 9900}, spread=spread)
+    run_counts = (hist.select("suite", "label", "file_id").distinct()
                   .groupBy("suite", "label").agg(F.count(F.lit(1)).alias("runs")))
     return (p.join(run_counts, ["suite", "label"])
             .select("suite", "label", "runs", F.col("n").alias("requests"),
@@ -168,6 +171,15 @@ def suite_endpoint_percentiles(clean: DataFrame, runs: DataFrame) -> DataFrame:
                     "p50_ms", "p95_ms", "p99_ms"))
 
 
+def suite_endpoint_percentiles(clean: DataFrame, runs: DataFrame) -> DataFrame:
+    """Exact percentiles per suite and label over all rows of all the suite's runs.
+
+    Per-run histograms are added up per suite and profiled again; per-run
+    percentiles are never combined.
+    """
+    return suite_endpoint_percentiles_from(suite_histogram(clean, runs))
+
+
 def scheduled_job_history(runs: DataFrame, status: DataFrame, summary: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Runs of each scheduled job in upload order with status, verdict and p95."""
     scheduled = runs.filter(F.col("job_id").isNotNull()).select("job_id", "file_id", "uploaded_at")

@@ -88,8 +88,17 @@ def endpoint_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare.endpoint_trend(common.runs(spark, tables_dir), summary, endpoints)
 
 
-def suite_endpoint_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compare.suite_endpoint_percentiles(common.clean(spark, tables_dir), common.runs(spark, tables_dir))
+def suite_endpoint_percentiles(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Percentiles per suite and label over all runs of the suite.
+
+    The per-run histogram is written once (one scan of the request rows) and
+    profiled with each suite label's running count spread over latency
+    slices: a suite's most used label is the largest group there is.
+    """
+    out = job_folder(spark, "suite_percentiles", tables_dir, out)
+    hist = materialize(spark, compare.suite_histogram(common.clean(spark, tables_dir), common.runs(spark, tables_dir)),
+                       os.path.join(out, "suite_histogram"))
+    return compare.suite_endpoint_percentiles_from(hist, spread=True)
 
 
 def scheduled_job_history(spark: SparkSession, tables_dir: str) -> DataFrame:
