@@ -12,7 +12,7 @@ def plan_text(df):
 
 @pytest.mark.parametrize("job", [metrics.run_summary, metrics.endpoint_stats, metrics.timeline,
                                  metrics.latency_percentiles, metrics.errors_by_label, metrics.request_stats,
-                                 insights.run_digest, compare.suite_endpoint_percentiles],
+                                 insights.run_digest],
                          ids=lambda j: j.__name__)
 def test_measure_plans(spark, job):
     df = job(spark, sf_dir("sf0.01"))
@@ -34,3 +34,10 @@ def test_measure_tables_share_one_scan(spark):
     both.collect()
     final = both._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in final
+
+
+def test_suite_percentiles_read_the_written_histogram(spark):
+    df = compare.suite_endpoint_percentiles(spark, sf_dir("sf0.01"))
+    text = plan_text(df)
+    assert "EvalPython" not in text
+    assert "samples.parquet" not in text and "suite_histogram" in text
