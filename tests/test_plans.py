@@ -40,4 +40,5 @@ def test_suite_percentiles_read_the_written_histogram(spark):
     df = compare.suite_endpoint_percentiles(spark, sf_dir("sf0.01"))
     text = plan_text(df)
     assert "EvalPython" not in text
-    assert "samples.parquet" not in text and "suite_histogram" in text
+    assert "samples.parquet" not in text and "time_stamp" not in text
+    assert "requests" in text
