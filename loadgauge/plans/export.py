@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from loadgauge.operators import findings as fnd
 from loadgauge.operators import ingest, metrics
-from loadgauge.plans.ingest import analyse_runs
+from loadgauge.operators.joins import bounded_broadcast
+from loadgauge.plans.ingest import analyse_runs, ok_clean_samples
 from loadgauge.session import job_folder
 from loadgauge.sources.tables import read_table
 
@@ -89,13 +90,11 @@ def export_run_bundles(spark: SparkSession, tables_dir: str, out: str | None = N
     analysis_out = os.path.join(out, "analysis")
     analyse_runs(spark, tables_dir, analysis_out)
     status = spark.read.parquet(os.path.join(analysis_out, "ingest", "run_status"))
-    from loadgauge.plans.ingest import ok_clean_samples
     clean = ok_clean_samples(spark, os.path.join(analysis_out, "ingest"), status)
     failed = ingest.failed_samples(clean)
+    ok = bounded_broadcast(status.filter(F.col("status") == "ok").select("file_id"))
 
     def table(name):
-        from loadgauge.operators.joins import bounded_broadcast
-        ok = bounded_broadcast(status.filter(F.col("status") == "ok").select("file_id"))
         return spark.read.parquet(os.path.join(analysis_out, name)).join(ok, "file_id", "left_semi")
 
     replies = fnd.read_replies(read_table(spark, tables_dir, "analysis_responses"))
@@ -110,8 +109,9 @@ def export_run_bundles(spark: SparkSession, tables_dir: str, out: str | None = N
                           fnd.parse_analyses(replies), fnd.parse_findings(replies))
     (bundles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_id").text(os.path.join(out, "bundles")))
-    return spark.read.text(os.path.join(out, "bundles")).select(
+    written = spark.read.text(os.path.join(out, "bundles")).select(
         F.col("file_id").cast("long").alias("file_id"), F.col("value").alias("bundle"))
+    return written.join(ok, "file_id", "left_semi")
 
 
 def _escape_tag(c: Column) -> Column:
