@@ -11,13 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgauge.llm import decontamination, language, mixing, shingle_join, token_files, url_rules, warc
+from loadgauge.llm import (
+    decontamination, language, language_model, mixing, shingle_join, surrogates, token_files,
+    url_rules, vector_groups, warc,
+)
 from loadgauge.sources.tables import read_table
 
 # Rules for the sample web pages: (host, path, verdict).
 PAGE_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
               ("net", "/es/", "block"), ("net", "/fr/", "block"))
-TOKENIZER, VOCABULARY, END_ID = "byte_bpe_50k.json", 50257, 2
+TOKENIZER, RANKS, VOCABULARY, END_ID = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken", 50257, 2
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -25,8 +28,8 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def rule_table(spark: SparkSession, rules=PAGE_RULES) -> DataFrame:
@@ -81,3 +84,22 @@ def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of every document under links of 90 % equal three-word shingles."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return shingle_join.near_copies(spark, docs).select("doc_id", "n_shingles", "component_id")
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of the ids is held out of training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold(F.col("doc_id"), 7) == 2, F.lit(False))
+    scored = language_model.score_texts(spark, docs, docs.where(~held_out), tokenizer_path(RANKS))
+    return scored.withColumn("held_out", held_out)
+
+
+def group_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every embedding under cosines of at least 0.93 within its label."""
+    return vector_groups.group_vectors(spark, read_table(spark, tables_dir, "embeddings"))
+
+
+def replace_personal_data(spark: SparkSession, tables_dir: str, key: str = "corpus") -> DataFrame:
+    """Every document with made-up values in place of personal data."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(spark, docs, key)

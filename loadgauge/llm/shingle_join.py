@@ -16,7 +16,9 @@ below the next class also takes part in that one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -28,8 +30,6 @@ from loadgauge.llm.storage import new_folder, stored
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-# Parts more than needed, so that a common part that is empty in both can be left out.
-SPARE = 1
 # Rows of a block that are compared with each other in one task.
 BLOCK_ROWS = 1000
 
@@ -79,8 +79,26 @@ def shingles(text: str | None, n: int = 3) -> np.ndarray:
     return grams[np.diff(grams, prepend=~grams[:1]) != 0]
 
 
-def size_classes(size: int, percent: int) -> list[tuple[int, int]]:
-    """(class, number of parts) of each class in which a set of ``size`` takes part.
+@cache
+def _parts(low: int, high: int, percent: int) -> tuple[int, int]:
+    """Number of parts for sets of up to ``high``, and how many of them are spare.
+
+    Spare parts let empty ones be left out, which many sets would share.  Four
+    deviations above the mean number of empty parts are spared, but never
+    more than half of all parts.
+    """
+    needed = 2 * high * (100 - percent) // (100 + percent) + 1
+    parts, spare = needed + 1, 1
+    while spare < needed:
+        empty = parts * math.exp(-max(1, low * percent // 100) / parts)
+        if 1 + int(empty + 4 * math.sqrt(empty)) <= spare:
+            break
+        parts, spare = parts + 1, spare + 1
+    return parts, spare
+
+
+def size_classes(size: int, percent: int) -> list[tuple[int, int, int]]:
+    """(class, parts, spare parts) of each class in which a set of ``size`` takes part.
 
     These are its own size class and the next, if similar sets reach into it.
     """
@@ -88,7 +106,7 @@ def size_classes(size: int, percent: int) -> list[tuple[int, int]]:
     while low * percent <= size * 100:
         above = max(low + 1, low * 3 // 2)
         if size < above:
-            out.append((number, 2 * (above - 1) * (100 - percent) // (100 + percent) + 1 + SPARE))
+            out.append((number, *_parts(low, above - 1, percent)))
         low, number = above, number + 1
     return out
 
@@ -96,15 +114,15 @@ def size_classes(size: int, percent: int) -> list[tuple[int, int]]:
 def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """One key for the contents of each part of the set, in each of its classes."""
     keys = []
-    for number, parts in size_classes(len(grams), percent):
+    for number, parts, spare in size_classes(len(grams), percent):
         part = ((grams >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)).astype(np.int64)
         # Hashes are sorted, so each part is one stretch of them.
         starts = np.searchsorted(part, np.arange(parts))
         full = np.flatnonzero(np.diff(np.append(starts, len(grams))))
         contents = np.zeros(parts, np.uint64)
         contents[full] = np.add.reduceat(_mix(grams), starts[full])
-        chosen = full if parts - len(full) <= SPARE else np.arange(parts)
-        keys.append(_mix(contents[chosen] + _ODD[1] * chosen.astype(np.uint64) + _ODD[2] * np.uint64(number)))
+        chosen = full if parts - len(full) <= spare else np.arange(parts)
+        keys.append(_mix(contents[chosen] + _ODD[1] * chosen.astype(np.uint64) + _ODD[2:3] * np.uint64(number)))
     return np.concatenate(keys)
 
 

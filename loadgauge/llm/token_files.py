@@ -19,7 +19,9 @@ import json
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -32,22 +34,36 @@ from loadgauge.llm.storage import new_folder, open_file, stored, write_file
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A blank belongs to the word after it; other white space stands alone.
 PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-CACHED_PIECES = 400_000
+# Pieces of these characters alone are split on as the pattern splits them:
+# English endings, letters, digits and signs, each with its leading blank.
+LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+PLAIN = re.compile(f"[ !-~{LETTER}]*")
+PART = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{LETTER}]+| ?[0-9]+| ?[^ 0-9{LETTER}]+")
+CACHED_PIECES = 600_000
 LONGEST_CACHED = 40
 
 
-class Encoder:
+def _byte_names() -> dict[int, int]:
+    """The characters by which byte-level vocabularies write the 256 bytes."""
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: b for b in shown} | {b: 256 + i for i, b in enumerate(hidden)}
+
+
+class Encoder(dict):
     """Encodes texts with a tokenizers file, each distinct word once.
 
     Byte-level pre-tokenization never lets a token reach over the start of a
     word with its leading blank, so the ids of a text are those of its words
-    in a row.  Tokenizers of any other kind get whole texts.  Strings that
-    look like special tokens are ordinary text.
+    in a row.  The mapping itself holds the ids of the pieces met so far.
+    Tokenizers of any other kind get whole texts.  Strings that look like
+    special tokens are ordinary text.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
@@ -55,38 +71,45 @@ class Encoder:
         split = spec.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and not split.get("add_prefix_space")
                         and split.get("use_regex", True) and not spec.get("normalizer"))
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.names = _byte_names()
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        if not PLAIN.fullmatch(piece):
+            ids = self._whole(piece)
+        elif len(parts := PART.findall(piece)) > 1:
+            ids = b"".join(map(self.__getitem__, parts))
+        else:
+            name = piece.encode().decode("latin-1").translate(self.names)
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(name)]).tobytes()
+        if len(piece) <= LONGEST_CACHED:
+            self[piece] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, unsigned 32-bit integers."""
-        if not self.by_word:
-            return [np.frombuffer(ids, dtype="<u4") for ids in self._ids(texts)]
-        known, out = self.known, []
+        out = []
         for text in texts:
-            pieces = PIECE.findall(text)
-            new = [p for p in set(pieces) if p not in known]
-            long = {}
-            if new:
-                if len(known) > CACHED_PIECES:
-                    known.clear()
-                    new = list(set(pieces))
-                for piece, ids in zip(new, self._ids(new)):
-                    (known if len(piece) <= LONGEST_CACHED else long)[piece] = ids
-            found = map(known.__getitem__, pieces) if not long else (
-                long[p] if p in long else known[p] for p in pieces)
-            out.append(np.frombuffer(b"".join(found), dtype="<u4"))
+            if len(self) > CACHED_PIECES:
+                self.clear()
+            ids = b"".join(map(self.__getitem__, PIECE.findall(text))) if self.by_word else self._whole(text)
+            out.append(np.frombuffer(ids, dtype=np.uint32))
         return out
 
 
+@cache
+def encoder(path: str) -> Encoder:
+    """One encoder per process, so that later tasks find its words."""
+    return Encoder(path)
+
+
 def _writer(folder: str, tokenizer: str, end_id: int, width: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Names are new for every attempt; only those of attempts whose rows
         # reach the index are ever read.
-        name, encoder = uuid.uuid4().hex, Encoder(tokenizer)
+        name = uuid.uuid4().hex
         ids: list[np.ndarray] = []
         lengths: list[np.ndarray] = []
         missing = 0
@@ -97,7 +120,7 @@ def _writer(folder: str, tokenizer: str, end_id: int, width: str):
             for batch in batches:
                 missing += int(batch.missing.sum())
                 ids.append(batch.doc_id.to_numpy("<i8"))
-                encoded = encoder.encode(batch.text.fillna("").tolist())
+                encoded = encoder(tokenizer).encode(batch.text.fillna("").tolist())
                 lengths.append(np.array([len(e) + 1 for e in encoded], dtype="<u8"))
                 yield b"".join(part for e in encoded for part in (e.astype(width).tobytes(), end))
 
