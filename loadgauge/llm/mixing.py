@@ -81,8 +81,10 @@ def mix_sources(docs: DataFrame, weights=(5, 2, 1), ramps=(-0.5, 0.0, 0.5), most
     added = ("size", "source_size", "target", "positions", "taken")
     kept = [c for c in docs.columns if c.lower() not in added]
     hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+    # Numbered names cannot clash, and columns that nobody reads later are not shuffled.
+    own = {f"_{i}": c for i, c in enumerate(kept)}
     sized = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("doc"), F.col("source"), F.col("doc_id"),
+        *[F.col(f"`{c}`").alias(name) for name, c in own.items()], F.col("source"), F.col("doc_id"),
         word_count(F.col("text")).alias("size"), hashed.alias("place"),
         F.shiftright(hashed, 63 - SLICE_BITS).alias("slice"))
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
@@ -103,7 +105,7 @@ def mix_sources(docs: DataFrame, weights=(5, 2, 1), ramps=(-0.5, 0.0, 0.5), most
                   .otherwise(0).cast("int")))
     times = F.transform(F.sequence(F.lit(1), F.col("readings")), lambda n: due_time(
         ((n - 1) * F.col("source_size") + F.col("middle")) / F.col("target"), F.col("ramp")))
-    return placed.select("doc.*", "size", "source_size", "target",
+    return placed.select(*[F.col(name).alias(c) for name, c in own.items()], "size", "source_size", "target",
                          F.when(F.col("readings") > 0, times).otherwise(F.array().cast("array<double>"))
                          .alias("positions"),
                          (F.col("size") * F.col("readings")).alias("taken"))
