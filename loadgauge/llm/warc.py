@@ -114,15 +114,15 @@ def reachable(links: DataFrame, folder: str) -> DataFrame:
     """
     reached, rounds = links.where("at = 0").select("file", "at"), 0
     while True:
-        targets = links.withColumnsRenamed({"at": "via", "to": "beyond"})
+        targets = links.select(F.col("file").alias("of"), F.col("at").alias("via"), F.col("to").alias("beyond"))
         ahead = (reached.join(links, ["file", "at"]).select("file", F.col("to").alias("at"))
                  .join(links.select("file", "at"), ["file", "at"]))
         grown = stored(reached.union(ahead).distinct(), folder, f"reached-{rounds}")
         if grown.count() == reached.count():
             return grown
         reached = grown
-        links = stored(links.join(targets, (links.file == targets.file) & (F.col("to") == F.col("via")), "left")
-                       .select(links.file, "at", F.coalesce("beyond", "to").alias("to")), folder, f"links-{rounds}")
+        links = stored(links.join(targets, (F.col("file") == F.col("of")) & (F.col("to") == F.col("via")), "left")
+                       .select("file", "at", F.coalesce("beyond", "to").alias("to")), folder, f"links-{rounds}")
         rounds += 1
 
 
@@ -134,7 +134,10 @@ def read_archives(spark: SparkSession, files: DataFrame, folder: str, block_byte
     inside a payload that looks like a record is not taken for one.
     """
     blocks = files.select("file", "bytes", F.explode(F.sequence(
-        F.lit(0), F.floor((F.col("bytes") - 1) / block_bytes))).alias("block")).repartition("file", "block")
+        F.lit(0), F.floor((F.col("bytes") - 1) / block_bytes))).alias("block"))
+    # As many partitions as blocks: each block is much work, though its row is small.
+    tasks = max(1, blocks.count())
+    blocks = blocks.repartition(tasks, "file", "block")
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -150,7 +153,7 @@ def read_archives(spark: SparkSession, files: DataFrame, folder: str, block_byte
 
     links = stored(blocks.mapInPandas(link, "file string, at long, to long, size long"), folder, "links")
     entries = reachable(links.select("file", "at", "to"), folder).join(
-        files.select("file", "bytes"), "file").repartition("file", "at")
+        files.select("file", "bytes"), "file").repartition(tasks, "file", "at")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = lambda x: int(x[len("<urn:page:"):-1]) if x and x != "<urn:page:>" else None
