@@ -137,20 +137,21 @@ def _writer(folder: str, tokenizer: str, end_id: int, width: str):
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, vocabulary: int,
-                      by: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
+                      by: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Encode every whole text and write the files in the order of ``by``.
 
     ``tokenizer`` is a tokenizers file that every executor can open,
     ``vocabulary`` one more than its largest id.  Each document ends with
     ``end_id``; a null or empty text is that id alone.  A null ``doc_id``
-    comes first when sorting by it and is read back as null.  Repeated rows
-    are written each time; an empty table gives an empty index.  Returns the
+    comes first when sorting by it and is read back as null.  Equal keys are in
+    the order of their texts' hashes.  Repeated rows are written each time; an empty table gives an empty index.  Returns the
     index.
     """
     width = "<u2" if max(vocabulary, end_id + 1) <= 1 << 16 else "<u4"
-    ordered = (docs.repartitionByRange(*[F.asc_nulls_first(c) for c in by])
-               .withColumn("part", F.spark_partition_id())
-               .sortWithinPartitions(*[F.asc_nulls_first(c) for c in by]))
+    # Keys are sampled on the driver, so texts only enter them as hashes.
+    order = [F.asc_nulls_first(c) for c in (*by, F.xxhash64("text"))]
+    ordered = (docs.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+               .sortWithinPartitions(*order))
     write = _writer(folder, tokenizer, end_id, width)
 
     def numbered(batches):
@@ -195,7 +196,8 @@ def read_token_files(index: DataFrame) -> DataFrame:
                     yield pd.DataFrame({"doc_id": ids, "start": offsets[:-1] + part.base,
                                         "n_tokens": np.diff(offsets), "ids_crc32": sums})
 
-    spread = index.repartition(F.col("part"))
+    # As many partitions as files: each file is much work, though its row is small.
+    spread = index.repartition(max(1, index.count()), "part")
     return spread.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
