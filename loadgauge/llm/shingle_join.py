@@ -169,8 +169,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 90, n: int
     repeated.
 
     Equal sets are merged first.  Each block's rows are then compared with
-    one of them, in pieces spread over tasks; only where that leaves a block
-    in several groups, its rows are compared with each other, again in pieces.
+    one of them, in pieces spread over tasks.  Where that leaves a block in
+    several groups, all rows that such blocks connect are compared with each
+    other, again in pieces.
     """
     folder = new_folder(spark, "near-copies")
     texts = docs.select(F.col("doc_id").cast("string"), "text", F.xxhash64("text").alias("text_hash"))
@@ -223,15 +224,17 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 90, n: int
                   .groupBy("pivot", "piece").applyInPandas(compare(1), "a long, b long"), folder, "star")
     groups = components(star, folder, "star-groups")
 
-    # Blocks that still have several groups; of those with the same rows, one.
+    # Rows that meet in a block of several groups, each once however many such blocks it is in.
     grouped = stored(blocks.join(groups, F.col("set_id") == F.col("node"), "left")
                      .select("block", "set_id", F.coalesce("component", "set_id").alias("group")), folder, "grouped")
-    unsettled = (grouped.groupBy("block").agg(
-        F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("rows"),
-        F.bit_xor(F.xxhash64("set_id")).alias("same"), F.sum(F.shiftright("set_id", 24)).alias("sum"))
-        .where("low <> high").groupBy("rows", "same", "sum").agg(F.min("block").alias("block"))
-        .select("block", F.ceil(F.col("rows") / BLOCK_ROWS).alias("cuts")))
-    tiles = (grouped.join(unsettled, "block").withColumn("cut", F.pmod(F.xxhash64("set_id"), "cuts"))
+    unsettled = grouped.groupBy("block").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.min("set_id").alias("head")).where("low <> high")
+    clusters = components(grouped.join(unsettled.select("block", "head"), "block").select(
+        F.col("set_id").alias("a"), F.col("head").alias("b")), folder, "clusters").withColumnsRenamed(
+            {"node": "set_id", "component": "block"})
+    cuts = clusters.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("cuts"))
+    tiles = (clusters.join(grouped.select("set_id", "group").distinct(), "set_id").join(cuts, "block")
+             .withColumn("cut", F.pmod(F.xxhash64("set_id"), "cuts"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)))
              .select("set_id", "group", "block", F.least("cut", "other").alias("top"),
                      F.greatest("cut", "other").alias("side"), F.lit(False).alias("first")))
