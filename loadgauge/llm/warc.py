@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgauge.llm.storage import new_folder, open_file, stored, write_file
+from loadgauge.operators.joins import bounded_broadcast
 
 MAGIC = b"WARC/1.0\r\n"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -58,10 +59,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     and so are copies that all lack an id.  Returns ``file`` and ``bytes`` per archive.
     """
     rows = pages.select("page_id", "url", "html", F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"))
-    firsts = (rows.where(F.octet_length("html") >= SMALLEST_REVISIT).groupBy("digest")
-              .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("copies"))
-              .where("copies > 1").select("digest", "first"))
-    marked = rows.join(firsts, "digest", "left").select(
+    firsts = stored(rows.where(F.octet_length("html") >= SMALLEST_REVISIT).groupBy("digest")
+                    .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+                    .where("copies > 1").select("digest", "first"), folder, "repeated")
+    marked = rows.join(bounded_broadcast(firsts), "digest", "left").select(
         F.col("page_id").cast("string"), "url", "html", "digest", F.col("first").cast("string"),
         (F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))).alias("repeats"))
 
