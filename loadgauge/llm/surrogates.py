@@ -173,9 +173,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> Dat
     folder = new_folder(spark, "surrogates")
     kept = [c for c in docs.columns if c.lower() != "n_replaced"]
     pattern = F.lit(ANY)
-    # Every kind but persons has a digit or an @, which is quick to look for.
+    # What every match holds is quick to look for; only texts with it are searched.
+    likely = F.col("text").rlike("[0-9@=:]") | F.col("text").rlike(rf"(?:{MALE}|{FEMALE})\.? \p{{Lu}}")
     marked = docs.select(*[F.col(f"`{c}`") for c in kept], F.coalesce(
-        F.regexp_extract_all("text", pattern, F.lit(0)), F.array().cast("array<string>")).alias("_found"))
+        F.when(likely, F.regexp_extract_all("text", pattern, F.lit(0))), F.array().cast("array<string>")).alias("_found"))
     texts = stored(marked.where(F.size("_found") > 0).select(F.sha2("text", 256).alias("_text"), "_found").distinct(),
                    folder, "mentions")
     mentions = (texts.select("_text", F.explode("_found").alias("mention")).distinct()

@@ -145,7 +145,8 @@ def group_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         counts, links = _compare(block, threshold)
-        return pd.concat([counts[counts.links > 0], links]).astype({c: "Int64" for c in ("class_id", "links", "a", "b")})
+        # Nullable integers first: ids of 64 bits would not survive as floats.
+        return pd.concat([counts[counts.links > 0].astype("Int64"), links.astype("Int64")])
 
     found = stored(tiles.groupBy("space", "cell", "top", "side").applyInPandas(
         compare, "class_id long, links long, a long, b long"), folder, "found")

@@ -173,8 +173,9 @@ def read_archives(spark: SparkSession, files: DataFrame, folder: str, block_byte
                         rows.append((number(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], int(length), digest,
                                      fields["WARC-Type"], refers))
                         at = after
-                yield pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type",
-                                                  "refers_to"]).astype({"page_id": "Int64", "refers_to": "Int64"})
+                page, url, length, digest, kind, refers = zip(*rows)
+                yield pd.DataFrame({"page_id": pd.array(page, "Int64"), "url": url, "payload_bytes": length,
+                                    "payload_digest": digest, "record_type": kind, "refers_to": pd.array(refers, "Int64")})
 
     return entries.mapInPandas(read, "page_id long, url string, payload_bytes long, payload_digest string, "
                                      "record_type string, refers_to long")
