@@ -25,14 +25,13 @@ def trunc_long(col: Column) -> Column:
 def exact_pct_value(x_lo: Column, x_hi: Column, frac_num: Column, frac_den: int) -> Column:
     """Linear interpolation ``x_lo + frac * (x_hi - x_lo)`` truncated toward zero.
 
-    The fraction is the exact rational ``frac_num / frac_den``; the arithmetic
-    runs in decimals so a whole result such as 840 never becomes 839.999...
-    and loses a millisecond on truncation.
+    The fraction is the exact rational ``frac_num / frac_den``, multiplied
+    before it is divided, which is exact for whole values.  Noise of
+    fractional ones is snapped, so that 840 never becomes 839.999... and
+    loses a millisecond on truncation.
     """
-    lo = x_lo.cast("decimal(20,6)")
-    hi = x_hi.cast("decimal(20,6)")
-    step = (hi - lo) * frac_num.cast("decimal(12,0)") / F.lit(frac_den).cast("decimal(12,0)")
-    return (lo + step).cast("long")
+    lo, hi = x_lo.cast("double"), x_hi.cast("double")
+    return snapped_trunc(lo + (hi - lo) * frac_num / F.lit(float(frac_den)))
 
 
 def snapped_trunc(col: Column, digits: int = 6) -> Column:

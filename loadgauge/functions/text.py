@@ -46,3 +46,8 @@ def thousands(col: Column) -> Column:
 def fixed_decimals(col: Column, digits: int = 2) -> Column:
     """Number with exactly ``digits`` decimals and no separators."""
     return F.format_string(f"%.{digits}f", col.cast("double"))
+
+
+def encodable(text: str | None) -> str | None:
+    """``text`` with lone surrogates, which UTF-8 cannot hold, as question marks."""
+    return None if text is None else text.encode("utf-8", "replace").decode("utf-8")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from loadgauge.functions.text import fixed_decimals, py_float_text, thousands
+from loadgauge.functions.text import encodable, fixed_decimals, py_float_text, thousands
 
 # Fixed analysis used when a reply is not valid.
 FALLBACK_VERDICT = "warning"
@@ -84,9 +84,9 @@ def read_reply(raw):
     if not valid:
         return (False, None, None, None, None, text)
     findings = [{k: _as_text(f.get(k)) for k in FINDING_FIELDS} for f in obj.get("findings", [])]
-    return (True, _as_text(obj.get("verdict")), _as_text(obj.get("headline")),
-            json.dumps(obj.get("next_steps", []), ensure_ascii=False),
-            json.dumps(findings, ensure_ascii=False), text)
+    return (True, encodable(_as_text(obj.get("verdict"))), encodable(_as_text(obj.get("headline"))),
+            encodable(json.dumps(obj.get("next_steps", []), ensure_ascii=False)),
+            encodable(json.dumps(findings, ensure_ascii=False)), text)
 
 
 @pandas_udf(_READ_SCHEMA)

@@ -72,6 +72,10 @@ def _as_decimal_number(text):
     return F.when(last.isin(*_DIGITS_OR_POINT) & finite, value)
 
 
+# Epoch milliseconds of the years 1 to 9999; other request starts are unreadable.
+TIME_RANGE_MS = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def classify_samples(samples: DataFrame, runs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw rows of valid runs with their typed values and a rejection reason.
 
@@ -86,7 +90,7 @@ def classify_samples(samples: DataFrame, runs: DataFrame, keep: tuple[str, ...]
     flag = F.lower(F.col("success"))
     parsed = samples.join(valid, "file_id", "left_semi").select(
         "file_id",
-        _as_integer(F.col("time_stamp")).alias("_ts_ms"),
+        F.when(_as_integer(F.col("time_stamp")).between(*TIME_RANGE_MS), _as_integer(F.col("time_stamp"))).alias("_ts_ms"),
         _as_decimal_number(F.col("elapsed")).alias("elapsed"),
         "label",
         F.when(F.col("response_code").isNull() | (F.col("response_code") == ""), "unknown")

@@ -119,8 +119,13 @@ def _escape_tag(c: Column) -> Column:
 
 
 def metric_points(endpoints: DataFrame, summary: DataFrame, runs: DataFrame, export_time: dt.datetime) -> DataFrame:
-    """One ``endpoint_performance`` point per run and endpoint, with its line-protocol text."""
-    ts = F.lit(export_time.replace(tzinfo=None)).cast("timestamp")
+    """One ``endpoint_performance`` point per run and endpoint, with its line-protocol text.
+
+    An ``export_time`` without a zone is in UTC.
+    """
+    utc = export_time if export_time.tzinfo else export_time.replace(tzinfo=dt.timezone.utc)
+    since = utc - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    ts = F.timestamp_micros(F.lit(since // dt.timedelta(microseconds=1)))
     pts = (metrics.hits_per_second(endpoints, summary).join(runs.select("file_id", "run_label"), "file_id")
            .select("file_id", F.lit(POINT_MEASUREMENT).alias("measurement"), F.col("run_label").alias("run"),
                    F.col("label").alias("endpoint"),

@@ -136,4 +136,4 @@ def analyse_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -
     common.run_together({name: (lambda df=df, name=name: write_by_run(df, os.path.join(out, name)))
                          for name, df in tables.items()})
     summary = spark.read.parquet(os.path.join(out, "run_summary")).join(ok, "file_id", "left_semi")
-    return summary.select(*metrics.RUN_SUMMARY_COLUMNS)
+    return summary.withColumn("file_id", F.col("file_id").cast("long")).select(*metrics.RUN_SUMMARY_COLUMNS)

@@ -89,4 +89,4 @@ def incremental_runs(spark: SparkSession, tables_dir: str, passes: int = 3, out:
     process_pass(spark, tables_dir, out, None)
     ok = read_table(spark, tables_dir, "runs").select("file_id")
     summary = spark.read.parquet(os.path.join(out, "run_summary")).join(bounded_broadcast(ok), "file_id", "left_semi")
-    return summary.select(*SUMMARY_COLUMNS)
+    return summary.withColumn("file_id", F.col("file_id").cast("long")).select(*SUMMARY_COLUMNS)

@@ -195,7 +195,8 @@ def stream_ingest_samples(spark: SparkSession, tables_dir: str, out: str | None
             batch.unpersist()
 
     _run(classified, os.path.join(out, "_checkpoint"), sink)
-    return spark.read.parquet(clean_path).select(*ingest.CLEAN_COLUMNS)
+    clean = spark.read.parquet(clean_path).withColumn("file_id", F.col("file_id").cast("long"))
+    return clean.select(*ingest.CLEAN_COLUMNS)
 
 
 def late_sample_audit(spark: SparkSession, tables_dir: str, lateness_ms: int = 10 * 60 * 1000) -> DataFrame:
