@@ -188,10 +188,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 90, n: int
         describe, "doc_id string, text_hash long, n_shingles long, set_id long, keys array<long>")
         .withColumn("doc_id", F.col("doc_id").cast("long")), folder, "described")
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash"), F.first("keys").alias("keys"))
+        F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
 
     # The rows of each block that has more than one, and one of them as its pivot.
-    cells = sets.select("set_id", "text_hash", F.explode("keys").alias("block")).repartition("block")
+    # Both uses of the cells read the same columns, so that they are shuffled once.
+    cells = sets.select("set_id", F.explode("keys").alias("block")).repartition("block")
     pivots = (cells.groupBy("block").agg(F.min("set_id").alias("pivot"), F.count(F.lit(1)).alias("rows"))
               .where("rows > 1").select("block", "pivot"))
     blocks = stored(cells.join(pivots, "block"), folder, "blocks")
@@ -201,7 +202,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 90, n: int
             found = [shingles(text, n) for text in batch.text]
             yield pd.DataFrame({"set_id": [_name(g) for g in found], "grams": [g.tobytes() for g in found]})
 
-    wanted = blocks.select("text_hash").distinct()
+    one_text = described.groupBy("set_id").agg(F.min("text_hash").alias("text_hash"))
+    wanted = one_text.join(blocks.select("set_id").distinct(), "set_id", "left_semi").select("text_hash")
     rows = stored(texts.join(wanted, "text_hash", "left_semi").groupBy("text_hash").agg(F.first("text").alias("text"))
                   .select("text").mapInPandas(incidence, "set_id long, grams binary"), folder, "rows")
 
