@@ -6,19 +6,21 @@ can hold similar documents at all; within a block, overlap counts are
 accumulated and pairs below the bound that follows from the two sizes are
 discarded.
 
-Blocks lose no pair.  Two sets with a Jaccard similarity of at least p % have
-at most ``(100 - p) (|x| + |y|) / (100 + p)`` n-grams that only one of them
-has.  Cut the space of n-gram hashes into more parts than that, and at least
-one part is the same in both: documents are blocked by the contents of their
-parts.  The number of parts follows from the size class, and a document close
-below the next class also takes part in that one.
+Rows meet in a block when they agree in one of ``BANDS`` keys.  A key combines
+the smallest n-gram under several orders of all n-grams, so that two sets agree
+in it more often the more equal they are.  The number of orders per key follows
+from the threshold: a pair at the threshold has no common block once in a
+million times, and more equal pairs are missed less often still.  The number of
+keys is the same for short and long texts.
+
+One bit of each of these n-grams makes a sketch of the set.  It rules out rows
+that merely share a passage before their sets are moved.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -30,12 +32,15 @@ from loadgauge.llm.storage import new_folder, stored
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-# Rows of a block that are compared with each other in one task.
-BLOCK_ROWS = 1000
+# Rows whose sets, and rows whose sketches, are compared with each other in one task.
+BLOCK_ROWS, SKETCH_ROWS = 1000, 8000
+# Keys of a set, and the share of pairs at the threshold that may agree in none.
+BANDS, MISSED = 32, 1e-6
 
 _rng = np.random.default_rng(2024)
 _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
 _ODD = _rng.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
+_FACTORS = _rng.integers(1, 1 << 32, 4096, dtype=np.uint32) | np.uint32(1)
 _BASE = _ODD[0]
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -79,51 +84,30 @@ def shingles(text: str | None, n: int = 3) -> np.ndarray:
     return grams[np.diff(grams, prepend=~grams[:1]) != 0]
 
 
-@cache
-def _parts(low: int, high: int, percent: int) -> tuple[int, int]:
-    """Number of parts for sets of up to ``high``, and how many of them are spare.
-
-    Spare parts let empty ones be left out, which many sets would share.  Four
-    deviations above the mean number of empty parts are spared, but never
-    more than half of all parts.
-    """
-    needed = 2 * high * (100 - percent) // (100 + percent) + 1
-    parts, spare = needed + 1, 1
-    while spare < needed:
-        empty = parts * math.exp(-max(1, low * percent // 100) / parts)
-        if 1 + int(empty + 4 * math.sqrt(empty)) <= spare:
-            break
-        parts, spare = parts + 1, spare + 1
-    return parts, spare
+def orders_per_key(percent: int) -> int:
+    """How many orders a key may combine to miss a pair at the threshold once in a million times."""
+    agree = 1 - MISSED ** (1 / BANDS)
+    return max(1, int(math.log(agree) / math.log(percent / 100))) if percent < 100 else 1
 
 
-def size_classes(size: int, percent: int) -> list[tuple[int, int, int]]:
-    """(class, parts, spare parts) of each class in which a set of ``size`` takes part.
+def describe_set(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The set's keys and its sketch, 64 bits to a number."""
+    each = orders_per_key(percent)
+    factors = _FACTORS[:BANDS * each]
+    short = (grams >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(short), 1024):
+        np.minimum(least, np.multiply.outer(short[at:at + 1024], factors).min(axis=0), out=least)
+    mixed = _mix(least + _ODD[3] * np.arange(1, len(least) + 1, dtype=np.uint64))
+    bits = (mixed[:len(mixed) // 64 * 64] & np.uint64(1)).astype(np.uint8)
+    return _mix(mixed.reshape(BANDS, each).sum(axis=1, dtype=np.uint64)), np.packbits(bits).view(np.uint64)
 
-    These are its own size class and the next, if similar sets reach into it.
-    """
-    low, number, out = 1, 0, []
-    while low * percent <= size * 100:
-        above = max(low + 1, low * 3 // 2)
-        if size < above:
-            out.append((number, *_parts(low, above - 1, percent)))
-        low, number = above, number + 1
-    return out
 
-
-def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """One key for the contents of each part of the set, in each of its classes."""
-    keys = []
-    for number, parts, spare in size_classes(len(grams), percent):
-        part = ((grams >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)).astype(np.int64)
-        # Hashes are sorted, so each part is one stretch of them.
-        starts = np.searchsorted(part, np.arange(parts))
-        full = np.flatnonzero(np.diff(np.append(starts, len(grams))))
-        contents = np.zeros(parts, np.uint64)
-        contents[full] = np.add.reduceat(_mix(grams), starts[full])
-        chosen = full if parts - len(full) <= spare else np.arange(parts)
-        keys.append(_mix(contents[chosen] + _ODD[1] * chosen.astype(np.uint64) + _ODD[2:3] * np.uint64(number)))
-    return np.concatenate(keys)
+def most_different_bits(percent: int) -> int:
+    """Differing bits of two sketches that sets at the threshold stay below, five deviations above their mean."""
+    bits = BANDS * orders_per_key(percent) // 64 * 64
+    share = (1 - percent / 100) / 2
+    return math.ceil(bits * share + 5 * math.sqrt(bits * share * (1 - share)))
 
 
 def _links(ids: np.ndarray, sets: list[np.ndarray], groups: np.ndarray, percent: int,
@@ -152,11 +136,46 @@ def _links(ids: np.ndarray, sets: list[np.ndarray], groups: np.ndarray, percent:
     return out
 
 
+def _likely_links(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, groups: np.ndarray,
+                  percent: int) -> list[tuple[int, int]]:
+    """Joins all rows of a block that may have a link to another group.
+
+    Every such row is in one pair at least, and rows that may be linked are
+    connected by the pairs; there are fewer pairs than rows.  A link between
+    groups has an end outside the largest, so only those rows are tried.
+    """
+    _, of, members = np.unique(groups, return_inverse=True, return_counts=True)
+    order = np.argsort(members[of], kind="stable")
+    ids, sizes, sketches, groups = ids[order], sizes[order], sketches[order], groups[order]
+    label, involved = np.arange(len(ids)), np.zeros(len(ids), bool)
+    most = most_different_bits(percent)
+    for row in range(len(ids) - members.max()):
+        later = slice(row + 1, None)
+        near = groups[later] != groups[row]
+        near &= 100 * np.minimum(sizes[later], sizes[row]) >= percent * np.maximum(sizes[later], sizes[row])
+        near = np.flatnonzero(near) + row + 1
+        near = near[np.bitwise_count(sketches[near] ^ sketches[row]).sum(axis=1) <= most]
+        if len(near):
+            involved[near] = involved[row] = True
+            if (label[near] != label[row]).any():
+                label[np.isin(label, label[near])] = label[row]
+    chosen = np.flatnonzero(involved)
+    _, first, of = np.unique(label[chosen], return_index=True, return_inverse=True)
+    return [(int(ids[i]), int(ids[j])) for i, j in zip(chosen, chosen[first][of]) if i != j]
+
+
 def _name(grams: np.ndarray) -> int:
     """A set's own 64-bit id."""
     return int((_mix(grams).sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
+def _tiles(rows: DataFrame) -> DataFrame:
+    """Deals the rows of each block so that any two of them meet in a tile (top, side) of its ``cuts`` by ``cuts``."""
+    return (rows.withColumn("cut", F.pmod(F.xxhash64("set_id"), "cuts"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)))
+            .withColumns({"top": F.least("cut", "other"), "side": F.greatest("cut", "other")}).drop("cuts", "cut", "other"))
+
+
 def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 90, n: int = 3) -> DataFrame:
     """The group of near copies of every row of ``docs`` (doc_id, text).
 
@@ -170,25 +189,29 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 90, n: int
 
     Equal sets are merged first.  Each block's rows are then compared with
     one of them, in pieces spread over tasks.  Where that leaves a block in
-    several groups, all rows that such blocks connect are compared with each
-    other, again in pieces.
+    several groups, sketches tell which rows may still have links between
+    groups, and those are compared with each other, again in pieces.
     """
     folder = new_folder(spark, "near-copies")
     texts = docs.select(F.col("doc_id").cast("string"), "text", F.xxhash64("text").alias("text_hash"))
+    row_key = F.xxhash64("text_hash", F.col("doc_id").cast("string"))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [shingles(text, n) for text in batch.text]
+            about = [describe_set(g, percent) if len(g) else (None, None) for g in found]
             yield pd.DataFrame({
                 "doc_id": batch.doc_id, "text_hash": batch.text_hash, "n_shingles": [len(g) for g in found],
                 "set_id": [_name(g) if len(g) else 0 for g in found],
-                "keys": [part_keys(g, percent).view(np.int64) if len(g) else None for g in found]})
+                "keys": [None if k is None else k.view(np.int64) for k, _ in about],
+                "sketch": [None if s is None else s.view(np.int64) for _, s in about]})
 
     described = stored(texts.mapInPandas(
-        describe, "doc_id string, text_hash long, n_shingles long, set_id long, keys array<long>")
+        describe, "doc_id string, text_hash long, n_shingles long, set_id long, keys array<long>, sketch array<long>")
         .withColumn("doc_id", F.col("doc_id").cast("long")), folder, "described")
-    sets = described.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
+    sets = stored(described.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys"),
+        F.first("sketch").alias("sketch"), F.min(row_key).alias("row_key")), folder, "distinct")
 
     # The rows of each block that has more than one, and one of them as its pivot.
     # Both uses of the cells read the same columns, so that they are shuffled once.
@@ -196,27 +219,42 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 90, n: int
     pivots = (cells.groupBy("block").agg(F.min("set_id").alias("pivot"), F.count(F.lit(1)).alias("rows"))
               .where("rows > 1").select("block", "pivot"))
     blocks = stored(cells.join(pivots, "block"), folder, "blocks")
+    sketches = sets.select("set_id", "size", "sketch")
+
+    # Rows that may be linked to the pivot of a block; sketches rule out most others.
+    words = BANDS * orders_per_key(percent) // 64
+    differing = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("pivot_sketch", F.lit(i)))) for i in range(words)),
+                    F.lit(0))
+    pairs = stored(blocks.where("set_id <> pivot").select("pivot", "set_id").distinct().join(sketches, "set_id")
+                   .join(sketches.toDF("pivot", "pivot_size", "pivot_sketch"), "pivot")
+                   .where(100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size"))
+                   .where(differing <= most_different_bits(percent)).select("pivot", "set_id"), folder, "pairs")
 
     def incidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shingles(text, n) for text in batch.text]
-            yield pd.DataFrame({"set_id": [_name(g) for g in found], "grams": [g.tobytes() for g in found]})
+            found = {_name(g): g.tobytes() for g in (shingles(text, n) for text in batch.text.drop_duplicates())}
+            yield pd.DataFrame({"set_id": list(found), "grams": list(found.values())}).astype({"set_id": "int64"})
+
+    def incidence_of(wanted: DataFrame, name: str) -> DataFrame:
+        """The sets named by ``wanted``, built from one row of each; only repeated rows may repeat a set.
 
-    one_text = described.groupBy("set_id").agg(F.min("text_hash").alias("text_hash"))
-    wanted = one_text.join(blocks.select("set_id").distinct(), "set_id", "left_semi").select("text_hash")
-    rows = stored(texts.join(wanted, "text_hash", "left_semi").groupBy("text_hash").agg(F.first("text").alias("text"))
-                  .select("text").mapInPandas(incidence, "set_id long, grams binary"), folder, "rows")
+        The list of rows is written first: while it is small, the planner
+        sends it to the texts instead of shuffling them.
+        """
+        chosen = stored(sets.join(wanted.distinct(), "set_id", "left_semi").select("row_key"), folder, f"{name}-keys")
+        return stored(texts.withColumn("row_key", row_key).join(chosen, "row_key", "left_semi").select("text")
+                      .mapInPandas(incidence, "set_id long, grams binary"), folder, name)
 
     def compare(pivots: int | None):
         def run(batch: pd.DataFrame) -> pd.DataFrame:
-            batch = batch.sort_values(["first", "set_id"], ascending=False)
+            batch = batch.drop_duplicates("set_id").sort_values(["first", "set_id"], ascending=False)
             found = _links(batch.set_id.to_numpy(), [np.frombuffer(g, np.uint64) for g in batch.grams],
                            batch.group.to_numpy(), percent, pivots)
             return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
         return run
 
     # One row of each block against the others; every piece has a copy of that row.
-    pairs = stored(blocks.where("set_id <> pivot").select("pivot", "set_id").distinct(), folder, "pairs")
+    rows = incidence_of(pairs.select("set_id").union(pairs.select("pivot")), "rows")
     pieces = pairs.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("pieces"))
     dealt = (pairs.join(pieces, "pivot").select("pivot", "set_id", F.pmod(F.xxhash64("set_id"), "pieces").alias("piece"))
              .union(pieces.select("pivot", F.col("pivot").alias("set_id"),
@@ -226,22 +264,30 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 90, n: int
                   .groupBy("pivot", "piece").applyInPandas(compare(1), "a long, b long"), folder, "star")
     groups = components(star, folder, "star-groups")
 
-    # Rows that meet in a block of several groups, each once however many such blocks it is in.
+    # Rows of blocks in several groups that may be linked across groups.
     grouped = stored(blocks.join(groups, F.col("set_id") == F.col("node"), "left")
                      .select("block", "set_id", F.coalesce("component", "set_id").alias("group")), folder, "grouped")
-    unsettled = grouped.groupBy("block").agg(
-        F.min("group").alias("low"), F.max("group").alias("high"), F.min("set_id").alias("head")).where("low <> high")
-    clusters = components(grouped.join(unsettled.select("block", "head"), "block").select(
-        F.col("set_id").alias("a"), F.col("head").alias("b")), folder, "clusters").withColumnsRenamed(
-            {"node": "set_id", "component": "block"})
+    unsettled = (grouped.groupBy("block").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                              F.ceil(F.count(F.lit(1)) / SKETCH_ROWS).alias("cuts"))
+                 .where("low <> high").select("block", "cuts"))
+
+    # Tiles hold few bytes but take long, so their partitions are not merged by size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def sift(batch: pd.DataFrame) -> pd.DataFrame:
+        found = _likely_links(batch.set_id.to_numpy(), batch["size"].to_numpy(),
+                              np.array(batch.sketch.tolist(), dtype=np.int64).view(np.uint64), batch.group.to_numpy(), percent)
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    likely = stored(_tiles(grouped.join(unsettled, "block")).join(sketches, "set_id")
+                    .repartition(tasks, "block", "top", "side").groupBy("block", "top", "side")
+                    .applyInPandas(sift, "a long, b long"), folder, "likely")
+    clusters = components(likely, folder, "clusters").withColumnsRenamed({"node": "set_id", "component": "block"})
     cuts = clusters.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("cuts"))
-    tiles = (clusters.join(grouped.select("set_id", "group").distinct(), "set_id").join(cuts, "block")
-             .withColumn("cut", F.pmod(F.xxhash64("set_id"), "cuts"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)))
-             .select("set_id", "group", "block", F.least("cut", "other").alias("top"),
-                     F.greatest("cut", "other").alias("side"), F.lit(False).alias("first")))
-    rest = stored(tiles.join(rows, "set_id").groupBy("block", "top", "side")
-                  .applyInPandas(compare(None), "a long, b long"), folder, "rest")
+    tiles = _tiles(clusters.join(groups, F.col("set_id") == F.col("node"), "left").join(cuts, "block")
+                   .select("set_id", F.coalesce("component", "set_id").alias("group"), "block", "cuts"))
+    rest = stored(tiles.withColumn("first", F.lit(False)).join(incidence_of(clusters.select("set_id"), "cluster-rows"), "set_id")
+                  .repartition(tasks, "block", "top", "side").groupBy("block", "top", "side").applyInPandas(compare(None), "a long, b long"), folder, "rest")
     found = components(star.union(rest), folder, "groups")
 
     of_set = stored(sets.select("set_id", "doc_id").join(found, F.col("set_id") == F.col("node"), "left")

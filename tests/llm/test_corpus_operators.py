@@ -101,14 +101,32 @@ def test_near_copies(spark, docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == plain.near_groups(list(enumerate(TEXTS)))
 
 
+@pytest.mark.parametrize("percent, n", [(90, 3), (80, 5)])
+def test_near_copies_that_share_a_passage(spark, percent, n):
+    rng = np.random.default_rng(5)
+    draw = lambda size: [f"w{i}" for i in rng.integers(0, 3000, size)]
+    passage, texts = draw(60), []
+    for _ in range(6):
+        base = draw(rng.integers(30, 400)) + passage
+        for _ in range(30):
+            copy = np.array(base, dtype=object)
+            copy[rng.integers(0, len(base), rng.integers(0, max(2, len(base) // 40)))] = "changed"
+            texts.append(list(copy))
+    sets = [set(zip(*[t[i:] for i in range(n)])) for t in texts]
+    links = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j and 100 * len(a & b) >= percent * len(a | b)}
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in shingle_join.near_copies(spark, table, percent, n).collect()}
+    assert found == plain.smallest_reachable(list(range(len(texts))), links)
+
+
 @pytest.mark.parametrize("percent", [80, 90])
-def test_similar_sets_share_a_part(percent):
+def test_similar_sets_share_a_block(percent):
     rng = np.random.default_rng(percent)
     for size in [4, 5, 9, 10, 11, 40, 100, 333, 1000]:
         for _ in range(30):
             whole = np.sort(rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
             part = np.delete(whole, rng.choice(size, size * (100 - percent) // 100, replace=False))
-            assert np.isin(shingle_join.part_keys(whole, percent), shingle_join.part_keys(part, percent)).any()
+            assert np.isin(shingle_join.describe_set(whole, percent)[0], shingle_join.describe_set(part, percent)[0]).any()
 
 
 def test_vector_groups(spark):
