@@ -10,15 +10,10 @@ duplicating it, and the checkpoint records which batches are done.
 from __future__ import annotations
 
 import os
-import sys
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loadgauge.functions.numeric import half_even, snapped_trunc, trunc_long
 from loadgauge.operators import ingest
@@ -26,9 +21,6 @@ from loadgauge.operators.metrics import BUCKET_MS
 from loadgauge.session import job_folder
 from loadgauge.sources.tables import read_table, table_path
 
-# Ship this module's per-partition helper to Python workers with the function.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DEFAULT_LATENESS = "10 minutes"
 RED_BAND_PCT = 5.0
 
@@ -203,51 +195,24 @@ def late_sample_audit(spark: SparkSession, tables_dir: str, lateness_ms: int = 1
     """Clean rows that arrive more than ``lateness_ms`` behind the newest event seen before them.
 
     Arrival order is the table's order, and the watermark is shared by all
-    runs, as in the live timeline.  The running maximum of event time is
-    computed without a global sort and without shuffling request rows: one
-    aggregate gives each input partition's newest event (a table with one
-    row per input partition, prefix-maximised on the driver), then each
-    partition is walked in row order by an Arrow-batched function that
-    starts from the newest event of all earlier partitions.  Result: per run
-    and 10-second bucket holding late rows, how many there were and how far
-    behind the watermark the worst one was.
+    runs, as in the live timeline.  The newest event before a row is the
+    newest of all earlier input partitions or of the earlier rows of its own.
+    Rows carry their position, so the result does not depend on how they were
+    joined and moved; a window holds one input partition, and only one row per
+    input partition is ordered as a whole.  Result: per run and 10-second
+    bucket holding late rows, how many there were and how far behind the
+    watermark the worst one was.
     """
     runs = read_table(spark, tables_dir, "runs")
     raw = read_table(spark, tables_dir, "samples").withColumn("_seq", F.monotonically_increasing_id())
     rows = (ingest.classify_samples(raw, runs, keep=("_seq",)).filter(F.col("reason").isNull())
-            .select("file_id", F.unix_millis("ts").alias("ms"), F.shiftright("_seq", 33).alias("pid")))
-    newest = sorted((r["pid"], r["ms"]) for r in rows.groupBy("pid").agg(F.max("ms").alias("ms")).collect())
-    before, running = {}, None
-    for pid, ms in newest:
-        before[pid] = running
-        running = ms if running is None else max(running, ms)
-    late = rows.mapInPandas(_late_rows_walker(before, lateness_ms), _LATE_SCHEMA)
+            .select("file_id", F.unix_millis("ts").alias("ms"), "_seq", F.shiftright("_seq", 33).alias("pid")))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy("pid").agg(F.max("ms").alias("ms"))
+              .select("pid", F.max("ms").over(earlier.orderBy("pid")).alias("start")))
+    newest = F.greatest("start", F.max("ms").over(earlier.partitionBy("pid").orderBy("_seq")))
+    late = (rows.join(starts, "pid").withColumn("behind_ms", newest - F.col("ms"))
+            .filter(F.col("behind_ms") > lateness_ms))
     return (late.withColumn("bucket_start", F.timestamp_millis(F.col("ms") - F.pmod("ms", F.lit(BUCKET_MS))))
             .groupBy("file_id", "bucket_start")
             .agg(F.count(F.lit(1)).alias("late_rows"), F.max("behind_ms").alias("max_behind_ms")))
-
-
-_LATE_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("ms", T.LongType()),
-                             T.StructField("behind_ms", T.LongType())])
-
-
-def _late_rows_walker(before: dict, lateness_ms: int):
-    """Per-partition walk: rows whose event time trails the newest earlier event by more than the limit."""
-    def walk(batches):
-        newest = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            if newest is None:
-                start = before.get(int(batch["pid"].iloc[0]))
-                newest = float("-inf") if start is None else float(start)
-            ms = batch["ms"].to_numpy(dtype="float64")
-            seen = np.maximum.accumulate(np.concatenate(([newest], ms)))[:-1]
-            newest = max(newest, float(ms.max()))
-            behind = seen - ms
-            hit = behind > lateness_ms
-            if hit.any():
-                yield pd.DataFrame({"file_id": batch["file_id"][hit].astype("int64"),
-                                    "ms": batch["ms"][hit].astype("int64"),
-                                    "behind_ms": behind[hit].astype("int64")})
-    return walk
