@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadgauge.llm.graph import components
@@ -262,6 +262,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 90, n: int
     star = stored(dealt.join(rows, "set_id").withColumns({"first": F.col("pivot") == F.col("set_id"),
                                                           "group": F.col("set_id")})
                   .groupBy("pivot", "piece").applyInPandas(compare(1), "a long, b long"), folder, "star")
+    # A row linked to several pivots stays linked to the smallest, and that one to the others; most of these links repeat.
+    smallest_pivot = F.min("a").over(Window.partitionBy("b"))
+    star = stored(star.withColumn("to", smallest_pivot).select(
+        F.col("to").alias("a"), F.when(F.col("a") == F.col("to"), F.col("b")).otherwise(F.col("a")).alias("b")).distinct(),
+        folder, "star-links")
     groups = components(star, folder, "star-groups")
 
     # Rows of blocks in several groups that may be linked across groups.
