@@ -41,8 +41,8 @@ def duplicate_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_by_run(df: DataFrame, path: str) -> None:
-    """Write ``df`` partitioned by run, replacing only the runs it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` partitioned by run, replacing only the runs it holds; small runs fill one file each."""
+    (df.hint("rebalance", F.col("file_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_id").parquet(path))
 
 
@@ -73,7 +73,8 @@ def ingest_request_logs(spark: SparkSession, tables_dir: str, out: str | None =
     bad = F.col("reason").isNotNull()
     rows = (classified.join(loadable, "file_id", "left").withColumn("kind", kind).drop("_loads")
             .withColumns({c: F.when(bad, F.col(c)) for c in ("raw_time_stamp", "raw_elapsed", "raw_success")}))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows of a run come together first: one file per run and kind, several for large runs.
+    (rows.hint("rebalance", F.col("kind"), F.col("file_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("kind", "file_id").parquet(os.path.join(out, "rows")))
 
     written = spark.read.parquet(os.path.join(out, "rows")).select("kind", "file_id")

@@ -1,6 +1,7 @@
 """Request-log edge cases on rows built by the tests."""
 
 import datetime as dt
+import glob
 import os
 import random
 from fractions import Fraction
@@ -9,6 +10,7 @@ from loadgauge.operators import ingest, insights, metrics
 from loadgauge.plans import ingest as ingest_jobs
 from loadgauge.sources.result_files import read_result_files
 from loadgauge.sources.tables import SAMPLE_COLUMNS
+from tests.conftest import sf_dir
 
 FULL = "timeStamp,elapsed,label,responseCode,responseMessage,threadName,dataType,success,bytes,grpThreads,allThreads,Latency"
 RUN_SCHEMA = ("file_id long, suite string, run_label string, file_path string, header_line string, "
@@ -192,3 +194,13 @@ def test_approx_percentiles_within_rank_error(spark):
             assert v in vals
             assert sum(x < v for x in vals) <= p * n + 0.01 * n
             assert sum(x <= v for x in vals) >= p * n - 0.01 * n
+
+
+def test_ingested_rows_take_one_file_per_run_and_kind(spark, scratch):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    d = sf_dir("sf0.001")
+    spark.read.parquet(f"{d}/samples.parquet").repartition(12).write.parquet(os.path.join(tables, "samples.parquet"))
+    spark.read.parquet(f"{d}/runs.parquet").write.parquet(os.path.join(tables, "runs.parquet"))
+    ingest_jobs.ingest_request_logs(spark, tables, out)
+    files = glob.glob(os.path.join(out, "rows", "kind=*", "file_id=*", "*.parquet"))
+    assert files and len(files) == len({os.path.dirname(f) for f in files})
