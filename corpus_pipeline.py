@@ -2,8 +2,9 @@
 
 Texts without a recognisable language go, one document of each group of near
 copies stays, documents with benchmark passages go, sources are mixed to their
-target weights, and what is left is written as token files.  Every stage but
-the last returns the columns of ``documents``.
+target weights, and what is left is written as token files in training order.
+Every stage but the last returns the columns of ``documents``; mixing adds the
+training ``position`` of each reading.
 """
 
 from __future__ import annotations
@@ -42,12 +43,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, each as often as the mix reads it."""
-    return mixing.training_order(mixing.mix_sources(docs)).select(docs.columns)
+    columns = [c for c in docs.columns if c.lower() != "position"]
+    return mixing.training_order(mixing.mix_sources(docs)).select(*columns, "position")
 
 
 def write_training_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token files of the corpus, read back as one row per document."""
-    return token_files.tokenize_corpus(spark, docs, queries.tokenizer_path(), queries.END_ID, queries.VOCABULARY)
+    """Token files of the corpus in training order, read back as one row per reading of a document."""
+    return token_files.tokenize_corpus(spark, docs, queries.tokenizer_path(), queries.END_ID, queries.VOCABULARY,
+                                       by=("position", "doc_id"))
 
 
 STAGES = [

@@ -1,12 +1,14 @@
 """Token ids of a corpus as flat binary files that training jobs map into memory.
 
-Each partition of the corpus, in document order, becomes three files:
+Each partition of the corpus, in the order asked for, becomes three files, or
+four where documents lack an id:
 
 * ``tokens-*``: the ids of its documents one after another, unsigned
   little-endian integers of 2 bytes where every id fits, else of 4;
 * ``offsets-*``: for each document and for the end, the number of ids before
   it in the partition, unsigned 64-bit integers;
-* ``ids-*``: the document ids, signed 64-bit integers.
+* ``ids-*``: the document ids, signed 64-bit integers;
+* ``missing-*``: for each document a byte that is 1 if its id is null.
 
 The index table has one row per partition with the file names and ``base``,
 the number of ids in all earlier partitions (a running sum over the counts).
@@ -112,13 +114,12 @@ def _writer(folder: str, tokenizer: str, end_id: int, width: str):
         name = uuid.uuid4().hex
         ids: list[np.ndarray] = []
         lengths: list[np.ndarray] = []
-        missing = 0
+        missing: list[np.ndarray] = []
 
         def tokens():
-            nonlocal missing
             end = np.array([end_id], dtype=width).tobytes()
             for batch in batches:
-                missing += int(batch.missing.sum())
+                missing.append(batch.missing.to_numpy("u1"))
                 ids.append(batch.doc_id.to_numpy("<i8"))
                 encoded = encoder(tokenizer).encode(batch.text.fillna("").tolist())
                 lengths.append(np.array([len(e) + 1 for e in encoded], dtype="<u8"))
@@ -130,7 +131,10 @@ def _writer(folder: str, tokenizer: str, end_id: int, width: str):
         sizes = np.concatenate(lengths)
         write_file(f"{folder}/offsets-{name}", [np.concatenate([[0], np.cumsum(sizes)]).astype("<u8").tobytes()])
         write_file(f"{folder}/ids-{name}", [np.concatenate(ids).tobytes()])
-        yield pd.DataFrame({"name": [name], "documents": [len(sizes)], "missing_ids": [missing],
+        without_id = np.concatenate(missing)
+        if without_id.any():
+            write_file(f"{folder}/missing-{name}", [without_id.tobytes()])
+        yield pd.DataFrame({"name": [name], "documents": [len(sizes)], "missing_ids": [int(without_id.sum())],
                             "tokens": [int(sizes.sum())]})
 
     return write
@@ -142,9 +146,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
     ``tokenizer`` is a tokenizers file that every executor can open,
     ``vocabulary`` one more than its largest id.  Each document ends with
-    ``end_id``; a null or empty text is that id alone.  A null ``doc_id``
-    comes first when sorting by it and is read back as null.  Equal keys are in
-    the order of their texts' hashes.  Repeated rows are written each time; an empty table gives an empty index.  Returns the
+    ``end_id``; a null or empty text is that id alone.  Null keys come first,
+    and a null ``doc_id`` is read back as null.  Equal keys are in the order of
+    their texts' hashes.  Repeated rows are written each time; an empty table gives an empty index.  Returns the
     index.
     """
     width = "<u2" if max(vocabulary, end_id + 1) <= 1 << 16 else "<u4"
@@ -189,7 +193,9 @@ def read_token_files(index: DataFrame) -> DataFrame:
                     size = np.dtype(part.width).itemsize
                     offsets = np.frombuffer(offset_file.read(), dtype="<u8").astype("int64")
                     ids = pd.array(np.frombuffer(id_file.read(), dtype="<i8"), dtype="Int64")
-                    ids[:part.missing_ids] = pd.NA
+                    if part.missing_ids:
+                        with open_file(f"{part.folder}/missing-{part.name}") as missing_file:
+                            ids[np.frombuffer(missing_file.read(), dtype=bool)] = pd.NA
                     sums = [zlib.crc32(np.frombuffer(token_file.read_at(int(b - a) * size, int(a) * size),
                                                      dtype=part.width).astype("<u4").tobytes())
                             for a, b in zip(offsets[:-1], offsets[1:])]
@@ -201,7 +207,8 @@ def read_token_files(index: DataFrame) -> DataFrame:
     return spread.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def tokenize_corpus(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: int, vocabulary: int) -> DataFrame:
-    """Write ``docs`` in ascending ``doc_id`` order and read the files back."""
+def tokenize_corpus(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: int, vocabulary: int,
+                    by: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Write ``docs`` in ascending order of ``by`` and read the files back."""
     folder = new_folder(spark, "tokens")
-    return read_token_files(write_token_files(docs, folder, tokenizer, end_id, vocabulary))
+    return read_token_files(write_token_files(docs, folder, tokenizer, end_id, vocabulary, by))

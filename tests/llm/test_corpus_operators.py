@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loadgauge.llm import (
     decontamination, language, language_model, mixing, queries, shingle_join, surrogates, token_files, url_rules,
     vector_groups, warc,
 )
-from loadgauge.llm.storage import new_folder
+from loadgauge.llm.storage import new_folder, stored
 from tests.llm import plain
 
 WORDS = "one two three four five six seven eight nine ten eleven twelve red green blue tree house river stone cloud".split()
@@ -73,6 +74,16 @@ def test_token_files_round_trip(spark, docs):
     assert rows(found, "doc_id", "start", "n_tokens", "ids_crc32") == expected
 
 
+def test_token_files_follow_the_training_order(spark, docs):
+    # A document without an id stands in the middle of the order.
+    corpus = docs.withColumn("doc_id", F.when(F.col("doc_id") != 4, F.col("doc_id"))).repartition(3)
+    mixed = stored(corpus_pipeline.mix_to_target_weights(spark, corpus, ""), new_folder(spark, "test"), "mixed")
+    order = [r.doc_id for r in mixing.training_order(mixing.mix_sources(corpus)).collect()]
+    found = corpus_pipeline.write_training_tokens(spark, mixed, "").orderBy("start").collect()
+    assert [r.doc_id for r in found] == order
+    assert None in order[1:] and len(set(order)) < len(order)
+
+
 def test_archives_reject_records_inside_payloads(spark):
     # A payload that itself holds a complete record, made up to mislead the reader.
     fake = "x" * 150 + "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n" + "y" * 300
