@@ -1,9 +1,9 @@
 """Groups of vectors whose cosine similarity reaches a threshold.
 
 Spherical k-means sorts the vectors of each label into cells of similar
-directions.  Only vectors that share one of their nearest cells are compared,
-as products of blocks, so the work grows with the number of vectors as long as
-cells keep their size.
+directions.  A vector is compared, as products of blocks, with its own cell
+and with every other cell that can hold a vector linked to it, so no link is
+lost.  The more the vectors cluster, the fewer cells that are.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from loadgauge.llm.storage import new_folder, stored
 
 # Vectors per cell on average; labels with fewer have one cell.
 CELL_ROWS = 2000
-# Nearest cells of a vector in which it is compared.
-PROBES = 4
 # Bounds of what is fitted on the driver and sent to every task.
 MAX_CENTRES, SAMPLE_PER_CENTRE = 100_000, 30
 BLOCK_ROWS = 1000
+# Products of vectors and centres held at once.
+PRODUCTS_AT_ONCE = 4_000_000
 
 
 def _unit(vector) -> np.ndarray | None:
@@ -53,6 +53,30 @@ def fit_centres(rows: np.ndarray, count: int, rounds: int = 8, seed: int = 1) ->
     return centres
 
 
+def place(units: np.ndarray, centres: np.ndarray, threshold: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each vector's own cell, and the other cells with which it is compared.
+
+    A vector y lies in cell c only if ``y @ c >= y @ o`` for the own cell o of
+    x.  Within the angle of ``threshold`` around x there is such a y only if
+    ``x @ (o - c) <= |o - c| * sin(angle)``.  Each two cells meet in one of
+    them, by turns the lower and the higher, so that no pair is met twice.
+    """
+    reach = np.sqrt(max(0.0, 1 - threshold ** 2)) if threshold > 0 else 2.0
+    number = np.arange(len(centres))
+    own, visits = [], []
+    step = max(1, PRODUCTS_AT_ONCE // len(centres))
+    for at in range(0, len(units), step):
+        near = units[at:at + step] @ centres.T
+        first = near.argmax(axis=1)
+        apart = np.sqrt(np.maximum(0, 2 - 2 * (centres[first] @ centres.T)))
+        mine = first[:, None]
+        here = np.where((mine + number) % 2 == 0, number < mine, number > mine)
+        here &= near[np.arange(len(near)), first][:, None] - near <= apart * reach + 1e-6
+        own.append(first)
+        visits += [np.flatnonzero(row) for row in here]
+    return np.concatenate(own), visits
+
+
 def _compare(block: pd.DataFrame, threshold: float) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Link counts of a block's rows, and links that span its groups."""
     block = block.sort_values("class_id")
@@ -62,11 +86,6 @@ def _compare(block: pd.DataFrame, threshold: float) -> tuple[pd.DataFrame, pd.Da
     same = block.top.iloc[0] == block.side.iloc[0]
     if same:
         np.fill_diagonal(near, False)
-    # A pair with several cells in common counts in the first of them only.
-    i, j = np.nonzero(near)
-    first, second = np.array(left.cells.tolist())[i], np.array(right.cells.tolist())[j]
-    shared = np.where((first[:, :, None] == second[:, None, :]).any(axis=2), first, np.iinfo(np.int64).max)
-    near[i, j] = shared.min(axis=1, initial=np.iinfo(np.int64).max) == block.cell.iloc[0]
     counts = [pd.DataFrame({"class_id": left.class_id, "links": near @ right.copies.to_numpy()})]
     if not same:
         counts.append(pd.DataFrame({"class_id": right.class_id, "links": near.T @ left.copies.to_numpy()}))
@@ -83,8 +102,7 @@ def _compare(block: pd.DataFrame, threshold: float) -> tuple[pd.DataFrame, pd.Da
     return pd.concat(counts), links[links.a != links.b].drop_duplicates()
 
 
-def group_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.93, cell_rows: int = CELL_ROWS,
-                  probes: int = PROBES) -> DataFrame:
+def group_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.93, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Groups of ``vectors`` (vec_id, embedding, label) with cosines of at least ``threshold``.
 
     Returns for every row ``vec_id``, ``n_links`` (other vectors linked
@@ -94,9 +112,7 @@ def group_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.
     or hold null or non-finite components, link with nothing, nor do vectors
     of different lengths.  Repeated rows count as vectors of their own.
 
-    Equal vectors are merged first.  Links are exact where a label has up to
-    ``probes`` cells; with more, a pair is missed if the two vectors share
-    none of their ``probes`` nearest cells.
+    Equal vectors are merged first.  Links are exact for any number of cells.
     """
     folder = new_folder(spark, "vectors")
 
@@ -129,19 +145,26 @@ def group_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for space, rows in batch.groupby("space"):
-                cells = np.zeros((len(rows), 1), np.int64)
+                own, visits = np.zeros(len(rows), np.int64), [[]] * len(rows)
                 if space in centres.value:
                     units = np.frombuffer(b"".join(rows.unit), np.float64).reshape(len(rows), -1)
-                    cells = np.argsort(-(units @ centres.value[space].T), axis=1)[:, :probes]
-                yield rows.assign(cells=list(np.sort(cells, axis=1)))
+                    own, visits = place(units, centres.value[space], threshold)
+                yield rows.assign(own=own, visits=visits)
 
     placed = stored(classes.select("class_id", "space", "unit", "copies").mapInPandas(
-        assign, "class_id long, space string, unit binary, copies long, cells array<long>"), folder, "placed")
-    dealt = placed.withColumn("cell", F.explode("cells"))
-    cuts = dealt.groupBy("space", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("cuts"))
-    tiles = (dealt.join(cuts, ["space", "cell"]).withColumn("cut", F.pmod(F.xxhash64("class_id"), "cuts"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)))
-             .withColumns({"top": F.least("cut", "other"), "side": F.greatest("cut", "other")}).drop("cuts", "other"))
+        assign, "class_id long, space string, unit binary, copies long, own long, visits array<long>"), folder, "placed")
+    dealt = placed.withColumn("cell", F.explode(F.concat(F.array("own"), "visits"))).withColumn(
+        "home", F.col("cell") == F.col("own")).drop("own", "visits")
+    blocks = lambda rows: F.ceil(F.count_if(rows) / BLOCK_ROWS)
+    cuts = dealt.groupBy("space", "cell").agg(
+        blocks(F.col("home")).alias("homes"), blocks(~F.col("home")).alias("guests")).where("homes > 0")
+    # Blocks of a cell's own vectors come first and meet all blocks; those of guests meet only them.
+    tiles = (dealt.join(cuts, ["space", "cell"])
+             .withColumn("cut", F.when(F.col("home"), F.pmod(F.xxhash64("class_id"), "homes"))
+                         .otherwise(F.col("homes") + F.pmod(F.xxhash64("class_id"), "guests")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("homes") - 1 + F.when(
+                 F.col("home"), F.col("guests")).otherwise(0))))
+             .withColumns({"top": F.least("cut", "other"), "side": F.greatest("cut", "other")}).drop("homes", "guests", "home", "other"))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         counts, links = _compare(block, threshold)

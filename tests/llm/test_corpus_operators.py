@@ -151,11 +151,20 @@ def test_vector_groups(spark):
     reach = plain.smallest_reachable([v[0] for v in vectors], links)
     count = Counter(a for a, _ in links)
     expected = {i: (count[i], reach[i], reach[i] == i) for i, *_ in vectors}
-    for cells, probes in ((1000, 4), (20, 4)):
-        found = vector_groups.group_vectors(spark, table, cell_rows=cells, probes=probes).collect()
+    for cell_rows in (1000, 20, 2):
+        found = vector_groups.group_vectors(spark, table, cell_rows=cell_rows).collect()
         assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == expected
 
 
+def test_vector_links_reach_over_many_cells(spark):
+    # Evenly spread directions: cells are much smaller than the angle of a link.
+    units = np.random.default_rng(4).normal(size=(300, 3))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(units)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in vector_groups.group_vectors(spark, table, cell_rows=3).collect()}
+    assert found == dict(enumerate(((units @ units.T >= 0.93).sum(axis=1) - 1).tolist()))
+
+
 def test_languages_of_mixed_texts():
     english, german = "the cat and the dog with this thing ".split(), "der hund und die katze mit einer sache ".split()
     draw = lambda words, seed: " ".join(np.random.default_rng(seed).choice(words, 30))
