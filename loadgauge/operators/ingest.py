@@ -76,19 +76,23 @@ def _as_decimal_number(text):
 TIME_RANGE_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
-def classify_samples(samples: DataFrame, runs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def of_valid_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows whose ``file_id`` names a valid run."""
+    return rows.join(bounded_broadcast(valid_run_ids(runs)), "file_id", "left_semi")
+
+
+def classify_samples(samples: DataFrame, runs: DataFrame | None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw rows of valid runs with their typed values and a rejection reason.
 
     ``reason`` is null for rows that clean; otherwise the first failing check
     of ``bad_timestamp``, ``bad_elapsed``, ``bad_success``; ``keep`` names
     extra input columns to carry along.  The run filter is a broadcast semi
     join on a counted run table, so request rows are never shuffled for it.
-    Values are parsed once, in a first projection, and the reason is derived
-    from the parsed values.
+    Without ``runs``, rows of all runs are kept.  Values are parsed once, in a
+    first projection, and the reason is derived from the parsed values.
     """
-    valid = bounded_broadcast(valid_run_ids(runs))
     flag = F.lower(F.col("success"))
-    parsed = samples.join(valid, "file_id", "left_semi").select(
+    parsed = (samples if runs is None else of_valid_runs(samples, runs)).select(
         "file_id",
         F.when(_as_integer(F.col("time_stamp")).between(*TIME_RANGE_MS), _as_integer(F.col("time_stamp"))).alias("_ts_ms"),
         _as_decimal_number(F.col("elapsed")).alias("elapsed"),
@@ -112,7 +116,7 @@ def classify_samples(samples: DataFrame, runs: DataFrame, keep: tuple[str, ...]
         "raw_time_stamp", "raw_elapsed", "raw_success", *keep)
 
 
-def clean_samples(samples: DataFrame, runs: DataFrame) -> DataFrame:
+def clean_samples(samples: DataFrame, runs: DataFrame | None) -> DataFrame:
     """Typed request rows of valid runs; unreadable rows are left out.
 
     Repeated rows stay repeated.  ``response_code`` is ``unknown`` when blank;

@@ -1,7 +1,8 @@
 """Live views over request rows as they arrive.
 
-Rows are cleaned exactly as in batch (a stream-static broadcast semi join
-with the valid runs), then aggregated with event-time watermarks.  Every
+Rows are cleaned exactly as in batch, then aggregated with event-time
+watermarks.  Rows can arrive before their run is registered, so streams take in
+all of them, and results are limited to the runs that are valid when read.  Every
 sink is a ``foreachBatch`` writer that overwrites the partition of its batch
 id, so a batch replayed after a restart replaces its own output instead of
 duplicating it, and the checkpoint records which batches are done.
@@ -67,6 +68,16 @@ def _run(query_builder, checkpoint: str, sink) -> None:
     q.awaitTermination()
 
 
+def _written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table below ``path``; empty if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def latest_versions(path: str, spark: SparkSession, keys: list[str]) -> DataFrame:
     """Latest row per key of an update log written batch by batch."""
     log = spark.read.parquet(path)
@@ -101,12 +112,13 @@ def stream_timeline(spark: SparkSession, tables_dir: str, lateness: str = DEFAUL
     """
     out = job_folder(spark, "stream_timeline", tables_dir, out)
     runs = read_table(spark, tables_dir, "runs")
-    clean = ingest.clean_samples(sample_stream(spark, tables_dir, max_files_per_trigger), runs)
+    clean = ingest.clean_samples(sample_stream(spark, tables_dir, max_files_per_trigger), None)
     q = windowed_timeline(clean, lateness)
     (q.writeStream.outputMode("update").foreachBatch(_batch_writer(os.path.join(out, "updates")))
      .option("checkpointLocation", os.path.join(out, "_checkpoint")).trigger(availableNow=True)
      .start().awaitTermination())
-    return latest_versions(os.path.join(out, "updates"), spark, ["file_id", "bucket_start"]).select(
+    final = latest_versions(os.path.join(out, "updates"), spark, ["file_id", "bucket_start"])
+    return ingest.of_valid_runs(final, runs).select(
         "file_id", "bucket_start", "requests", "throughput", "avg_ms", "p95_ms", "error_rate", "active_users")
 
 
@@ -121,28 +133,29 @@ def stream_error_alerts(spark: SparkSession, tables_dir: str, lateness: str = DE
     out = job_folder(spark, "stream_alerts", tables_dir, out)
     alerts_path = os.path.join(out, "alerts")
     runs = read_table(spark, tables_dir, "runs")
-    clean = ingest.clean_samples(sample_stream(spark, tables_dir, max_files_per_trigger), runs)
+    clean = ingest.clean_samples(sample_stream(spark, tables_dir, max_files_per_trigger), None)
     updates_path = os.path.join(out, "updates")
     log_updates = _batch_writer(updates_path)
 
+    columns, key = ["file_id", "bucket_start", "requests", "error_rate"], ["file_id", "bucket_start"]
+    alert_schema = "file_id long, bucket_start timestamp, requests long, error_rate double, batch_id int"
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         log_updates(batch, batch_id)
-        fresh = batch.filter(F.col("error_rate") >= RED_BAND_PCT).select("file_id", "bucket_start", "requests",
-                                                                          "error_rate")
-        try:
-            seen = spark.read.parquet(alerts_path).filter(F.col("batch_id") != batch_id)
-            fresh = fresh.join(seen.select("file_id", "bucket_start"), ["file_id", "bucket_start"], "left_anti")
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        _batch_writer(alerts_path)(fresh, batch_id)
+        fresh = ingest.of_valid_runs(batch.filter(F.col("error_rate") >= RED_BAND_PCT).select(columns), runs)
+        seen = _written(spark, alerts_path, alert_schema).filter(F.col("batch_id") != batch_id)
+        _batch_writer(alerts_path)(fresh.join(seen.select(key), key, "left_anti"), batch_id)
 
     (windowed_timeline(clean, lateness).writeStream.outputMode("update").foreachBatch(sink)
      .option("checkpointLocation", os.path.join(out, "_checkpoint")).trigger(availableNow=True)
      .start().awaitTermination())
-    final = latest_versions(updates_path, spark, ["file_id", "bucket_start"])
-    return final.filter(F.col("error_rate") >= RED_BAND_PCT).select("file_id", "bucket_start", "requests",
-                                                                     "error_rate")
+    # Buckets that turned red before their run was registered are alerted now, as they first were.
+    red = spark.read.parquet(updates_path).filter(F.col("error_rate") >= RED_BAND_PCT).select(*columns, "batch_id")
+    missed = (ingest.of_valid_runs(red, runs).join(_written(spark, alerts_path, alert_schema).select(key), key, "left_anti")
+              .withColumn("_v", F.row_number().over(Window.partitionBy(key).orderBy("batch_id"))).filter("_v = 1").drop("_v"))
+    missed.write.mode("append").partitionBy("batch_id").parquet(alerts_path)
+    final = ingest.of_valid_runs(latest_versions(updates_path, spark, key), runs)
+    return final.filter(F.col("error_rate") >= RED_BAND_PCT).select(columns)
 
 
 def stream_run_totals(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -150,7 +163,7 @@ def stream_run_totals(spark: SparkSession, tables_dir: str, out: str | None = No
     """Running totals per run (requests, failures, mean and max latency); nothing is dropped."""
     out = job_folder(spark, "stream_totals", tables_dir, out)
     runs = read_table(spark, tables_dir, "runs")
-    clean = ingest.clean_samples(sample_stream(spark, tables_dir, max_files_per_trigger), runs)
+    clean = ingest.clean_samples(sample_stream(spark, tables_dir, max_files_per_trigger), None)
     totals = (clean.groupBy("file_id")
               .agg(F.count(F.lit(1)).alias("total_requests"), F.count_if(~F.col("success")).alias("error_count"),
                    F.avg("elapsed").alias("_mean"), F.max("elapsed").alias("_max"))
@@ -159,7 +172,7 @@ def stream_run_totals(spark: SparkSession, tables_dir: str, out: str | None = No
     (totals.writeStream.outputMode("update").foreachBatch(_batch_writer(os.path.join(out, "updates")))
      .option("checkpointLocation", os.path.join(out, "_checkpoint")).trigger(availableNow=True)
      .start().awaitTermination())
-    return latest_versions(os.path.join(out, "updates"), spark, ["file_id"])
+    return ingest.of_valid_runs(latest_versions(os.path.join(out, "updates"), spark, ["file_id"]), runs)
 
 
 def stream_ingest_samples(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -167,28 +180,44 @@ def stream_ingest_samples(spark: SparkSession, tables_dir: str, out: str | None
     """Clean arriving rows into a sample table partitioned by run, quarantining the rest.
 
     Each batch's rows land in ``batch_id`` partitions that a replay
-    overwrites, so a restart neither loses nor doubles rows.
+    overwrites, so a restart neither loses nor doubles rows.  Rows without a
+    valid run wait in ``pending``; once the run is registered they move to the
+    partitions they would have had.
     """
     out = job_folder(spark, "stream_ingest", tables_dir, out)
     runs = read_table(spark, tables_dir, "runs")
-    classified = ingest.classify_samples(sample_stream(spark, tables_dir, max_files_per_trigger), runs)
-    clean_path, rejected_path = os.path.join(out, "samples"), os.path.join(out, "rejected")
+    classified = ingest.classify_samples(sample_stream(spark, tables_dir, max_files_per_trigger), None)
+    clean_path, rejected_path, pending_path = (os.path.join(out, name) for name in ("samples", "rejected", "pending"))
+    valid = ingest.valid_run_ids(runs)
+
+    def split(rows: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
+        return (rows.filter(F.col("reason").isNull()).select(*ingest.CLEAN_COLUMNS, *keep),
+                rows.filter(F.col("reason").isNotNull()).select(
+                    "file_id", "reason", F.col("raw_time_stamp").alias("time_stamp"),
+                    F.col("raw_elapsed").alias("elapsed"), F.col("raw_success").alias("success"), "label", *keep))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            clean = batch.filter(F.col("reason").isNull()).select(*ingest.CLEAN_COLUMNS)
-            rejected = batch.filter(F.col("reason").isNotNull()).select(
-                "file_id", "reason", F.col("raw_time_stamp").alias("time_stamp"),
-                F.col("raw_elapsed").alias("elapsed"), F.col("raw_success").alias("success"), "label")
+            clean, rejected = split(ingest.of_valid_runs(batch, runs))
             _batch_writer(clean_path, ("file_id",))(clean, batch_id)
             _batch_writer(rejected_path, ("file_id",))(rejected, batch_id)
+            _batch_writer(pending_path, ("file_id",))(batch.join(valid, "file_id", "left_anti"), batch_id)
         finally:
             batch.unpersist()
 
     _run(classified, os.path.join(out, "_checkpoint"), sink)
-    clean = spark.read.parquet(clean_path).withColumn("file_id", F.col("file_id").cast("long"))
-    return clean.select(*ingest.CLEAN_COLUMNS)
+    with_batch = lambda rows: rows.withColumn("batch_id", F.lit(0)).schema
+    clean_schema = with_batch(split(classified)[0])
+    moved = _written(spark, clean_path, clean_schema).select("file_id", "batch_id").distinct()
+    released = ingest.of_valid_runs(_written(spark, pending_path, with_batch(classified)), runs).join(
+        moved, ["file_id", "batch_id"], "left_anti")
+    # Samples last: their partitions tell what has been moved.
+    clean, rejected = split(released, "batch_id")
+    for rows, path in ((rejected, rejected_path), (clean, clean_path)):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_id", "batch_id").parquet(path))
+    return _written(spark, clean_path, clean_schema).select(*ingest.CLEAN_COLUMNS)
 
 
 def late_sample_audit(spark: SparkSession, tables_dir: str, lateness_ms: int = 10 * 60 * 1000) -> DataFrame:
