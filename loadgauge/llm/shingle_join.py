@@ -145,7 +145,8 @@ def _likely_links(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, grou
     groups has an end outside the largest, so only those rows are tried.
     """
     _, of, members = np.unique(groups, return_inverse=True, return_counts=True)
-    order = np.argsort(members[of], kind="stable")
+    # Groups of equal size stay apart, so that the rows left out are one whole group.
+    order = np.lexsort((of, members[of]))
     ids, sizes, sketches, groups = ids[order], sizes[order], sketches[order], groups[order]
     label, involved = np.arange(len(ids)), np.zeros(len(ids), bool)
     most = most_different_bits(percent)

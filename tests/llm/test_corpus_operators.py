@@ -140,6 +140,13 @@ def test_similar_sets_share_a_block(percent):
             assert np.isin(shingle_join.describe_set(whole, percent)[0], shingle_join.describe_set(part, percent)[0]).any()
 
 
+def test_a_link_between_two_groups_of_equal_size_is_found():
+    # Only the last two rows are alike; each belongs to another group.
+    sketches = np.repeat(np.array([2 ** 64 - 1, 0xAAAAAAAAAAAAAAAA, 0, 0], np.uint64)[:, None], 64, axis=1)
+    found = shingle_join._likely_links(np.arange(4), np.full(4, 100), sketches, np.array([0, 1, 0, 1]), 90)
+    assert [set(pair) for pair in found] == [{2, 3}]
+
+
 def test_vector_groups(spark):
     rng = np.random.default_rng(0)
     base = rng.normal(size=(40, 8))
