@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgauge.llm import (
-    decontamination, language, language_model, mixing, shingle_join, surrogates, token_files,
-    url_rules, vector_groups, warc,
+    decontamination, language, language_model, mixing, piece_table, shingle_join, surrogates,
+    token_files, url_rules, vector_groups, warc,
 )
 from loadgauge.sources.tables import read_table
 
@@ -103,3 +103,10 @@ def replace_personal_data(spark: SparkSession, tables_dir: str, key: str = "corp
     """Every document with made-up values in place of personal data."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(spark, docs, key)
+
+
+def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of every document's fill-in-middle text and of the text restored from it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return piece_table.restore(piece_table.rearrange(docs)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
