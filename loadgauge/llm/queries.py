@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgauge.llm import (
-    decontamination, language, language_model, mixing, piece_table, shingle_join, surrogates,
-    token_files, url_rules, vector_groups, warc,
+    decontamination, inner_products, language, language_model, mixing, piece_table, shingle_join,
+    surrogates, token_files, url_rules, vector_groups, warc,
 )
 from loadgauge.sources.tables import read_table
 
@@ -110,3 +110,9 @@ def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return piece_table.restore(piece_table.rearrange(docs)).select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return inner_products.largest_products(spark, vectors, vectors.where("vec_id % 100 = 0"))
