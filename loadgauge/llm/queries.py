@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgauge.llm import (
-    decontamination, inner_products, language, language_model, mixing, piece_table, shingle_join,
-    surrogates, token_files, url_rules, vector_groups, warc,
+    decontamination, inner_products, language, language_model, lexical_search, mixing, piece_table,
+    shingle_join, surrogates, token_files, url_rules, vector_groups, warc,
 )
 from loadgauge.sources.tables import read_table
 
@@ -116,3 +116,9 @@ def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten largest inner products of every hundredth embedding with all others."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return inner_products.largest_products(spark, vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lexical_search.rank_documents(spark, docs, read_table(spark, tables_dir, "benchmark"))
