@@ -165,11 +165,11 @@ def test_read_result_files_binds_by_name(spark, scratch):
         f.write(" SUCCESS ,Label,ELAPSED,timestamp,responsecode,bytes\n")
         f.write("true,GET /b,200,1700000000005,201,77\n")
     catalog = spark.createDataFrame([
-        (1, a, "timeStamp,elapsed,label,responseCode,success,responseMessage"),
-        (2, b, " SUCCESS ,Label,ELAPSED,timestamp,responsecode,bytes"),
-        (3, os.path.join(scratch, "missing.jtl"), "timeStamp,elapsed,label,responseCode,success")],
+        (1, "a.jtl", "timeStamp,elapsed,label,responseCode,success,responseMessage"),
+        (2, "b.csv", " SUCCESS ,Label,ELAPSED,timestamp,responsecode,bytes"),
+        (3, "missing.jtl", "timeStamp,elapsed,label,responseCode,success")],
         "file_id long, path string, header_line string")
-    rows, problems = read_result_files(spark, catalog)
+    rows, problems = read_result_files(spark, scratch, catalog)
     got = {r.file_id: r for r in rows.collect()}
     assert got[1].response_message == "Bad, very\nbad" and got[1].success == "false" and got[1].bytes is None
     assert (got[2].elapsed, got[2].time_stamp, got[2].response_code, got[2].bytes) == (
