@@ -10,6 +10,7 @@ ranking, counting, tagging -- is plain DataFrame work.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from loadgauge.functions.text import encodable, fixed_decimals, py_float_text, thousands
+from loadgauge.functions.text import FENCE, encodable, fixed_decimals, py_float_text, thousands
 
 # Fixed analysis used when a reply is not valid.
 FALLBACK_VERDICT = "warning"
@@ -53,6 +54,9 @@ ALERT_DESCRIPTION_CHARS = 200
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A line that opens or closes a code block, with its line end.
+FENCE_LINE = re.compile(f"^{FENCE}.*\n?", re.MULTILINE)
+
 _READ_SCHEMA = T.StructType([T.StructField("valid", T.BooleanType())] + [
     T.StructField(n, T.StringType()) for n in ("verdict", "headline", "next_steps", "findings", "text")])
 
@@ -69,9 +73,9 @@ def _as_text(value):
 
 def read_reply(raw):
     """Strip fences and read one reply; returns the canonical parts as a tuple."""
-    text = "" if raw is None else raw
-    if text.startswith("```"):
-        text = "\n".join(line for line in text.split("\n") if not line.startswith("```")).strip()
+    text = raw or ""
+    if text.startswith(FENCE):
+        text = FENCE_LINE.sub("", text).strip()
     try:
         obj = json.loads(text, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
