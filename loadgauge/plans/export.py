@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from loadgauge.operators import findings as fnd
 from loadgauge.operators import ingest, metrics
-from loadgauge.operators.joins import bounded_broadcast
-from loadgauge.plans.ingest import analyse_runs, ok_clean_samples
-from loadgauge.session import job_folder
+from loadgauge.plans.ingest import analyse_runs, ingested_rows
+from loadgauge.plans.versions import read_current
+from loadgauge.session import job_folder, materialize
 from loadgauge.sources.tables import read_table
 
 POINT_MEASUREMENT = "endpoint_performance"
@@ -89,13 +89,10 @@ def export_run_bundles(spark: SparkSession, tables_dir: str, out: str | None = N
     out = job_folder(spark, "export", tables_dir, out)
     analysis_out = os.path.join(out, "analysis")
     analyse_runs(spark, tables_dir, analysis_out)
-    status = spark.read.parquet(os.path.join(analysis_out, "ingest", "run_status"))
-    clean = ok_clean_samples(spark, os.path.join(analysis_out, "ingest"), status)
-    failed = ingest.failed_samples(clean)
-    ok = bounded_broadcast(status.filter(F.col("status") == "ok").select("file_id"))
+    failed = ingest.failed_samples(ingested_rows(spark, os.path.join(analysis_out, "ingest"), "clean"))
 
     def table(name):
-        return spark.read.parquet(os.path.join(analysis_out, name)).join(ok, "file_id", "left_semi")
+        return read_current(spark, analysis_out, name)
 
     replies = fnd.read_replies(read_table(spark, tables_dir, "analysis_responses"))
     bundles = run_bundles(table("run_summary").select(*metrics.RUN_SUMMARY_COLUMNS),
@@ -107,11 +104,10 @@ def export_run_bundles(spark: SparkSession, tables_dir: str, out: str | None = N
                           table("timeline").select("file_id", "bucket_start", "requests", "throughput", "avg_ms",
                                                    "p95_ms", "error_rate", "active_users"),
                           fnd.parse_analyses(replies), fnd.parse_findings(replies))
-    (bundles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (bundles.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("file_id").text(os.path.join(out, "bundles")))
-    written = spark.read.text(os.path.join(out, "bundles")).select(
-        F.col("file_id").cast("long").alias("file_id"), F.col("value").alias("bundle"))
-    return written.join(ok, "file_id", "left_semi")
+    return spark.read.schema("value string, file_id long").text(os.path.join(out, "bundles")).select(
+        "file_id", F.col("value").alias("bundle"))
 
 
 def _escape_tag(c: Column) -> Column:
@@ -147,7 +143,8 @@ def export_metric_points(spark: SparkSession, tables_dir: str, export_time: dt.d
     export_time = export_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     runs = read_table(spark, tables_dir, "runs")
     clean = ingest.clean_samples(read_table(spark, tables_dir, "samples"), runs)
-    pts = metric_points(metrics.endpoint_stats(clean), metrics.run_summary(clean), runs, export_time)
+    summary, endpoints = metrics.measure_tables(clean)
     out = job_folder(spark, "points", tables_dir, out)
+    pts = materialize(spark, metric_points(endpoints, summary, runs, export_time), os.path.join(out, "table"))
     pts.select("line").write.mode("overwrite").text(os.path.join(out, "points"))
     return pts

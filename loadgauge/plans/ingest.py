@@ -11,6 +11,7 @@ from loadgauge.operators import ingest, metrics
 from loadgauge.operators import profile as prof
 from loadgauge.operators.joins import bounded_broadcast
 from loadgauge.plans import common
+from loadgauge.plans.versions import NewVersion, read_current
 from loadgauge.session import job_folder
 from loadgauge.sources.tables import read_table
 
@@ -55,76 +56,61 @@ ROW_KINDS = ("clean", "held", "rejected")
 def ingest_request_logs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Load every uploaded run: clean rows, quarantine bad ones, record each status.
 
-    One pass over the request rows writes ``rows/`` partitioned by kind and
+    One pass over the request rows writes ``rows`` partitioned by kind and
     run, below ``out`` (default: this job's folder under the checkpoint
-    directory): ``rows/kind=clean`` holds the clean rows of runs that load
-    (status ok), ``rows/kind=held`` the clean rows of runs held back by a
-    repeated label, and ``rows/kind=rejected`` the quarantined raw rows with
-    their reason.  The per-run counts are then read from the written
-    partitions (file metadata only) into ``run_status/``.  Rewriting replaces
-    the runs' partitions instead of appending to them.
+    directory): kind ``clean`` holds the clean rows of runs that load (status
+    ok), ``held`` the clean rows of runs held back by a repeated label, and
+    ``rejected`` the quarantined raw rows with their reason.  The per-run
+    counts are then read from the written partitions (file metadata only)
+    into ``run_status``.  Each load is a new version of both tables: loading
+    again, also after a crash or corrected uploads, equals a first load.
     """
-    out = job_folder(spark, "ingest", tables_dir, out)
+    load = NewVersion(spark, job_folder(spark, "ingest", tables_dir, out))
     runs = common.runs(spark, tables_dir)
     classified = ingest.classify_samples(read_table(spark, tables_dir, "samples"), runs)
     loadable = bounded_broadcast(ingest.loadable_run_ids(runs).withColumn("_loads", F.lit(True)))
     kind = (F.when(F.col("reason").isNotNull(), "rejected")
             .when(F.col("_loads").isNotNull(), "clean").otherwise("held"))
     bad = F.col("reason").isNotNull()
-    rows = (classified.join(loadable, "file_id", "left").withColumn("kind", kind).drop("_loads")
-            .withColumns({c: F.when(bad, F.col(c)) for c in ("raw_time_stamp", "raw_elapsed", "raw_success")}))
-    # Rows of a run come together first: one file per run and kind, several for large runs.
-    (rows.hint("rebalance", F.col("kind"), F.col("file_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("kind", "file_id").parquet(os.path.join(out, "rows")))
-
-    written = spark.read.parquet(os.path.join(out, "rows")).select("kind", "file_id")
-    current = written.join(loadable, "file_id", "left").filter(
-        (F.col("kind") == "rejected") | ((F.col("kind") == "clean") == F.col("_loads").isNotNull()))
-    counts = current.groupBy("file_id").agg(
+    rows = load.write("rows", classified.join(loadable, "file_id", "left").withColumn("kind", kind).drop("_loads")
+                      .withColumns({c: F.when(bad, F.col(c)) for c in ("raw_time_stamp", "raw_elapsed", "raw_success")}), "kind", "file_id")
+    counts = rows.groupBy("file_id").agg(
         F.count_if(F.col("kind") != "rejected").alias("kept_rows"),
         F.count_if(F.col("kind") == "rejected").alias("rejected_rows"))
-    ingest.load_status(runs, counts).write.mode("overwrite").parquet(os.path.join(out, "run_status"))
-    status = spark.read.parquet(os.path.join(out, "run_status"))
+    status = load.write("run_status", ingest.load_status(runs, counts))
+    load.publish()
     return status.select("file_id", "run_label", "status", "kept_rows", "rejected_rows")
 
 
 def ingested_rows(spark: SparkSession, ingest_out: str, kind: str) -> DataFrame:
-    """One kind of row written by ``ingest_request_logs``, with that kind's columns."""
+    """One kind of row of the last load by ``ingest_request_logs``, with that kind's columns."""
     if kind not in ROW_KINDS:
         raise ValueError(f"kind must be one of {ROW_KINDS}, not {kind!r}")
-    rows = spark.read.parquet(os.path.join(ingest_out, "rows", f"kind={kind}"))
+    rows = read_current(spark, ingest_out, "rows").where(F.col("kind") == kind)
     if kind == "rejected":
         return rows.select("file_id", "reason", F.col("raw_time_stamp").alias("time_stamp"),
                            F.col("raw_elapsed").alias("elapsed"), F.col("raw_success").alias("success"), "label")
     return rows.select(*ingest.CLEAN_COLUMNS)
 
 
-def ok_clean_samples(spark: SparkSession, ingest_out: str, status: DataFrame) -> DataFrame:
-    """Clean rows written by ``ingest_request_logs`` for runs whose status is ok."""
-    ok = bounded_broadcast(status.filter(F.col("status") == "ok").select("file_id"))
-    return ingested_rows(spark, ingest_out, "clean").join(ok, "file_id", "left_semi")
-
-
 def analyse_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Analyse every loaded run end to end and write its tables, keyed by run.
 
     Runs ``ingest_request_logs``, then writes ``latency_histogram``,
     ``run_summary``, ``endpoint_stats``, ``errors_by_code``,
-    ``errors_by_label`` and ``timeline`` partitioned by run, and returns the
-    summary rows of the runs whose status is ok.  The run and endpoint
-    tables are profiled from the written histogram (one row per run, label
-    and distinct latency) instead of scanning the request rows again, with
-    each run's running count spread over latency slices, so a run holding a
-    third of all requests never lands in one task.
+    ``errors_by_label`` and ``timeline`` partitioned by run, as one new
+    version, and returns the summary rows of the runs whose status is ok.  The
+    run and endpoint tables are profiled from the written histogram (one row
+    per run, label and distinct latency) instead of scanning the request rows
+    again, with each run's running count spread over latency slices, so a run
+    holding a third of all requests never lands in one task.
     """
     out = job_folder(spark, "analysis", tables_dir, out)
-    ingest_out = os.path.join(out, "ingest")
-    status = ingest_request_logs(spark, tables_dir, ingest_out)
-    clean = ok_clean_samples(spark, ingest_out, status)
+    ingest_request_logs(spark, tables_dir, os.path.join(out, "ingest"))
+    clean = ingested_rows(spark, os.path.join(out, "ingest"), "clean")
     failed = ingest.failed_samples(clean)
-    write_by_run(prof.histogram(clean, ["file_id", "label"]), os.path.join(out, "latency_histogram"))
-    ok = bounded_broadcast(status.filter(F.col("status") == "ok").select("file_id"))
-    hist = spark.read.parquet(os.path.join(out, "latency_histogram")).join(ok, "file_id", "left_semi")
+    analysis = NewVersion(spark, out)
+    hist = analysis.write("latency_histogram", prof.histogram(clean, ["file_id", "label"]), "file_id")
     tables = {
         "run_summary": metrics.summary_from_profile(
             prof.profile(prof.merge_histograms(hist, ["file_id"]), ["file_id"], spread=True)),
@@ -134,7 +120,6 @@ def analyse_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -
         "errors_by_label": metrics.errors_by_label(failed),
         "timeline": metrics.timeline(clean),
     }
-    common.run_together({name: (lambda df=df, name=name: write_by_run(df, os.path.join(out, name)))
-                         for name, df in tables.items()})
-    summary = spark.read.parquet(os.path.join(out, "run_summary")).join(ok, "file_id", "left_semi")
-    return summary.withColumn("file_id", F.col("file_id").cast("long")).select(*metrics.RUN_SUMMARY_COLUMNS)
+    common.run_together({name: (lambda df=df, name=name: analysis.write(name, df, "file_id")) for name, df in tables.items()})
+    analysis.publish()
+    return read_current(spark, out, "run_summary").select(*metrics.RUN_SUMMARY_COLUMNS)

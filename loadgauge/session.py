@@ -82,7 +82,7 @@ def use_utc(spark: SparkSession) -> None:
 
 # Version of the folder layout the jobs write.  Outputs and stream
 # checkpoints of another layout live in another folder and are left alone.
-OUTPUT_LAYOUT = 3
+OUTPUT_LAYOUT = 4
 
 
 def output_dir(spark: SparkSession, job: str, source: str) -> str:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from loadgauge.operators import ingest, metrics
 from loadgauge.operators import profile as prof
 from loadgauge.operators.joins import bounded_broadcast
+from loadgauge.plans.ingest import write_by_run
 from loadgauge.session import job_folder
 from loadgauge.sources.tables import read_table
 
@@ -28,8 +29,23 @@ SUMMARY_COLUMNS = ("file_id", "total_requests", "error_count", "error_rate_pct",
                    "throughput_rps")
 
 
-def _write_by_run(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(path))
+def _replace_runs(df: DataFrame, path: str) -> DataFrame:
+    """Write the partitions of the runs in ``df`` and read the table back, also if there are none yet."""
+    write_by_run(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def _measures(hist: DataFrame) -> dict[str, DataFrame]:
+    """The maintained tables, from the latency histogram of their runs."""
+    return {"run_summary": metrics.summary_from_profile(
+                prof.profile(prof.merge_histograms(hist, ["file_id"]), ["file_id"], spread=True)),
+            "endpoint_stats": metrics.endpoints_from_profile(
+                prof.profile(hist.filter(F.col("label").isNotNull()), ["file_id", "label"], spread=True))}
+
+
+def _histogram(spark: SparkSession, tables_dir: str, chosen: DataFrame) -> DataFrame:
+    samples = read_table(spark, tables_dir, "samples").join(chosen, "file_id", "left_semi")
+    return prof.histogram(ingest.clean_samples(samples, read_table(spark, tables_dir, "runs")), ["file_id", "label"])
 
 
 def _ledger(spark: SparkSession, path: str) -> DataFrame | None:
@@ -61,17 +77,9 @@ def process_pass(spark: SparkSession, tables_dir: str, out: str, uploaded_until:
     if count == 0:
         return 0
     chosen = bounded_broadcast(new_ids)
-    samples = read_table(spark, tables_dir, "samples").join(chosen, "file_id", "left_semi")
-    clean = ingest.clean_samples(samples, runs)
-    hist_path = os.path.join(out, "latency_histogram")
-    _write_by_run(prof.histogram(clean, ["file_id", "label"]), hist_path)
-    hist = spark.read.parquet(hist_path).join(chosen, "file_id", "left_semi")
-    _write_by_run(metrics.summary_from_profile(
-        prof.profile(prof.merge_histograms(hist, ["file_id"]), ["file_id"], spread=True)),
-        os.path.join(out, "run_summary"))
-    _write_by_run(metrics.endpoints_from_profile(
-        prof.profile(hist.filter(F.col("label").isNotNull()), ["file_id", "label"], spread=True)),
-        os.path.join(out, "endpoint_stats"))
+    hist = _replace_runs(_histogram(spark, tables_dir, chosen), os.path.join(out, "latency_histogram"))
+    for name, table in _measures(hist.join(chosen, "file_id", "left_semi")).items():
+        _replace_runs(table, os.path.join(out, name))
     (new_ids.withColumn("processed_at", F.current_timestamp())
      .write.mode("append").parquet(ledger_path))
     return count
@@ -87,6 +95,7 @@ def incremental_runs(spark: SparkSession, tables_dir: str, passes: int = 3, out:
     for b in bounds:
         process_pass(spark, tables_dir, out, dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(b)))
     process_pass(spark, tables_dir, out, None)
-    ok = read_table(spark, tables_dir, "runs").select("file_id")
-    summary = spark.read.parquet(os.path.join(out, "run_summary")).join(bounded_broadcast(ok), "file_id", "left_semi")
-    return summary.withColumn("file_id", F.col("file_id").cast("long")).select(*SUMMARY_COLUMNS)
+    ids = runs.select("file_id")
+    schema = _measures(_histogram(spark, tables_dir, ids))["run_summary"].schema
+    summary = spark.read.schema(schema).parquet(os.path.join(out, "run_summary"))
+    return summary.join(bounded_broadcast(ids), "file_id", "left_semi").select(*SUMMARY_COLUMNS)

@@ -7,6 +7,8 @@ import os
 from loadgauge.operators import findings as fnd
 from loadgauge.plans import export, findings, metrics
 from loadgauge.plans import reference_sql as ref
+from loadgauge.plans.versions import read_current
+from loadgauge.streaming import incremental
 from tests.conftest import duck, sf_dir
 
 
@@ -15,7 +17,7 @@ def test_run_bundles_hold_the_tables(spark, scratch):
     bundles = {r.file_id: json.loads(r.bundle) for r in export.export_run_bundles(spark, d, out=scratch).collect()}
     summary = {r["file_id"]: r for r in duck(ref.RUN_SUMMARY_SQL, d).to_dict("records")}
     status = {r.file_id: r.status for r in
-              spark.read.parquet(os.path.join(scratch, "analysis", "ingest", "run_status")).collect()}
+              read_current(spark, os.path.join(scratch, "analysis", "ingest"), "run_status").collect()}
     assert set(bundles) == {f for f, s in status.items() if s == "ok"}
     eps = duck(ref.ENDPOINT_STATS_SQL, d).to_dict("records")
     tl = duck(ref.TIMELINE_SQL, d).to_dict("records")
@@ -122,3 +124,21 @@ def test_run_bundles_in_full(spark, scratch):
                                      "next_steps": list(steps)}
         else:
             assert b["analysis"] is None
+
+
+def test_runs_without_failures_or_without_any_clean_row(spark, scratch):
+    # Three runs made up for the test: the first two uploads cannot be read, no request of the third fails.
+    runs = spark.createDataFrame([(i, "s", f"run {i}", f"{i}.jtl", header, dt.datetime(2026, 3, i)) for i, header in (
+        (1, "elapsed"), (2, "label"), (3, "timeStamp,elapsed,label,responseCode,success"))],
+        "file_id long, suite string, run_label string, file_path string, header_line string, uploaded_at timestamp")
+    names = ["elapsed", "label", "response_code", "response_message", "thread_name", "data_type", "success", "bytes", "grp_threads", "all_threads", "latency"]
+    samples = spark.createDataFrame([(i, "1700000000000", "5", "GET /", "200", None, None, None, "true", None, None, None, None) for i in (1, 2, 3)],
+                                    "file_id long, time_stamp string, " + ", ".join(f"{n} string" for n in names))
+    runs.write.parquet(os.path.join(scratch, "t", "runs.parquet"))
+    samples.write.parquet(os.path.join(scratch, "t", "samples.parquet"))
+    spark.createDataFrame([], "file_id long, raw string, received_at timestamp").write.parquet(os.path.join(scratch, "t", "analysis_responses.parquet"))
+    tables = os.path.join(scratch, "t")
+    bundles = export.export_run_bundles(spark, tables, os.path.join(scratch, "out")).collect()
+    assert [(r.file_id, json.loads(r.bundle)["errors"]) for r in bundles] == [(3, {})]
+    assert incremental.process_pass(spark, tables, os.path.join(scratch, "inc"), dt.datetime(2026, 3, 2, 12)) == 2
+    assert [r.file_id for r in incremental.incremental_runs(spark, tables, 2, os.path.join(scratch, "inc")).collect()] == [3]

@@ -6,6 +6,8 @@ import os
 import random
 from fractions import Fraction
 
+import pytest
+
 from loadgauge.operators import ingest, insights, metrics
 from loadgauge.plans import ingest as ingest_jobs
 from loadgauge.sources.result_files import read_result_files
@@ -153,6 +155,33 @@ def test_load_status_and_rerun(spark, scratch):
     assert [r.file_id for r in ingest_jobs.ingested_rows(spark, out, "held").collect()] == [2]
 
 
+def test_a_new_load_leaves_nothing_of_the_last_one(spark, scratch, monkeypatch):
+    def tables(name, rows):
+        folder = os.path.join(scratch, name)
+        for table, df in zip(("runs", "samples"), frames(spark, [run(1), run(2)], rows)):
+            df.write.parquet(os.path.join(folder, f"{table}.parquet"))
+        return folder
+
+    def counts(status):
+        return {r.file_id: (r.status, r.kept_rows, r.rejected_rows) for r in status.collect()}
+
+    # The first upload of run 1 has unreadable rows; the corrected one has none, and run 2 is gone.
+    first = tables("first", [sample(1, "x", "1"), sample(1, "1700000000000", "1"), sample(2, "1700000000000", "1")])
+    second = tables("second", [sample(1, "1700000000000", "7")])
+    out = os.path.join(scratch, "out")
+    assert counts(ingest_jobs.ingest_request_logs(spark, first, out)) == {1: ("ok", 1, 1), 2: ("ok", 1, 0)}
+    # A load that fails half-way changes nothing.
+    with monkeypatch.context() as broken:
+        broken.setattr(ingest, "load_status", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ingest_jobs.ingest_request_logs(spark, second, out)
+    assert ingest_jobs.ingested_rows(spark, out, "rejected").count() == 1
+    assert counts(ingest_jobs.ingest_request_logs(spark, second, out)) == {1: ("ok", 1, 0), 2: ("empty", 0, 0)}
+    assert ingest_jobs.ingested_rows(spark, out, "rejected").count() == 0
+    assert [(r.file_id, r.elapsed) for r in ingest_jobs.ingested_rows(spark, out, "clean").collect()] == [(1, 7.0)]
+    assert [r.file_id for r in ingest_jobs.analyse_runs(spark, second, os.path.join(scratch, "analysis")).collect()] == [1]
+
+
 def test_read_result_files_binds_by_name(spark, scratch):
     # Result files made up for the test: two layouts, a quoted message with a
     # comma and a newline, and one listed file that does not exist.
@@ -202,5 +231,5 @@ def test_ingested_rows_take_one_file_per_run_and_kind(spark, scratch):
     spark.read.parquet(f"{d}/samples.parquet").repartition(12).write.parquet(os.path.join(tables, "samples.parquet"))
     spark.read.parquet(f"{d}/runs.parquet").write.parquet(os.path.join(tables, "runs.parquet"))
     ingest_jobs.ingest_request_logs(spark, tables, out)
-    files = glob.glob(os.path.join(out, "rows", "kind=*", "file_id=*", "*.parquet"))
+    files = glob.glob(os.path.join(out, "version-*", "rows", "kind=*", "file_id=*", "*.parquet"))
     assert files and len(files) == len({os.path.dirname(f) for f in files})
