@@ -2,9 +2,9 @@
 
 Rows are cleaned exactly as in batch, then aggregated with event-time
 watermarks.  Rows can arrive before their run is registered, so streams take in
-all of them, and results are limited to the runs that are valid when read.  Every
-sink is a ``foreachBatch`` writer that overwrites the partition of its batch
-id, so a batch replayed after a restart replaces its own output instead of
+all but those of runs known to be invalid, and results are limited to the runs
+that are valid when read.  Every sink is a ``foreachBatch`` writer that overwrites
+the partition of its batch id, so a batch replayed after a restart replaces its own output instead of
 duplicating it, and the checkpoint records which batches are done.
 """
 
@@ -21,6 +21,7 @@ from loadgauge.operators import ingest
 from loadgauge.operators.metrics import BUCKET_MS
 from loadgauge.session import job_folder
 from loadgauge.sources.tables import read_table, table_path
+from loadgauge.streaming.updates import UpdateLog
 
 DEFAULT_LATENESS = "10 minutes"
 RED_BAND_PCT = 5.0
@@ -78,11 +79,20 @@ def _written(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def latest_versions(path: str, spark: SparkSession, keys: list[str]) -> DataFrame:
-    """Latest row per key of an update log written batch by batch."""
-    log = spark.read.parquet(path)
-    order = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return log.withColumn("_v", F.row_number().over(order)).filter("_v = 1").drop("_v", "batch_id")
+def of_open_runs(clean: DataFrame, runs: DataFrame) -> DataFrame:
+    """Clean rows of valid runs and of those that are not registered yet.
+
+    Rows of a run whose header is known to be invalid take no part in a
+    stream: their time stamps must not move its watermark.
+    """
+    invalid = ingest.validate_headers(runs).filter("not valid").select("file_id")
+    return clean.join(ingest.bounded_broadcast(invalid), "file_id", "left_anti")
+
+
+def clean_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Arriving clean rows of runs that are valid or may still turn out to be."""
+    clean = ingest.clean_samples(sample_stream(spark, tables_dir, max_files_per_trigger), None)
+    return of_open_runs(clean, read_table(spark, tables_dir, "runs"))
 
 
 def windowed_timeline(clean: DataFrame, lateness: str) -> DataFrame:
@@ -112,13 +122,12 @@ def stream_timeline(spark: SparkSession, tables_dir: str, lateness: str = DEFAUL
     """
     out = job_folder(spark, "stream_timeline", tables_dir, out)
     runs = read_table(spark, tables_dir, "runs")
-    clean = ingest.clean_samples(sample_stream(spark, tables_dir, max_files_per_trigger), None)
-    q = windowed_timeline(clean, lateness)
-    (q.writeStream.outputMode("update").foreachBatch(_batch_writer(os.path.join(out, "updates")))
+    timeline = windowed_timeline(clean_stream(spark, tables_dir, max_files_per_trigger), lateness)
+    log = UpdateLog(out, timeline, ["file_id", "bucket_start"], lateness)
+    (timeline.writeStream.outputMode("update").foreachBatch(log.add)
      .option("checkpointLocation", os.path.join(out, "_checkpoint")).trigger(availableNow=True)
      .start().awaitTermination())
-    final = latest_versions(os.path.join(out, "updates"), spark, ["file_id", "bucket_start"])
-    return ingest.of_valid_runs(final, runs).select(
+    return ingest.of_valid_runs(log.read(spark), runs).select(
         "file_id", "bucket_start", "requests", "throughput", "avg_ms", "p95_ms", "error_rate", "active_users")
 
 
@@ -133,29 +142,26 @@ def stream_error_alerts(spark: SparkSession, tables_dir: str, lateness: str = DE
     out = job_folder(spark, "stream_alerts", tables_dir, out)
     alerts_path = os.path.join(out, "alerts")
     runs = read_table(spark, tables_dir, "runs")
-    clean = ingest.clean_samples(sample_stream(spark, tables_dir, max_files_per_trigger), None)
-    updates_path = os.path.join(out, "updates")
-    log_updates = _batch_writer(updates_path)
+    timeline = windowed_timeline(clean_stream(spark, tables_dir, max_files_per_trigger), lateness)
+    log = UpdateLog(out, timeline, ["file_id", "bucket_start"], lateness)
 
     columns, key = ["file_id", "bucket_start", "requests", "error_rate"], ["file_id", "bucket_start"]
     alert_schema = "file_id long, bucket_start timestamp, requests long, error_rate double, batch_id int"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        log_updates(batch, batch_id)
+        log.add(batch, batch_id)
         fresh = ingest.of_valid_runs(batch.filter(F.col("error_rate") >= RED_BAND_PCT).select(columns), runs)
         seen = _written(spark, alerts_path, alert_schema).filter(F.col("batch_id") != batch_id)
         _batch_writer(alerts_path)(fresh.join(seen.select(key), key, "left_anti"), batch_id)
 
-    (windowed_timeline(clean, lateness).writeStream.outputMode("update").foreachBatch(sink)
+    (timeline.writeStream.outputMode("update").foreachBatch(sink)
      .option("checkpointLocation", os.path.join(out, "_checkpoint")).trigger(availableNow=True)
      .start().awaitTermination())
-    # Buckets that turned red before their run was registered are alerted now, as they first were.
-    red = spark.read.parquet(updates_path).filter(F.col("error_rate") >= RED_BAND_PCT).select(*columns, "batch_id")
-    missed = (ingest.of_valid_runs(red, runs).join(_written(spark, alerts_path, alert_schema).select(key), key, "left_anti")
-              .withColumn("_v", F.row_number().over(Window.partitionBy(key).orderBy("batch_id"))).filter("_v = 1").drop("_v"))
+    final = ingest.of_valid_runs(log.read(spark), runs).filter(F.col("error_rate") >= RED_BAND_PCT).select(columns)
+    # Buckets that turned red before their run was registered are alerted now.
+    missed = final.join(_written(spark, alerts_path, alert_schema).select(key), key, "left_anti").withColumn("batch_id", F.lit(-1))
     missed.write.mode("append").partitionBy("batch_id").parquet(alerts_path)
-    final = ingest.of_valid_runs(latest_versions(updates_path, spark, key), runs)
-    return final.filter(F.col("error_rate") >= RED_BAND_PCT).select(columns)
+    return final
 
 
 def stream_run_totals(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -163,16 +169,16 @@ def stream_run_totals(spark: SparkSession, tables_dir: str, out: str | None = No
     """Running totals per run (requests, failures, mean and max latency); nothing is dropped."""
     out = job_folder(spark, "stream_totals", tables_dir, out)
     runs = read_table(spark, tables_dir, "runs")
-    clean = ingest.clean_samples(sample_stream(spark, tables_dir, max_files_per_trigger), None)
-    totals = (clean.groupBy("file_id")
+    totals = (clean_stream(spark, tables_dir, max_files_per_trigger).groupBy("file_id")
               .agg(F.count(F.lit(1)).alias("total_requests"), F.count_if(~F.col("success")).alias("error_count"),
                    F.avg("elapsed").alias("_mean"), F.max("elapsed").alias("_max"))
               .select("file_id", "total_requests", "error_count", half_even(F.col("_mean"), 1).alias("avg_ms"),
                       trunc_long(F.col("_max")).alias("max_ms")))
-    (totals.writeStream.outputMode("update").foreachBatch(_batch_writer(os.path.join(out, "updates")))
+    log = UpdateLog(out, totals, ["file_id"])
+    (totals.writeStream.outputMode("update").foreachBatch(log.add)
      .option("checkpointLocation", os.path.join(out, "_checkpoint")).trigger(availableNow=True)
      .start().awaitTermination())
-    return ingest.of_valid_runs(latest_versions(os.path.join(out, "updates"), spark, ["file_id"]), runs)
+    return ingest.of_valid_runs(log.read(spark), runs)
 
 
 def stream_ingest_samples(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -234,7 +240,7 @@ def late_sample_audit(spark: SparkSession, tables_dir: str, lateness_ms: int = 1
     """
     runs = read_table(spark, tables_dir, "runs")
     raw = read_table(spark, tables_dir, "samples").withColumn("_seq", F.monotonically_increasing_id())
-    rows = (ingest.classify_samples(raw, runs, keep=("_seq",)).filter(F.col("reason").isNull())
+    rows = (of_open_runs(ingest.classify_samples(raw, None, keep=("_seq",)).filter(F.col("reason").isNull()), runs)
             .select("file_id", F.unix_millis("ts").alias("ms"), "_seq", F.shiftright("_seq", 33).alias("pid")))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     starts = (rows.groupBy("pid").agg(F.max("ms").alias("ms"))
