@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # How an interval's end, its start and a URL sort when their keys are equal.
 CLOSE, OPEN, VISIT = 0, 1, 2
+# Sweeps for each top-level label, and the most URLs in one of them beyond that.
+LEAST_SLICES, SLICE_ROWS = 64, 200_000
 
 
 def url_host(url: Column) -> Column:
@@ -39,7 +41,7 @@ def _labels(host: Column) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow",
-               slices: int = 64) -> DataFrame:
+               slices: int | None = None) -> DataFrame:
     """Every row of ``pages`` with ``host``, ``path``, ``rule`` and ``verdict``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``.  A rule fits its host
@@ -52,8 +54,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
 
     Rows are dealt evenly over ``slices`` sweeps per top-level label, each of
     which has that label's rules, so that neither a frequent host nor a
-    frequent URL ends up in one task.
+    frequent URL ends up in one task.  By default, their number grows with
+    that of the rows.
     """
+    slices = slices or max(LEAST_SLICES, pages.count() // SLICE_ROWS)
     rules = (rules.where(F.col("host").isNotNull() & F.col("path").isNotNull())
              .groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
              .withColumn("labels", _labels(F.col("host"))))
@@ -68,7 +72,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
             # No UTF-8 text holds the byte FF: this sorts after all keys with the prefix.
             F.struct(F.concat(bound, F.lit(b"\xff")).alias("key"), F.lit(CLOSE).alias("event"),
                      F.lit(-1).alias("step")))).alias("bound"),
-    ).select("site", "slice", "bound.*", "opened",
+    ).select("site", "slice", "bound.*",
+             # Where a rule closes, the last one opened at the height below is the top again.
+             F.when(F.col("bound.event") == OPEN, F.col("opened")).alias("opened"),
              F.lit(None).cast("long").alias("row_no"))
 
     kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]

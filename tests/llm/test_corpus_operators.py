@@ -48,6 +48,19 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages.limit(0), queries.rule_table(spark)).count() == 0
 
 
+def test_nested_url_rules(spark):
+    # Rules made up for the test; many hosts and paths lie within others.
+    rng = np.random.default_rng(6)
+    hosts, paths = ["com", "a.com", "b.a.com", "b.com", "net", "acom"], ["/", "/en/", "/en/us/", "/en/us", "/fr/", "/e"]
+    for _ in range(3):
+        rules = {(str(rng.choice(hosts)), str(rng.choice(paths))): str(rng.choice(["allow", "block"])) for _ in range(14)}
+        rules = [(*rule, verdict) for rule, verdict in rules.items()]
+        urls = [f"http://{rng.choice(['', 'x.', 'b.'])}{rng.choice(hosts)}{rng.choice(['', *paths])}{rng.choice(['', 'z', 'us/'])}" for _ in range(300)]
+        pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+        found = url_rules.judge_urls(pages, queries.rule_table(spark, rules), slices=2)
+        assert rows(found, "page_id", "host", "path", "rule", "verdict") == Counter((i, *plain.judge(u, rules)) for i, u in enumerate(urls))
+
+
 def test_mixing_meets_targets(docs):
     mixed = mixing.mix_sources(docs).collect()
     sizes = Counter()
