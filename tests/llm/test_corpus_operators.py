@@ -207,6 +207,39 @@ def test_language_model_counts_and_base(spark, docs):
         assert found[i].base_score == pytest.approx(base) and found[i].score < 0
 
 
+def test_blanks_inside_subwords_and_held_out_texts(spark):
+    # Texts made up for the test: some blanks beyond ASCII are part of subwords; word order follows a rule.
+    path = os.path.join(os.environ["TOKENIZER_DIR"], queries.RANKS)
+    rng = np.random.default_rng(8)
+    nouns, verbs = "cat dog bird horse fish fox".split(), "sees hears likes follows".split()
+    say = lambda: " ".join(f"the {rng.choice(nouns)} {rng.choice(verbs)} a {rng.choice(nouns)} ." for _ in range(40))
+    texts = [say() for _ in range(120)] + ["a \u00a0 \u00a0 b", "\u00a0\u00a0", "x\u2003 \u3000y", "\u00a0 " * 500, "a\x00b \x1c c"]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r for r in language_model.score_texts(spark, table, table.where("doc_id % 4 <> 0"), path).collect()}
+    assert [found[i].n_tokens for i in range(len(texts))] == [len(plain.SPACED_WORD.findall(t)) + 1 for t in texts]
+    assert all(found[i].score > found[i].base_score for i in range(0, 120, 4))
+
+
+def test_attention_equals_one_token_at_a_time():
+    rng = np.random.default_rng(2)
+    ids = rng.integers(0, 300, 170)
+    model = language_model.Attention(np.arange(301), np.ones(301, np.int64), np.ones(301), 300)
+    model.train(ids, np.array([len(ids)]))
+    lengths, w, size = np.array([1, 40, 16, 113]), model.weights, language_model.STRIDE
+    expected = []
+    for text in np.split(ids, np.cumsum(lengths)[:-1]):
+        seen = [model.own[-1], *model.own[text][:-1]]
+        for i, own in enumerate(model.own[text]):
+            # Positions in view: those of the window before and of this one up to the token.
+            first = max(0, (i // size - 1) * size)
+            view = np.array(seen[first:i + 1])
+            place = w["place"][i % size, np.arange(first, i + 1) - (i // size - 1) * size]
+            weight = np.exp(w["key"][view] @ w["query"][seen[i]] + place)
+            logits = (weight / weight.sum() @ w["value"][view] + w["self"][seen[i]]) @ w["out"] + w["pairs"][seen[i]]
+            expected.append(logits[own] - np.log(np.exp(logits).sum()) + model.rest[text[i]])
+    assert model.log_probabilities(ids, lengths) == pytest.approx(np.array(expected), abs=1e-4)
+
+
 def test_surrogates(spark):
     # Personal data made up for this test.
     texts = ["Mail jo.doe@shop.org or JO.DOE@shop.org, card 4111 1111 1111 1111.", "card 4111111111111111; ip 10.1.2.3.",
