@@ -4,7 +4,9 @@ Each distinct entity gets one surrogate, drawn from a secret key, so that an
 entity reads the same wherever it occurs and different entities stay
 different.  Surrogates keep the form: digits and letters stand where they
 stood, card numbers keep their checksum, and persons keep gender, script and
-form of address.
+form of address.  All mentions of a family name get the same one, with or
+without a given name.  Where a form has too few values for all its entities,
+surrogates grow longer.
 """
 
 from __future__ import annotations
@@ -16,6 +18,11 @@ from loadgauge.llm.storage import new_folder, stored
 
 MALE = r"Mr|Herrn?|Monsieur|Señor|Sr|Г-н"
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа"
+# Given names that tell a person without a form of address, by gender.
+MALE_NAMES = ("Adam Alexander Andreas Antonio Ben Bob Carlos Christian Daniel David Diego Frank George Hans Henry Jack James Jan Jean John José Juan Karl "
+              "Louis Luis Marco Mark Martin Max Michael Miguel Paul Pedro Peter Pierre Robert Stefan Thomas William Алексей Дмитрий Иван Николай Сергей")
+FEMALE_NAMES = ("Alice Ana Andrea Anna Barbara Carmen Caroline Charlotte Claire Elena Elizabeth Emily Emma Eva Hannah Helen Isabel Jane Jennifer Julia "
+                "Katharina Laura Linda Lisa Lucía Maria María Marie Mary Monika Nicole Olivia Paula Sabine Sarah Sofia Sophie Susan Анна Елена Мария Ольга Татьяна")
 # Kinds of personal data in the order in which they are tried; no match inside a longer word or number.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -23,10 +30,11 @@ KINDS = {
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
+    "phone": r"(?<![\p{L}\p{N}])(?:\+(?=(?:[ .()-]*\d){7})\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
              r"|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
     "national_id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "person": rf"(?<![\p{{L}}\p{{N}}])(?:{MALE}|{FEMALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "person": rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:(?:{MALE}|{FEMALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
+              rf"|(?:{'|'.join(f'{MALE_NAMES} {FEMALE_NAMES}'.split())}) \p{{Lu}}[\p{{L}}'-]+)",
 }
 ANY = "|".join(KINDS.values())
 # Given names by gender and script, and syllables of family names.
@@ -87,23 +95,30 @@ def _checksum(digits: Column) -> Column:
     return F.aggregate(weights, F.lit(0), lambda a, b: a + b) % 10
 
 
-def _person(digest: Column, name: Column) -> Column:
-    female = F.regexp_extract(name, f"^(?:{FEMALE})[. ]", 0) != ""
-    cyrillic = name.rlike(r"\p{IsCyrillic}")
-    title = F.regexp_extract(name, r"^\S+ ", 0)
-    last = F.sha2(F.concat(digest, F.lit("family")), 512)
+def _syllables(digest: Column, count, cyrillic: Column) -> Column:
+    """``count`` syllables in the script of a name."""
+    syllables = F.split(F.when(cyrillic, FAMILY["cyrillic"]).otherwise(FAMILY["latin"]), " ")
+    drawn = F.transform(F.sequence(F.lit(1), count), lambda i: F.get(syllables, _number(digest, i, 16)))
+    return F.when(count > 0, F.array_join(drawn, "")).otherwise("")
 
-    def family(script):
-        syllables = F.split(F.lit(FAMILY[script]), " ")
-        return F.initcap(F.concat(*[F.get(syllables, _number(last, i, 16)) for i in range(4)]))
 
-    def given(gender, script):
-        names = GIVEN[gender, script].split()
-        return F.get(F.array(*map(F.lit, names)), _number(digest, 1, len(names)))
+def _person(key: str, turn: Column, name: Column) -> Column:
+    """Title, given and family name; a later turn changes the given name, or the family name where it stands alone."""
+    title = F.regexp_extract(name, rf"^(?:{MALE}|{FEMALE})\.? ", 0)
+    names = F.split(F.substring(name, F.length(title) + 1, F.length(name)), " ")
+    whole, cyrillic = F.size(names) > 1, name.rlike(r"\p{IsCyrillic}")
+    female = title.rlike(f"^(?:{FEMALE})[. ]") | ((title == "") & names[0].isin(FEMALE_NAMES.split()))
+    digest = lambda *parts: F.sha2(F.concat_ws("|", F.lit(key), *parts), 512)
+    again = digest(F.lit("again"), turn.cast("string"), name)
+
+    def given(gender: str, script: str) -> Column:
+        choice = GIVEN[gender, script].split()
+        return F.get(F.array(*map(F.lit, choice)), _number(digest(F.lit("given"), turn.cast("string"), names[0]), 1, len(choice)))
     first = F.when(female & cyrillic, given("f", "cyrillic")).when(female, given("f", "latin")).when(
         cyrillic, given("m", "cyrillic")).otherwise(given("m", "latin"))
-    surname = F.when(cyrillic, family("cyrillic")).otherwise(family("latin"))
-    return F.concat(title, F.when(F.size(F.split(name, " ")) > 2, F.concat(first, F.lit(" "))).otherwise(""), surname)
+    family = _syllables(digest(F.lit("family"), F.element_at(names, -1)), F.lit(5), cyrillic)
+    return F.concat(title, F.when(whole, F.concat(first, _syllables(again, F.greatest(turn - 2, F.lit(0)), cyrillic), F.lit(" "))).otherwise(""),
+                    F.initcap(F.concat(family, F.when(whole, "").otherwise(_syllables(again, turn, cyrillic)))))
 
 
 def surrogate(kind: Column, entity: Column, turn: Column, key: str) -> Column:
@@ -114,15 +129,18 @@ def surrogate(kind: Column, entity: Column, turn: Column, key: str) -> Column:
         _redrawn(digest, entity), F.lit(2), F.length(entity)))).otherwise(_redrawn(digest, entity))
     stem = F.substring(digits, F.lit(1), F.length(digits) - 1)
     card = F.concat(stem, F.pmod(_checksum(entity) - _checksum(F.concat(stem, F.lit("0"))), F.lit(10)).cast("string"))
+    # After some turns, further digits make room for more values.
+    extra = F.greatest(turn - 3, F.lit(0))
+    more = F.when(extra > 0, F.array_join(F.transform(F.sequence(F.lit(1), extra), lambda i: _letter(digest, i + 7, DIGITS)), "")).otherwise("")
     octets = F.concat_ws(".", *[(_number(digest, i, 254) + 1).cast("string") for i in range(4)])
     hexadecimal = F.array_join(F.transform(F.split(entity, ""), lambda c, i: _letter(digest, i, HEX)), "")
-    mail = F.concat(_redrawn(digest, F.substring_index(entity, "@", 1)), F.lit("@mail"), _number(digest, 39, 1000).cast("string"),
+    mail = F.concat(_redrawn(digest, F.substring_index(entity, "@", 1)), more, F.lit("@mail"), _number(digest, 39, 1000).cast("string"),
                     F.lit(".example."), F.when(F.substring_index(entity, ".", -1).isin("com", "net", "org"),
                                                F.substring_index(entity, ".", -1)).otherwise("com"))
     return (F.when(kind == "email", mail).when(kind == "card", card).when(kind == "ip", octets)
-            .when(kind == "person", _person(digest, entity))
-            .when(kind == "iban", F.concat(F.substring(entity, F.lit(1), F.lit(2)), F.substring(digits, F.lit(3), F.length(entity))))
-            .when((kind == "secret") & entity.rlike("^[0-9a-f]+$"), hexadecimal).otherwise(digits))
+            .when(kind == "person", _person(key, turn, entity))
+            .when(kind == "iban", F.concat(F.substring(entity, F.lit(1), F.lit(2)), F.substring(digits, F.lit(3), F.length(entity)), more))
+            .when((kind == "secret") & entity.rlike("^[0-9a-f]+$"), F.concat(hexadecimal, more)).otherwise(F.concat(digits, more)))
 
 
 def assign_surrogates(entities: DataFrame, key: str, folder: str) -> DataFrame:
@@ -152,11 +170,12 @@ def assign_surrogates(entities: DataFrame, key: str, folder: str) -> DataFrame:
 
 
 def _written_like(mention: Column, digits: Column) -> Column:
-    """``digits`` with the blanks and signs of ``mention`` between them."""
+    """``digits`` with the blanks and signs of ``mention`` between them; further ones follow at the end."""
     def place(char, at):
         before = F.length(F.regexp_replace(F.substring(mention, F.lit(1), at + 1), r"[^0-9A-Z]", ""))
         return F.when(char.rlike("[0-9A-Z]"), F.substring(digits, before, F.lit(1))).otherwise(char)
-    return F.array_join(F.transform(F.split(mention, ""), place), "")
+    places = F.length(F.regexp_replace(mention, r"[^0-9A-Z]", ""))
+    return F.concat(F.array_join(F.transform(F.split(mention, ""), place), ""), F.substring(digits, places + 1, F.length(digits)))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> DataFrame:
@@ -174,7 +193,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> Dat
     kept = [c for c in docs.columns if c.lower() != "n_replaced"]
     pattern = F.lit(ANY)
     # What every match holds is quick to look for; only texts with it are searched.
-    likely = F.col("text").rlike("[0-9@=:]") | F.col("text").rlike(rf"(?:{MALE}|{FEMALE})\.? \p{{Lu}}")
+    likely = F.col("text").rlike("[0-9@=:]") | F.col("text").rlike(KINDS["person"])
     marked = docs.select(*[F.col(f"`{c}`") for c in kept], F.coalesce(
         F.when(likely, F.regexp_extract_all("text", pattern, F.lit(0))), F.array().cast("array<string>")).alias("_found"))
     texts = stored(marked.where(F.size("_found") > 0).select(F.sha2("text", 256).alias("_text"), "_found").distinct(),

@@ -257,3 +257,26 @@ def test_surrogates(spark):
     digits = [int(c) for c in reversed(card.replace(" ", ""))]
     assert sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
     assert found[2].text.startswith("Frau ") and " met Mr. " in found[2].text
+
+
+def test_surrogates_never_run_out(spark):
+    # Numbers and names made up for this test, more than their forms have values.
+    table = spark.createDataFrame([(i, f"call +1 55 {i:04d} or +{1000 + i % 1000}") for i in range(10_000)], "doc_id long, text string")
+    found = [r.text for r in surrogates.replace_personal_data(spark, table.where("doc_id % 5 = 0"), "key").collect()]
+    assert len({t.split(" or ")[0] for t in found}) == len(found) == 2000
+    assert all(t.split(" or ")[1][:2] == "+1" and len(t.split(" or ")[1]) == 5 for t in found)
+    given = surrogates.MALE_NAMES.split()[:30]
+    people = spark.createDataFrame([(i, f"{name} Stone") for i, name in enumerate(given)], "doc_id long, text string")
+    names = [r.text.split() for r in surrogates.replace_personal_data(spark, people, "key").collect()]
+    assert len({n[0] for n in names}) == len(given) and len({n[1] for n in names}) == 1
+
+
+def test_mentions_of_a_person_keep_one_family_name(spark):
+    # Names made up for this test.
+    texts = ["Mr. Bob Stone saw Mr Stone, Mrs. Stone and Anna Muster. Frau Muster left.", "Stone walls and Anna sings", "Мария Иванова и Г-н Иванова"]
+    found = [r.text for r in surrogates.replace_personal_data(spark, spark.createDataFrame(
+        list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    words = found[0].replace(",", "").replace(".", "").split()
+    assert words[0] == "Mr" and words[2] == words[5] == words[7] and words[10] == words[12] != words[2]
+    assert not {"Stone", "Muster", "Bob"} & set(words)
+    assert found[1] == texts[1] and found[2].split()[1] == found[2].split()[-1] != "Иванова"
