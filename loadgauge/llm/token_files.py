@@ -12,7 +12,9 @@ four where documents lack an id:
 
 The index table has one row per partition with the file names and ``base``,
 the number of ids in all earlier partitions (a running sum over the counts).
-``base`` plus a document's offset is its place in the whole corpus.
+``base`` plus a document's offset is its place in the whole corpus.  It is
+written as the Parquet table ``index`` beside the files, so that programs
+without Spark find everything from the folder alone.
 """
 
 from __future__ import annotations
@@ -58,8 +60,8 @@ class Encoder(dict):
     Byte-level pre-tokenization never lets a token reach over the start of a
     word with its leading blank, so the ids of a text are those of its words
     in a row.  The mapping itself holds the ids of the pieces met so far.
-    Tokenizers of any other kind get whole texts.  Strings that look like
-    special tokens are ordinary text.
+    Tokenizers of any other kind get whole texts, and so do texts that hold
+    one of the vocabulary's added tokens, such as an end-of-text mark.
     """
 
     def __init__(self, path: str):
@@ -67,13 +69,13 @@ class Encoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         split = spec.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and not split.get("add_prefix_space")
                         and split.get("use_regex", True) and not spec.get("normalizer"))
         self.names = _byte_names()
+        self.added = [token["content"] for token in spec.get("added_tokens") or ()]
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
@@ -96,7 +98,8 @@ class Encoder(dict):
         for text in texts:
             if len(self) > CACHED_PIECES:
                 self.clear()
-            ids = b"".join(map(self.__getitem__, PIECE.findall(text))) if self.by_word else self._whole(text)
+            by_word = self.by_word and not any(token in text for token in self.added)
+            ids = b"".join(map(self.__getitem__, PIECE.findall(text))) if by_word else self._whole(text)
             out.append(np.frombuffer(ids, dtype=np.uint32))
         return out
 
@@ -149,7 +152,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     ``end_id``; a null or empty text is that id alone.  Null keys come first,
     and a null ``doc_id`` is read back as null.  Equal keys are in the order of
     their texts' hashes.  Repeated rows are written each time; an empty table gives an empty index.  Returns the
-    index.
+    index as written to ``folder``/index.
     """
     width = "<u2" if max(vocabulary, end_id + 1) <= 1 << 16 else "<u4"
     # Keys are sampled on the driver, so texts only enter them as hashes.
@@ -173,8 +176,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         "text", "part").mapInPandas(
         numbered, "name string, documents long, missing_ids long, tokens long, part int"), folder, "parts")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    return parts.withColumn("base", F.coalesce(F.sum("tokens").over(earlier), F.lit(0))).withColumn(
-        "width", F.lit(width)).withColumn("folder", F.lit(folder))
+    return stored(parts.withColumn("base", F.coalesce(F.sum("tokens").over(earlier), F.lit(0))).withColumn(
+        "width", F.lit(width)).withColumn("folder", F.lit(folder)), folder, "index")
 
 
 def read_token_files(index: DataFrame) -> DataFrame:
