@@ -23,16 +23,19 @@ from pyspark.sql import functions as F
 from loadgauge.llm.storage import new_folder, open_file, stored, write_file
 from loadgauge.operators.joins import bounded_broadcast
 
-MAGIC = b"WARC/1.0\r\n"
+VERSION = b"WARC/1.0\r\n"
+MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
+PAGE_TYPES = ("response", "revisit")
 SMALLEST_REVISIT = 100
 BLOCK_BYTES = 8 << 20
-HEADER_BYTES, MAX_HEADER = 1 << 10, 1 << 25
+HEADER_BYTES = 1 << 10
+PAGE_ID = re.compile(r"<urn:page:(-?\d+)>")
 
 
 def _header(fields: list[tuple[str, str]]) -> bytes:
-    return MAGIC + "".join(f"{k}: {v}\r\n" for k, v in fields).encode() + b"\r\n"
+    return VERSION + "".join(f"{k}: {v}\r\n" for k, v in fields).encode() + b"\r\n"
 
 
 def _record(page, date: str) -> bytes:
@@ -77,35 +80,52 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
 
 def _parse(source, at: int, size: int):
-    """Fields, block start and successor of a record at ``at``; None if it is none."""
+    """Fields by lower-case name, block start and successor of a record at ``at``; None if it is none."""
     length = HEADER_BYTES
     while True:
         head = source.read_at(min(length, size - at), at)
         end = head.find(b"\r\n\r\n")
-        if end >= 0 or at + length >= size or length >= MAX_HEADER:
+        if end >= 0 or at + length >= size:
             break
         length *= 8
-    if not head.startswith(MAGIC) or end < 0:
+    if not MAGIC.match(head) or end < 0:
         return None
-    fields = dict(line.split(": ", 1) for line in head[len(MAGIC):end].decode("utf-8", "replace").split("\r\n")
-                  if ": " in line)
-    if not fields.get("Content-Length", "").isdigit():
+    lines = (line.partition(":") for line in head[len(VERSION):end].decode("utf-8", "replace").split("\r\n"))
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    if not re.fullmatch("[0-9]+", fields.get("content-length", "")):
         return None
     start = at + end + 4
-    return fields, start, start + int(fields["Content-Length"]) + 4
+    return fields, start, start + int(fields["content-length"]) + 4
 
 
 def _candidates(source, start: int, end: int, size: int) -> dict[int, int]:
     """Every place in a block where a record seems to start, with its successor."""
-    data = source.read_at(min(end + len(MAGIC) - 1, size) - start, start)
-    found, at = {}, data.find(MAGIC)
-    while at >= 0:
-        if parsed := _parse(source, start + at, size):
-            found[start + at] = min(parsed[2], size)
-        at = data.find(MAGIC, at + 1)
+    data = source.read_at(min(end + len(VERSION) - 1, size) - start, start)
+    found = {}
+    for match in MAGIC.finditer(data):
+        if parsed := _parse(source, start + match.start(), size):
+            found[start + match.start()] = min(parsed[2], size)
     return found
 
 
+def _row(source, fields: dict[str, str], start: int, end: int) -> tuple:
+    """What the archive tells of a page, whose record has its block from ``start`` to ``end``."""
+    def page(name: str) -> int | None:
+        found = PAGE_ID.fullmatch(fields.get(name, ""))
+        return int(found[1]) if found else None
+
+    if fields["warc-type"] == "response":
+        payload = source.read_at(end - start, start)
+        if fields.get("content-type", "").startswith("application/http"):
+            payload = payload.partition(b"\r\n\r\n")[2]
+        digest, length = hashlib.sha256(payload).hexdigest(), len(payload)
+    else:
+        digest = fields.get("warc-payload-digest", "").removeprefix("sha256:") or None
+        length = int(fields["x-payload-length"]) if "x-payload-length" in fields else None
+    return (page("warc-record-id"), fields.get("warc-target-uri"), length, digest, fields["warc-type"],
+            page("warc-refers-to"))
+
+
 def reachable(links: DataFrame, folder: str) -> DataFrame:
     """Rows (file, at) that the links lead to from each file's start.
 
@@ -128,11 +148,12 @@ def reachable(links: DataFrame, folder: str) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, files: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Every record of the archives in ``files`` (file, bytes).
+    """Every page, as response or revisit, of the archives in ``files`` (file, bytes).
 
     Returns page_id, url, payload_bytes, payload_digest (of the stored
-    payload; of a revisit, as recorded), record_type and refers_to.  Text
-    inside a payload that looks like a record is not taken for one.
+    payload; of a revisit, as recorded), record_type and refers_to.  Records
+    of other types are passed over, and what a header does not tell is null.
+    Text inside a payload that looks like a record is not taken for one.
     """
     blocks = files.select("file", "bytes", F.explode(F.sequence(
         F.lit(0), F.floor((F.col("bytes") - 1) / block_bytes))).alias("block"))
@@ -156,8 +177,9 @@ def read_archives(spark: SparkSession, files: DataFrame, folder: str, block_byte
     entries = reachable(links.select("file", "at", "to"), folder).join(
         files.select("file", "bytes"), "file").repartition(tasks, "file", "at")
 
+    columns = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = lambda x: int(x[len("<urn:page:"):-1]) if x and x != "<urn:page:>" else None
         for batch in batches:
             for entry in batch.itertuples():
                 rows, at = [], entry.at
@@ -165,17 +187,11 @@ def read_archives(spark: SparkSession, files: DataFrame, folder: str, block_byte
                 with open_file(entry.file) as source:
                     while at < leave:
                         fields, start, after = _parse(source, at, entry.bytes)
-                        digest, length = fields["WARC-Payload-Digest"].removeprefix("sha256:"), fields["X-Payload-Length"]
-                        if fields["WARC-Type"] == "response":
-                            payload = source.read_at(after - 4 - start, start).partition(b"\r\n\r\n")[2]
-                            digest, length = hashlib.sha256(payload).hexdigest(), len(payload)
-                        refers = number(fields.get("WARC-Refers-To"))
-                        rows.append((number(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], int(length), digest,
-                                     fields["WARC-Type"], refers))
+                        if fields.get("warc-type") in PAGE_TYPES:
+                            rows.append(_row(source, fields, start, after - 4))
                         at = after
-                page, url, length, digest, kind, refers = zip(*rows)
-                yield pd.DataFrame({"page_id": pd.array(page, "Int64"), "url": url, "payload_bytes": length,
-                                    "payload_digest": digest, "record_type": kind, "refers_to": pd.array(refers, "Int64")})
+                yield pd.DataFrame(rows, columns=columns).astype(
+                    {"page_id": "Int64", "payload_bytes": "Int64", "refers_to": "Int64"})
 
     return entries.mapInPandas(read, "page_id long, url string, payload_bytes long, payload_digest string, "
                                      "record_type string, refers_to long")
