@@ -83,8 +83,8 @@ class Model:
     def likelihoods(scores: np.ndarray) -> np.ndarray:
         return np.exp(scores - scores.max(axis=1, keepdims=True)) + np.float32(1e-12)
 
-    def posteriors(self, local: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Language probabilities of each word by forward-backward.
+    def passes(self, local: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Forward and backward values of each word, scaled per word.
 
         ``local`` has the likelihoods of each word by itself.  Sequences lie
         in it one after another and are given longest first; step t treats
@@ -104,8 +104,20 @@ class Model:
             after = starts[:n] + t + 1
             state = (behind[after] * local[after]) @ moves.T
             behind[after - 1] = state / state.sum(axis=1, keepdims=True)
-        both = ahead * behind
-        return both / both.sum(axis=1, keepdims=True)
+        return ahead, behind
+
+    def posteriors(self, local: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Language probabilities of each word in its sequence."""
+        return shares(np.multiply(*self.passes(local, starts, lengths)))
+
+    def expected_moves(self, local: np.ndarray, ahead: np.ndarray, behind: np.ndarray, inner: np.ndarray) -> np.ndarray:
+        """How often each language is expected to follow each; ``inner`` are the words with one before them."""
+        pairs = ahead[inner - 1][:, :, None] * np.exp(self.moves - self.moves.max()) * (local * behind)[inner][:, None, :]
+        return (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+
+
+def shares(values: np.ndarray) -> np.ndarray:
+    return values / values.sum(axis=1, keepdims=True)
 
 
 def _sequences(texts: list[list[bytes]], labels: np.ndarray, rng: np.random.Generator):
@@ -143,9 +155,10 @@ def train(texts: list[str], languages: list[str], epochs: int = 3, seed: int = 7
             counts = np.diff(np.append(begins, len(found)))
             scale = 1 / np.sqrt(counts)
             scores = np.add.reduceat(model.weights[found], begins, axis=0) * scale[:, None].astype(np.float32)
-            posterior = model.posteriors(model.likelihoods(scores), starts, lengths)
+            local = model.likelihoods(scores)
+            ahead, behind = model.passes(local, starts, lengths)
             # Gradient of the log likelihood: what is true less what is expected.
-            miss = -posterior
+            miss = -shares(ahead * behind)
             miss[np.arange(len(truth)), truth] += 1
             spread = np.repeat(miss * scale[:, None], counts, axis=0)
             step = np.stack([np.bincount(found, spread[:, k], BUCKETS) for k in range(size)], axis=1) / len(batch)
@@ -156,8 +169,7 @@ def train(texts: list[str], languages: list[str], epochs: int = 3, seed: int = 7
             inner = np.flatnonzero(inner)
             true_moves = np.zeros((size, size))
             np.add.at(true_moves, (truth[inner - 1], truth[inner]), 1)
-            pair = posterior[inner - 1][:, :, None] * np.exp(model.moves)[None] * posterior[inner][:, None, :]
-            step = (true_moves - (pair / pair.sum(axis=(1, 2), keepdims=True)).sum(axis=0)) / len(batch)
+            step = (true_moves - model.expected_moves(local, ahead, behind, inner)) / len(batch)
             seen_moves += step ** 2
             model.moves += (0.3 * step / np.sqrt(seen_moves)).astype(np.float32)
     return model
@@ -167,10 +179,13 @@ def fit(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE, longest: int = LON
     """Train on about ``texts`` texts of each language in ``labelled`` (text, lang).
 
     The sample, which alone reaches the driver, is drawn evenly from all rows
-    with a language and a text of 1 to ``longest`` characters.  Without any
-    such row there is no model (None).
+    with a language and a text.  Of a text with more than ``longest``
+    characters it has a stretch of that length from anywhere in it.  Without
+    any such row there is no model (None).
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.length("text").between(1, longest)).select("text", "lang")
+    spare = F.length("text") - longest
+    stretch = F.when(spare > 0, F.substring("text", F.pmod(F.xxhash64("text"), spare + 1).cast("int") + 1, F.lit(longest))).otherwise(F.col("text"))
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select(stretch.alias("text"), "lang")
     shares = {r.lang: min(1.0, texts / r["count"]) for r in usable.groupBy("lang").count().collect()}
     if not shares:
         return None
