@@ -15,6 +15,10 @@ keys is the same for short and long texts.
 
 One bit of each of these n-grams makes a sketch of the set.  It rules out rows
 that merely share a passage before their sets are moved.
+
+The exact mode leaves nothing to chance.  Two sets that overlap enough have one
+of their rarest n-grams in common, so the blocks are those n-grams, and no
+sketch is asked.  It counts every n-gram of the corpus and compares more rows.
 """
 
 from __future__ import annotations
@@ -170,6 +174,16 @@ def _name(grams: np.ndarray) -> int:
     return int((_mix(grams).sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
+def _rarest(grams: DataFrame, percent: int) -> DataFrame:
+    """Of each set in ``grams`` (set_id, block), as many of its rarest n-grams as it needs to meet all sets linked to it."""
+    holders = grams.groupBy("block").agg(F.count(F.lit(1)).alias("holders"))
+    own = Window.partitionBy("set_id")
+    size = F.count(F.lit(1)).over(own)
+    return (grams.join(holders, "block")
+            .withColumns({"place": F.row_number().over(own.orderBy("holders", "block")), "size": size})
+            .where(F.col("place") <= F.col("size") - F.ceil(percent * F.col("size") / 100) + 1).select("set_id", "block"))
+
+
 def _tiles(rows: DataFrame) -> DataFrame:
     """Deals the rows of each block so that any two of them meet in a tile (top, side) of its ``cuts`` by ``cuts``."""
     return (rows.withColumn("cut", F.pmod(F.xxhash64("set_id"), "cuts"))
@@ -177,7 +191,7 @@ def _tiles(rows: DataFrame) -> DataFrame:
             .withColumns({"top": F.least("cut", "other"), "side": F.greatest("cut", "other")}).drop("cuts", "cut", "other"))
 
 
-def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 90, n: int = 3) -> DataFrame:
+def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 90, n: int = 3, exact: bool = False) -> DataFrame:
     """The group of near copies of every row of ``docs`` (doc_id, text).
 
     Returns ``doc_id``, ``text_hash`` (xxhash64 of the text), ``n_shingles``,
@@ -191,7 +205,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 90, n: int
     Equal sets are merged first.  Each block's rows are then compared with
     one of them, in pieces spread over tasks.  Where that leaves a block in
     several groups, sketches tell which rows may still have links between
-    groups, and those are compared with each other, again in pieces.
+    groups, and those are compared with each other, again in pieces.  With
+    ``exact``, blocks hold every link and all rows of such blocks are compared.
     """
     folder = new_folder(spark, "near-copies")
     texts = docs.select(F.col("doc_id").cast("string"), "text", F.xxhash64("text").alias("text_hash"))
@@ -214,9 +229,19 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 90, n: int
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys"),
         F.first("sketch").alias("sketch"), F.min(row_key).alias("row_key")), folder, "distinct")
 
+    def ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for grams in (shingles(text, n) for text in batch.text):
+                yield pd.DataFrame({"set_id": _name(grams), "block": grams.view(np.int64)})
+
     # The rows of each block that has more than one, and one of them as its pivot.
     # Both uses of the cells read the same columns, so that they are shuffled once.
-    cells = sets.select("set_id", F.explode("keys").alias("block")).repartition("block")
+    if exact:
+        one_each = texts.withColumn("row_key", row_key).join(sets.select("row_key"), "row_key", "left_semi").select("text")
+        keys = _rarest(stored(one_each.mapInPandas(ngrams, "set_id long, block long").distinct(), folder, "ngrams"), percent)
+    else:
+        keys = sets.select("set_id", F.explode("keys").alias("block"))
+    cells = keys.repartition("block")
     pivots = (cells.groupBy("block").agg(F.min("set_id").alias("pivot"), F.count(F.lit(1)).alias("rows"))
               .where("rows > 1").select("block", "pivot"))
     blocks = stored(cells.join(pivots, "block"), folder, "blocks")
@@ -226,10 +251,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 90, n: int
     words = BANDS * orders_per_key(percent) // 64
     differing = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("pivot_sketch", F.lit(i)))) for i in range(words)),
                     F.lit(0))
+    most = 64 * words if exact else most_different_bits(percent)
     pairs = stored(blocks.where("set_id <> pivot").select("pivot", "set_id").distinct().join(sketches, "set_id")
                    .join(sketches.toDF("pivot", "pivot_size", "pivot_sketch"), "pivot")
                    .where(100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size"))
-                   .where(differing <= most_different_bits(percent)).select("pivot", "set_id"), folder, "pairs")
+                   .where(differing <= most).select("pivot", "set_id"), folder, "pairs")
 
     def incidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -285,10 +311,13 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 90, n: int
                               np.array(batch.sketch.tolist(), dtype=np.int64).view(np.uint64), batch.group.to_numpy(), percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    likely = stored(_tiles(grouped.join(unsettled, "block")).join(sketches, "set_id")
-                    .repartition(tasks, "block", "top", "side").groupBy("block", "top", "side")
-                    .applyInPandas(sift, "a long, b long"), folder, "likely")
-    clusters = components(likely, folder, "clusters").withColumnsRenamed({"node": "set_id", "component": "block"})
+    if exact:
+        clusters = stored(grouped.join(unsettled, "block").select("set_id", "block"), folder, "clusters")
+    else:
+        likely = stored(_tiles(grouped.join(unsettled, "block")).join(sketches, "set_id")
+                        .repartition(tasks, "block", "top", "side").groupBy("block", "top", "side")
+                        .applyInPandas(sift, "a long, b long"), folder, "likely")
+        clusters = components(likely, folder, "clusters").withColumnsRenamed({"node": "set_id", "component": "block"})
     cuts = clusters.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("cuts"))
     tiles = _tiles(clusters.join(groups, F.col("set_id") == F.col("node"), "left").join(cuts, "block")
                    .select("set_id", F.coalesce("component", "set_id").alias("group"), "block", "cuts"))

@@ -1,5 +1,6 @@
 """Corpus operators on small tables made up for these tests, against plain versions."""
 
+import itertools
 import os
 import zlib
 from collections import Counter
@@ -13,7 +14,7 @@ from loadgauge.llm import (
     decontamination, language, language_model, mixing, queries, shingle_join, surrogates, token_files, url_rules,
     vector_groups, warc,
 )
-from loadgauge.llm.storage import new_folder, stored
+from loadgauge.llm.storage import new_folder, stored, write_file
 from tests.llm import plain
 
 WORDS = "one two three four five six seven eight nine ten eleven twelve red green blue tree house river stone cloud".split()
@@ -87,6 +88,27 @@ def test_token_files_round_trip(spark, docs):
     assert rows(found, "doc_id", "start", "n_tokens", "ids_crc32") == expected
 
 
+def test_token_files_open_without_spark(spark):
+    # The end-of-text mark stands inside a text made up for this test.
+    import pyarrow.parquet as pq
+    from tokenizers import Tokenizer
+    texts = ["a <|endoftext|> b", "c  <|endoftext|>", "plain", "<|endoftext"]
+    table, folder = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), new_folder(spark, "test")
+    token_files.write_token_files(table.repartition(3), folder, queries.tokenizer_path(), queries.END_ID, queries.VOCABULARY)
+    local = folder.removeprefix("file:")
+    found, whole = {}, Tokenizer.from_file(queries.tokenizer_path())
+    for part in pq.read_table(f"{local}/index").to_pylist():
+        tokens = np.memmap(f"{local}/tokens-{part['name']}", dtype=part["width"], mode="r")
+        offsets, ids = np.fromfile(f"{local}/offsets-{part['name']}", "<u8"), np.fromfile(f"{local}/ids-{part['name']}", "<i8")
+        found |= {int(i): (part["base"] + int(a), tokens[int(a):int(b)].tolist()) for i, a, b in zip(ids, offsets, offsets[1:])}
+    at = 0
+    for i, t in enumerate(texts):
+        expected = [*whole.encode(t, add_special_tokens=False).ids, queries.END_ID]
+        assert found[i] == (at, expected)
+        at += len(expected)
+    assert 50256 in found[0][1] and 50256 not in found[3][1]
+
+
 def test_token_files_follow_the_training_order(spark, docs):
     # A document without an id stands in the middle of the order.
     corpus = docs.withColumn("doc_id", F.when(F.col("doc_id") != 4, F.col("doc_id"))).repartition(3)
@@ -111,6 +133,25 @@ def test_archives_reject_records_inside_payloads(spark):
     assert rows(found, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to") == expected
 
 
+def test_archives_of_other_programs(spark):
+    # Records made up for the test: other types, spellings and a header longer than one read.
+    def record(version, fields, block):
+        return f"WARC/{version}\r\n{fields}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    http = b"HTTP/1.1 200 OK\r\n\r\nhello"
+    data = [record("1.0", "WARC-Type: warcinfo", b"software: x"),
+            record("1.1", "warc-type:response\r\nX-Long: " + "x" * 5000 + "\r\nWARC-Target-URI: http://a\r\nContent-Type: application/http", http),
+            record("1.0", "WARC-Type: request", b"GET / HTTP/1.1"),
+            record("1.0", "WARC-Type: revisit\r\nWARC-Record-ID: <urn:uuid:1>", b""),
+            record("1.0", "WARC-Type: response\r\nContent-Type: text/dns", b"a\r\n\r\nb")]
+    folder = new_folder(spark, "test")
+    size = write_file(f"{folder}/other.warc", data)
+    files = spark.createDataFrame([(f"{folder}/other.warc", size)], "file string, bytes long")
+    found = warc.read_archives(spark, files, folder, block_bytes=64)
+    assert rows(found, "page_id", "url", "payload_bytes", "payload_digest", "record_type") == Counter([
+        (None, "http://a", 5, plain.sha256(b"hello"), "response"), (None, None, None, None, "revisit"),
+        (None, None, 6, plain.sha256(b"a\r\n\r\nb"), "response")])
+
+
 def test_benchmark_passages(spark, docs):
     items = [(1, text(2, 80)[40:200]), (2, "TREE!"), (3, None), (4, "..."), (5, "nothing of this kind")]
     found = decontamination.find_passages(docs, spark.createDataFrame(items, "item_id long, text string"), max_windows=7)
@@ -120,13 +161,14 @@ def test_benchmark_passages(spark, docs):
         assert sum(len(decontamination.words(r.text[p.start:p.end])) for p in r.passages) == r.n_hit
 
 
-def test_near_copies(spark, docs):
-    found = shingle_join.near_copies(spark, docs)
+@pytest.mark.parametrize("exact", [False, True])
+def test_near_copies(spark, docs, exact):
+    found = shingle_join.near_copies(spark, docs, exact=exact)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == plain.near_groups(list(enumerate(TEXTS)))
 
 
-@pytest.mark.parametrize("percent, n", [(90, 3), (80, 5)])
-def test_near_copies_that_share_a_passage(spark, percent, n):
+@pytest.mark.parametrize("percent, n, exact", [(90, 3, False), (80, 5, False), (80, 5, True)])
+def test_near_copies_that_share_a_passage(spark, percent, n, exact):
     rng = np.random.default_rng(5)
     draw = lambda size: [f"w{i}" for i in rng.integers(0, 3000, size)]
     passage, texts = draw(60), []
@@ -139,7 +181,7 @@ def test_near_copies_that_share_a_passage(spark, percent, n):
     sets = [set(zip(*[t[i:] for i in range(n)])) for t in texts]
     links = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j and 100 * len(a & b) >= percent * len(a | b)}
     table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
-    found = {r.doc_id: r.component_id for r in shingle_join.near_copies(spark, table, percent, n).collect()}
+    found = {r.doc_id: r.component_id for r in shingle_join.near_copies(spark, table, percent, n, exact).collect()}
     assert found == plain.smallest_reachable(list(range(len(texts))), links)
 
 
@@ -194,6 +236,23 @@ def test_languages_of_mixed_texts():
     assert all(0 <= f[1] <= 1 for f in found)
 
 
+def test_forward_backward_equals_all_labellings():
+    rng = np.random.default_rng(3)
+    model, lengths = language.Model(["a", "b", "c"]), np.array([4, 2, 1])
+    model.moves = rng.normal(size=(3, 3))
+    local, starts = rng.random((7, 3)), np.cumsum(lengths) - lengths
+    words, moves = np.zeros((7, 3)), np.zeros((3, 3))
+    for start, length in zip(starts, lengths):
+        paths = [np.array(p) for p in itertools.product(range(3), repeat=int(length))]
+        weight = np.array([local[np.arange(start, start + length), p].prod() * np.exp(model.moves[p[:-1], p[1:]].sum()) for p in paths])
+        for path, share in zip(paths, weight / weight.sum()):
+            words[np.arange(start, start + length), path] += share
+            np.add.at(moves, (path[:-1], path[1:]), share)
+    ahead, behind = model.passes(local, starts, lengths)
+    assert model.posteriors(local, starts, lengths) == pytest.approx(words)
+    assert model.expected_moves(local, ahead, behind, np.array([1, 2, 3, 5])) == pytest.approx(moves)
+
+
 def test_language_model_counts_and_base(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], queries.RANKS)
     training = docs.where("doc_id < 6")
