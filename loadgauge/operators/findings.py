@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from loadgauge.functions.text import FENCE, encodable, fixed_decimals, py_float_text, thousands
+from loadgauge.operators.insights import band, verdict
 
 # Fixed analysis used when a reply is not valid.
 FALLBACK_VERDICT = "warning"
@@ -128,6 +129,25 @@ def parse_findings(replies: DataFrame) -> DataFrame:
             .select("file_id", "pos", *[F.col(f"f.{c}").alias(c) for c in FINDING_FIELDS]))
 
 
+def check_analyses(replies: DataFrame, summary: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Each readable analysis against the run's measures: its verdict, endpoints it made up and failing ones it missed.
+
+    Endpoints are compared exactly, as the model is given them.  Both lists
+    are sorted, and empty if nothing fits; a missing verdict is wrong.
+    """
+    named = parse_findings(replies.where("valid")).where("endpoint != ''").select("file_id", F.col("endpoint").alias("label")).distinct()
+    labels = endpoints.select("file_id", "label", (band(F.col("error_rate_pct")) == "red").alias("red"))
+    both = (named.withColumn("named", F.lit(True)).join(labels, ["file_id", "label"], "full")
+            .groupBy("file_id").agg(F.sort_array(F.collect_list(F.when(F.col("red").isNull(), F.col("label")))).alias("unknown"),
+                                    F.sort_array(F.collect_list(F.when(F.col("red") & F.col("named").isNull(), F.col("label")))).alias("missed")))
+    measured = summary.select("file_id", verdict(F.col("error_rate_pct"), F.col("p99_ms")).alias("measured_verdict"))
+    empty = F.array().cast("array<string>")
+    return (parse_analyses(replies).where("parsed").join(measured, "file_id").join(both, "file_id", "left").select(
+        "file_id", F.col("verdict").alias("given_verdict"), "measured_verdict",
+        F.col("verdict").eqNullSafe(F.col("measured_verdict")).alias("verdict_ok"),
+        F.coalesce("unknown", empty).alias("unknown_endpoints"), F.coalesce("missed", empty).alias("missed_endpoints")))
+
+
 def report_rank(severity: Column) -> Column:
     """Report order of a severity, ignoring case: high, medium, low, then anything else."""
     s = F.lower(severity)

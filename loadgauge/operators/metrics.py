@@ -42,7 +42,7 @@ def latency_histogram(clean: DataFrame) -> DataFrame:
             .select("file_id", "label", "elapsed", "requests", "failures"))
 
 
-def _error_rate(errors, n):
+def error_rate(errors, n):
     return half_even(F.lit(100.0) * errors.cast("double") / n.cast("double"), 2)
 
 
@@ -74,7 +74,7 @@ def summary_from_profile(p: DataFrame) -> DataFrame:
         half_even(dur, 1).alias("duration_seconds"),
         F.when(dur > 0, half_even(F.col("n") / dur, 2)).otherwise(0.0).alias("throughput_rps"),
         F.col("failures").alias("error_count"),
-        _error_rate(F.col("failures"), F.col("n")).alias("error_rate_pct"),
+        error_rate(F.col("failures"), F.col("n")).alias("error_rate_pct"),
         half_even(F.col("mean_ms"), 1).alias("avg_ms"),
         trunc_long(F.col("min_ms")).alias("min_ms"),
         trunc_long(F.col("max_ms")).alias("max_ms"),
@@ -99,7 +99,7 @@ def endpoints_from_profile(p: DataFrame) -> DataFrame:
         "file_id", "label",
         F.col("n").alias("total_requests"),
         F.col("failures").alias("error_count"),
-        _error_rate(F.col("failures"), F.col("n")).alias("error_rate_pct"),
+        error_rate(F.col("failures"), F.col("n")).alias("error_rate_pct"),
         half_even(F.col("mean_ms"), 1).alias("avg_ms"),
         trunc_long(F.col("min_ms")).alias("min_ms"),
         trunc_long(F.col("max_ms")).alias("max_ms"),
@@ -121,7 +121,7 @@ def timeline(clean: DataFrame, width_ms: int = BUCKET_MS) -> DataFrame:
         half_even(F.col("n") / F.lit(width_ms / 1000.0), 2).alias("throughput"),
         half_even(F.col("mean_ms"), 1).alias("avg_ms"),
         "p95_ms",
-        _error_rate(F.col("failures"), F.col("n")).alias("error_rate"),
+        error_rate(F.col("failures"), F.col("n")).alias("error_rate"),
         F.coalesce(F.col("threads_max"), F.lit(0)).cast("long").alias("active_users"),
     )
 

@@ -66,6 +66,11 @@ def alert_feed(spark: SparkSession, tables_dir: str, title: str = DEFAULT_ALERT_
     return alerts
 
 
+def check_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each readable analysis against the measures: its verdict, made-up endpoints and failing ones it missed."""
+    return fnd.check_analyses(replies(spark, tables_dir), *common.measures(spark, tables_dir))
+
+
 def run_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One dashboard row per run: volume, errors, tail latency, grades, severity."""
     runs = common.runs(spark, tables_dir)
