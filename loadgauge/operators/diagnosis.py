@@ -12,6 +12,8 @@ from loadgauge.operators.profile import latency_slice
 
 # Two-sided 1 % limit of the standard normal distribution.
 SHIFT_Z = 2.576
+# Histogram rows that one task compares.
+TASK_ROWS = 400_000
 
 
 def _big(count: Column) -> Column:
@@ -38,8 +40,10 @@ def latency_shifts(hist: DataFrame, runs: DataFrame) -> DataFrame:
     A histogram row takes part in two comparisons: with the run before and
     with the run after.  Pairs are counted from running totals inside slices
     of latencies, which the totals of the lower slices complete, so no task
-    needs all latencies of an endpoint.
+    needs all latencies of an endpoint.  The number of tasks follows the
+    number of histogram rows, so that each holds about as much at every size.
     """
+    tasks = max(int(hist.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-2 * hist.count() // TASK_ROWS))
     hist = hist.where(F.col("label").isNotNull()).select("file_id", "label", "elapsed", "requests")
     near = previous_runs(hist.select("file_id", "label").distinct(), runs)
     none = F.lit(0).cast("long")
@@ -48,7 +52,7 @@ def latency_shifts(hist: DataFrame, runs: DataFrame) -> DataFrame:
     rows = (hist.join(bounded_broadcast(near), ["file_id", "label"]).select("label", "elapsed", F.inline(sides))
             .where("run is not null and prev is not null").withColumn("slice", latency_slice(F.col("elapsed"))))
     pair, part = ["run", "prev", "label"], ["run", "prev", "label", "slice"]
-    values = rows.repartition(*part).groupBy(*part, "elapsed").agg(F.sum("new").alias("new"), F.sum("old").alias("old"))
+    values = rows.repartition(tasks, *part).groupBy(*part, "elapsed").agg(F.sum("new").alias("new"), F.sum("old").alias("old"))
     lower = Window.partitionBy(*part).orderBy("elapsed").rowsBetween(Window.unboundedPreceding, -1)
     ties = _big(F.col("new") + F.col("old"))
     # Twice the number of pairs, so that halves stay whole.
@@ -57,7 +61,7 @@ def latency_shifts(hist: DataFrame, runs: DataFrame) -> DataFrame:
         F.sum(_big(F.col("new")) * _big(F.col("below") * 2 + F.col("old"))).alias("pairs"),
         F.sum(ties * ties * ties - ties).alias("ties")))
     lower = Window.partitionBy(*pair).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    totals = (slices.withColumn("below", F.coalesce(F.sum("old").over(lower), none)).groupBy(*pair).agg(
+    totals = (slices.repartition(tasks, *pair).withColumn("below", F.coalesce(F.sum("old").over(lower), none)).groupBy(*pair).agg(
         F.sum("new").alias("n"), F.sum("old").alias("m"),
         F.sum(F.col("pairs") + _big(F.col("new")) * _big(F.col("below") * 2)).alias("pairs"), F.sum("ties").alias("ties")))
     both, product = _big(F.col("n") + F.col("m")), _big(F.col("n")) * _big(F.col("m"))

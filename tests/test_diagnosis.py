@@ -73,3 +73,13 @@ def test_analyses_against_measures(spark):
     replies = findings.read_replies(spark.createDataFrame(raw, "file_id long, raw string"))
     assert sorted(map(tuple, findings.check_analyses(replies, summary, endpoints).collect())) == [
         (1, "fail", "fail", True, ["GET x"], ["c", "d"]), (2, "pass", "warning", False, [], []), (5, None, "pass", False, ["A"], ["a"])]
+
+
+def test_latency_shifts_use_more_tasks_for_more_rows(spark, monkeypatch):
+    from loadgauge.operators import diagnosis
+    monkeypatch.setattr(diagnosis, "TASK_ROWS", 5)
+    hist = spark.range(200).selectExpr("id % 2 as file_id", "'GET /a' as label", "double(id) as elapsed", "1L as requests")
+    runs = spark.sql("SELECT id AS file_id, 's' AS suite, timestamp_seconds(id) AS uploaded_at FROM range(2)")
+    shifts = diagnosis.latency_shifts(hist, runs)
+    assert ", 80), REPARTITION_BY_NUM" in shifts._jdf.queryExecution().executedPlan().toString()
+    assert [(r.file_id, r.prev_file_id, r.n, r.m, r.slower_share) for r in shifts.collect()] == [(1, 0, 100, 100, 0.505)]
