@@ -110,7 +110,7 @@ def analyse_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -
     clean = ingested_rows(spark, os.path.join(out, "ingest"), "clean")
     failed = ingest.failed_samples(clean)
     analysis = NewVersion(spark, out)
-    hist = analysis.write("latency_histogram", prof.histogram(clean, ["file_id", "label"]), "file_id")
+    hist = analysis.write("latency_histogram", prof.histogram(clean, ["file_id", "label"]), "file_id", small=True)
     tables = {
         "run_summary": metrics.summary_from_profile(
             prof.profile(prof.merge_histograms(hist, ["file_id"]), ["file_id"], spread=True)),
@@ -120,6 +120,6 @@ def analyse_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -
         "errors_by_label": metrics.errors_by_label(failed),
         "timeline": metrics.timeline(clean),
     }
-    common.run_together({name: (lambda df=df, name=name: analysis.write(name, df, "file_id")) for name, df in tables.items()})
+    common.run_together({name: (lambda df=df, name=name: analysis.write(name, df, "file_id", small=True)) for name, df in tables.items()})
     analysis.publish()
     return read_current(spark, out, "run_summary").select(*metrics.RUN_SUMMARY_COLUMNS)

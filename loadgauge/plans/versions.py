@@ -14,6 +14,7 @@ import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFEST_SCHEMA = "version long, tables map<string,string>"
@@ -42,6 +43,12 @@ def read_current(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _read(spark, folder, version, name, T.StructType.fromJson(json.loads(tables[name])))
 
 
+def spread_partitions(df: DataFrame, *by: str) -> DataFrame:
+    """Deal small partitions to all shuffle tasks: opening a file for each takes longer than writing its rows."""
+    # By a hash of the columns: Spark leaves out a repartition by columns that an earlier, coalesced shuffle has used.
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*by))
+
+
 class NewVersion:
     """The next version of a job's tables; one job at a time may write to a folder."""
 
@@ -50,9 +57,13 @@ class NewVersion:
         self.version = _manifest(spark, folder)[0] + 1
         self.tables: dict[str, str] = {}
 
-    def write(self, name: str, df: DataFrame, *by: str) -> DataFrame:
-        """Write a table partitioned ``by`` columns, whose rows come together first, and read it back."""
-        writer = (df.hint("rebalance", *by) if by else df).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    def write(self, name: str, df: DataFrame, *by: str, small: bool = False) -> DataFrame:
+        """Write a table partitioned ``by`` columns, whose rows come together first, and read it back.
+
+        Tasks get equal amounts of rows, or, if each partition is ``small``, about equal numbers of partitions.
+        """
+        together = spread_partitions(df, *by) if small else df.hint("rebalance", *by) if by else df
+        writer = together.write.mode("overwrite").option("partitionOverwriteMode", "static")
         (writer.partitionBy(*by) if by else writer).parquet(os.path.join(self.folder, f"version-{self.version % 2}", name))
         self.tables[name] = df.schema.json()
         return _read(self.spark, self.folder, self.version, name, df.schema)

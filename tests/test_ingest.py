@@ -233,3 +233,13 @@ def test_ingested_rows_take_one_file_per_run_and_kind(spark, scratch):
     ingest_jobs.ingest_request_logs(spark, tables, out)
     files = glob.glob(os.path.join(out, "version-*", "rows", "kind=*", "file_id=*", "*.parquet"))
     assert files and len(files) == len({os.path.dirname(f) for f in files})
+
+
+def test_small_partitions_are_written_by_many_tasks(spark, tmp_path):
+    from pyspark.sql import Window, functions as F
+    from loadgauge.plans.versions import NewVersion
+    runs = spark.range(40).select(F.col("id").alias("file_id"), F.count("*").over(Window.partitionBy("id")).alias("n"))
+    tasks = F.udf(lambda _: __import__("pyspark").TaskContext.get().partitionId(), "int")
+    from loadgauge.plans.versions import spread_partitions
+    assert spread_partitions(runs, "file_id").select(tasks("n").alias("task")).distinct().count() > 1
+    assert NewVersion(spark, str(tmp_path)).write("t", runs, "file_id", small=True).count() == 40
