@@ -11,7 +11,7 @@ from loadgauge.operators import ingest, metrics
 from loadgauge.operators import profile as prof
 from loadgauge.operators.joins import bounded_broadcast
 from loadgauge.plans import common
-from loadgauge.plans.versions import NewVersion, read_current
+from loadgauge.plans.versions import NewVersion, read_current, spread_partitions
 from loadgauge.session import job_folder
 from loadgauge.sources.tables import read_table
 
@@ -42,8 +42,8 @@ def duplicate_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_by_run(df: DataFrame, path: str) -> None:
-    """Write ``df`` partitioned by run, replacing only the runs it holds; small runs fill one file each."""
-    (df.hint("rebalance", F.col("file_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` partitioned by run, replacing only the runs it holds; each run fills one file."""
+    (spread_partitions(df, "file_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_id").parquet(path))
 
 
