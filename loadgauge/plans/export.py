@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadgauge.operators import findings as fnd
 from loadgauge.operators import ingest, metrics
 from loadgauge.plans.ingest import analyse_runs, ingested_rows
-from loadgauge.plans.versions import read_current
+from loadgauge.plans.versions import read_current, spread_partitions
 from loadgauge.session import job_folder, materialize
 from loadgauge.sources.tables import read_table
 
@@ -104,7 +104,7 @@ def export_run_bundles(spark: SparkSession, tables_dir: str, out: str | None = N
                           table("timeline").select("file_id", "bucket_start", "requests", "throughput", "avg_ms",
                                                    "p95_ms", "error_rate", "active_users"),
                           fnd.parse_analyses(replies), fnd.parse_findings(replies))
-    (bundles.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (spread_partitions(bundles, "file_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("file_id").text(os.path.join(out, "bundles")))
     return spark.read.schema("value string, file_id long").text(os.path.join(out, "bundles")).select(
         "file_id", F.col("value").alias("bundle"))
