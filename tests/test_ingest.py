@@ -243,3 +243,13 @@ def test_small_partitions_are_written_by_many_tasks(spark, tmp_path):
     from loadgauge.plans.versions import spread_partitions
     assert spread_partitions(runs, "file_id").select(tasks("n").alias("task")).distinct().count() > 1
     assert NewVersion(spark, str(tmp_path)).write("t", runs, "file_id", small=True).count() == 40
+
+
+def test_repeated_rows_are_told_apart_by_every_value(spark):
+    from loadgauge.operators.ingest import duplicate_samples
+    from loadgauge.sources.tables import SAMPLE_COLUMNS
+    rows = [(1, a, b, *[None] * 10) for a, b in (("1", "2"), ("1", "2"), ("12", ""), ("12", None), (None, "12"), ("1:1", "2"))]
+    counts = duplicate_samples(spark.createDataFrame(rows, "file_id long, " + ", ".join(f"{c} string" for c in SAMPLE_COLUMNS)))
+    assert [tuple(r) for r in counts.collect()] == [(1, 6, 5, 1)]
+    # Long rows are not moved: only the digest is.
+    assert "hashpartitioning(file_id#" in (plan := counts._jdf.queryExecution().executedPlan().toString()) and ", label#" not in plan.split("Exchange")[-2]
