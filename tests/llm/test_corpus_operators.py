@@ -339,3 +339,9 @@ def test_mentions_of_a_person_keep_one_family_name(spark):
     assert words[0] == "Mr" and words[2] == words[5] == words[7] and words[10] == words[12] != words[2]
     assert not {"Stone", "Muster", "Bob"} & set(words)
     assert found[1] == texts[1] and found[2].split()[1] == found[2].split()[-1] != "Иванова"
+
+
+def test_passages_hold_all_words():
+    text = " ".join(map(str, range(1000)))
+    read = [w for low, high in ((0, 0.2), (0.2, 0.9), (0.9, 1)) for p in language_model.passages([text, None], low, high) for w in p]
+    assert sorted(read) == sorted([*text.encode().split(), language_model.END, language_model.END])
