@@ -299,6 +299,34 @@ def test_attention_equals_one_token_at_a_time():
     assert model.log_probabilities(ids, lengths) == pytest.approx(np.array(expected), abs=1e-4)
 
 
+def test_slopes_of_the_attention_model():
+    rng = np.random.default_rng(4)
+    model = language_model.Attention(np.arange(301), np.ones(301, np.int64), np.ones(301), 300)
+    model.weights = {name: w.astype(np.float64) for name, w in model.weights.items()}
+    view, place, classes = model.windows(rng.integers(0, 300, 90), np.array([50, 1, 39]))
+    target = np.full(len(view) * language_model.STRIDE, -1)
+    target[place] = classes
+
+    def loss():
+        total = 0.0
+        for row, own in zip(*np.divmod(np.flatnonzero(target >= 0), language_model.STRIDE)):
+            w, seen = model.weights, view[row, :own + language_model.STRIDE + 1]
+            weight = np.exp(w["key"][seen] @ w["query"][seen[-1]] + w["place"][own, :len(seen)]) * (seen < language_model.OUTPUTS)
+            logits = (weight / weight.sum() @ w["value"][seen] + w["self"][seen[-1]]) @ w["out"] + w["pairs"][seen[-1]]
+            total += np.log(np.exp(logits).sum()) - logits[target[row * language_model.STRIDE + own]]
+        return total / len(classes)
+
+    for name, slope in model._slopes(view, target).items():
+        for at in np.argsort(-np.abs(slope), axis=None)[:3]:
+            flat, step = model.weights[name].reshape(-1), 1e-4
+            flat[at] += step
+            above = loss()
+            flat[at] -= 2 * step
+            below = loss()
+            flat[at] += step
+            assert slope.flat[at] == pytest.approx((above - below) / (2 * step), rel=1e-2), name
+
+
 def test_surrogates(spark):
     # Personal data made up for this test.
     texts = ["Mail jo.doe@shop.org or JO.DOE@shop.org, card 4111 1111 1111 1111.", "card 4111111111111111; ip 10.1.2.3.",
