@@ -29,8 +29,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     lines are none.  The log tells a response code only in messages of failed
     checks; elsewhere it is ``unknown``.  It records neither bytes nor threads.
     """
-    fields = F.split(F.rtrim(F.col("line"), F.lit("\r")), "\t", REQUEST_FIELDS)
-    read = lines.where(F.trim("line") != "").withColumn("fields", fields).where(~F.col("fields")[0].isin(*OTHER_RECORDS))
+    text = F.rtrim(F.col("line"), F.lit("\r"))
+    # The kind of a record is read from the line, so that only requests and unreadable lines are split, each once.
+    read = (lines.where((F.trim("line") != "") & ~F.substring_index(text, "\t", 1).isin(*OTHER_RECORDS))
+            .withColumn("fields", F.split(text, "\t", REQUEST_FIELDS)))
     start, end, outcome, message = (F.get("fields", F.lit(i)) for i in (3, 4, 5, 6))
     start_ms, end_ms = start.try_cast("bigint"), end.try_cast("bigint")
     timed = F.coalesce(start_ms.between(*TIME_RANGE_MS) & end_ms.between(*TIME_RANGE_MS), F.lit(False))
