@@ -279,6 +279,18 @@ def test_blanks_inside_subwords_and_held_out_texts(spark):
     assert all(found[i].score > found[i].base_score for i in range(0, 120, 4))
 
 
+def test_words_spelled_together_keep_their_own_subwords(monkeypatch):
+    # Words made up for the test, some with blanks beyond ASCII inside.
+    speller = language_model.Speller(os.path.join(os.environ["TOKENIZER_DIR"], queries.RANKS))
+    texts = ["it's 'tis ' 's cat", "a \u00a0 \u00a0 b", "\u00a0\u00a0", "x\u2003 \u3000y \x1c c\x85", "12,3 \u00bca cat l'\u00e9t\u00e9", "", None]
+    words = [w for t in texts for w in [*language_model.split_words(t), language_model.END]]
+    own = lambda w: [speller.end] if w == language_model.END else speller.encoding.encode_ordinary(" " + w.decode())
+    monkeypatch.setattr(language_model, "CACHED_WORDS", 8)
+    for some in (words[:1], words[:6], words, words[::-1], words[-1:]):
+        ids, lengths = speller.spell(some)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == [own(w) for w in some]
+
+
 def test_attention_equals_one_token_at_a_time():
     rng = np.random.default_rng(2)
     ids = rng.integers(0, 300, 170)
