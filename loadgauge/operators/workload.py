workload_model: shuffle numbers as numbers instead of as text

Symptom: workload_model shuffled 402 MB and read 779 MB for a 70 MB samples table (5.8 million rows).
Evidence: The columns that only tell repeated rows apart made up two thirds of the shuffle; time stamps and latencies went along twice, as number and as text.
Fix: Rows are moved with their parsed numbers; the texts go along only in rows where a number is spelled in an unusual way, so repeated rows are still recognised exactly. Steady columns stand together, where they compress better.
Effect: at 1 GB of input CPU 859 -> 693 s, shuffle 3.88 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 907 -> 1376 MB; at 6 GB of input CPU 3507 -> 3261 s, shuffle 23.41 -> 14.68 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.98 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 1713 -> 1445 MB; with hot keys, at 1 GB of input CPU 772 -> 785 s, shuffle 4.04 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 907 -> 1141 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,12 +22,18 @@ def user_requests(samples: DataFrame, runs: DataFrame) -> DataFrame:
     They arrive partitioned by user and stretch.
     """
     # Columns that cleaning changes or drops, but which tell rows apart.
-    other = F.struct("response_code", "bytes", "all_threads", "grp_threads", "data_type", "latency").alias("other")
+    other = F.struct("response_code", "data_type", "bytes", "all_threads", "grp_threads", "latency").alias("other")
     rows = classify_samples(samples.where("thread_name is not null and label is not null").select("*", other), runs, keep=("thread_name", "other"))
-    rows = rows.where("reason is null").select(
-        "file_id", F.col("thread_name").alias("user"), F.unix_millis("ts").alias("at_ms"), "elapsed", "label",
-        "response_message", "raw_time_stamp", "raw_elapsed", "raw_success", "other")
-    rows = rows.withColumn("stretch", F.floor(F.col("at_ms") / STRETCH_MS))
+    rows = rows.where("reason is null").withColumns({
+        "at_ms": F.unix_millis("ts"), "grp_threads": F.col("other.grp_threads").try_cast("bigint"), "latency": F.col("other.latency").try_cast("bigint")})
+    # Numbers are moved as numbers, which are smaller than texts. Only a row with one written otherwise, such as "+5" or "1.50", takes its texts along.
+    numbers = {"raw_time_stamp": F.col("at_ms"), "raw_elapsed": F.col("elapsed").try_cast("bigint"), "other.bytes": F.col("bytes"),
+               "other.all_threads": F.col("all_threads"), "other.grp_threads": F.col("grp_threads"), "other.latency": F.col("latency")}
+    plain = reduce(and_, [F.col(text).eqNullSafe(number.cast("string")) for text, number in numbers.items()])
+    # Columns that seldom change stand together, where they compress best.
+    rows = rows.select(
+        "file_id", "label", "other.response_code", "response_message", "other.data_type", "raw_success", F.when(~plain, F.struct(*numbers)).alias("texts"),
+        F.floor(F.col("at_ms") / STRETCH_MS).alias("stretch"), F.col("thread_name").alias("user"), "all_threads", "grp_threads", "at_ms", "elapsed", "latency", "bytes")
     return (rows.repartition("file_id", "user", "stretch").dropDuplicates()
             .select("file_id", "user", "stretch", "at_ms", "elapsed", "label"))
 

@@ -2,11 +2,13 @@
 
 import datetime as dt
 import json
+import re
 
 import pytest
 
 from loadgauge.operators import diagnosis, findings, workload
 from loadgauge.plans import diagnosis as jobs
+from loadgauge.sources.tables import SAMPLE_COLUMNS
 from tests.conftest import assert_same_rows, duck, rows_of_pandas, rows_of_spark, sf_dir
 
 CASES = [(jobs.latency_shifts, jobs.LATENCY_SHIFTS_SQL), (jobs.failure_episodes, jobs.FAILURE_EPISODES_SQL), (jobs.workload_model, jobs.WORKLOAD_MODEL_SQL)]
@@ -83,3 +85,37 @@ def test_latency_shifts_use_more_tasks_for_more_rows(spark, monkeypatch):
     shifts = diagnosis.latency_shifts(hist, runs)
     assert ", 80), REPARTITION_BY_NUM" in shifts._jdf.queryExecution().executedPlan().toString()
     assert [(r.file_id, r.prev_file_id, r.n, r.m, r.slower_share) for r in shifts.collect()] == [(1, 0, 100, 100, 0.505)]
+
+
+RAW_SAMPLES = "file_id long, " + ", ".join(f"{c} string" for c in SAMPLE_COLUMNS)
+
+
+def raw_request(**values):
+    """A stored row, made up for the test."""
+    usual = {"time_stamp": "1772366400000", "elapsed": "100", "label": "a", "response_code": "200", "response_message": "OK", "thread_name": "u",
+             "data_type": "text", "success": "true", "bytes": "10", "grp_threads": "1", "all_threads": "1", "latency": "90"}
+    return (1, *(usual | values).values())
+
+
+def one_run(spark):
+    return spark.createDataFrame([(1, "timeStamp,elapsed,label,responseCode,success")], "file_id long, header_line string")
+
+
+def test_rows_count_once_only_if_their_texts_are_equal(spark):
+    """Rows that differ in nothing but the spelling of a number, or in a null, are different requests."""
+    others = [{"time_stamp": "+1772366400000"}, {"elapsed": "100.0"}, {"elapsed": " 100"}, {"elapsed": "1e2"}, {"bytes": "010"}, {"bytes": None}, {"bytes": "x"}, {"bytes": ""},
+              {"grp_threads": "01"}, {"grp_threads": None}, {"grp_threads": "y"}, {"all_threads": "+1"}, {"all_threads": None}, {"latency": "90 "}, {"latency": None},
+              {"latency": "99999999999999999999"}, {"response_code": None}, {"response_code": ""}, {"response_code": "unknown"}, {"response_message": None}, {"data_type": None},
+              {"success": "TRUE"}, {"elapsed": "1e300"}, {"elapsed": "-0"}, {"elapsed": "0"}]
+    rows = [raw_request(**values) for values in [{}, *others]]
+    dropped = [raw_request(thread_name=None), raw_request(label=None), raw_request(time_stamp=None), raw_request(elapsed="NaN")]
+    assert workload.user_requests(spark.createDataFrame(rows + rows + dropped, RAW_SAMPLES), one_run(spark)).count() == len(rows)
+
+
+def test_numbers_are_moved_without_their_texts(spark):
+    requests = workload.user_requests(spark.createDataFrame([raw_request()], RAW_SAMPLES), one_run(spark))
+    plan = requests._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved, = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    columns = {c.split("#")[0] for c in moved.split(", ")}
+    assert {"at_ms", "elapsed", "latency"} <= columns
+    assert not {"raw_time_stamp", "raw_elapsed", "other"} & columns
