@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadgauge.operators import findings as fnd
 from loadgauge.operators import ingest, metrics
-from loadgauge.plans.ingest import analyse_runs, ingested_rows
+from loadgauge.plans.ingest import analyse_runs
 from loadgauge.plans.versions import read_current, spread_partitions
 from loadgauge.session import job_folder, materialize
 from loadgauge.sources.tables import read_table
@@ -89,7 +89,6 @@ def export_run_bundles(spark: SparkSession, tables_dir: str, out: str | None = N
     out = job_folder(spark, "export", tables_dir, out)
     analysis_out = os.path.join(out, "analysis")
     analyse_runs(spark, tables_dir, analysis_out)
-    failed = ingest.failed_samples(ingested_rows(spark, os.path.join(analysis_out, "ingest"), "clean"))
 
     def table(name):
         return read_current(spark, analysis_out, name)
@@ -98,7 +97,7 @@ def export_run_bundles(spark: SparkSession, tables_dir: str, out: str | None = N
     bundles = run_bundles(table("run_summary").select(*metrics.RUN_SUMMARY_COLUMNS),
                           table("endpoint_stats").select(*metrics.ENDPOINT_COLUMNS),
                           table("errors_by_code").select("file_id", "response_code", "count", "pct_of_errors"),
-                          metrics.error_code_endpoints(failed),
+                          metrics.error_code_endpoints(table("failure_kinds")),
                           table("errors_by_label").select("file_id", "label", "response_code", "description",
                                                           "count", "rank"),
                           table("timeline").select("file_id", "bucket_start", "requests", "throughput", "avg_ms",

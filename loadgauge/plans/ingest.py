@@ -103,21 +103,25 @@ def analyse_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -
     run and endpoint tables are profiled from the written histogram (one row
     per run, label and distinct latency) instead of scanning the request rows
     again, with each run's running count spread over latency slices, so a run
-    holding a third of all requests never lands in one task.
+    holding a third of all requests never lands in one task.  Failures
+    are also counted into ``failure_kinds``, from which further error tables
+    can be made.
     """
     out = job_folder(spark, "analysis", tables_dir, out)
     ingest_request_logs(spark, tables_dir, os.path.join(out, "ingest"))
     clean = ingested_rows(spark, os.path.join(out, "ingest"), "clean")
-    failed = ingest.failed_samples(clean)
     analysis = NewVersion(spark, out)
     hist = analysis.write("latency_histogram", prof.histogram(clean, ["file_id", "label"]), "file_id", small=True)
+    failed = ingest.failed_samples(clean)
+    kinds = analysis.write("failure_kinds", metrics.failure_kinds(failed))
     tables = {
         "run_summary": metrics.summary_from_profile(
             prof.profile(prof.merge_histograms(hist, ["file_id"]), ["file_id"], spread=True)),
         "endpoint_stats": metrics.endpoints_from_profile(
             prof.profile(hist.filter(F.col("label").isNotNull()), ["file_id", "label"], spread=True)),
+        # From single failures: exports list a run's codes in the row order of this table, which stays as it is.
         "errors_by_code": metrics.errors_by_code(failed),
-        "errors_by_label": metrics.errors_by_label(failed),
+        "errors_by_label": metrics.errors_by_label(kinds),
         "timeline": metrics.timeline(clean),
     }
     common.run_together({name: (lambda df=df, name=name: analysis.write(name, df, "file_id", small=True)) for name, df in tables.items()})

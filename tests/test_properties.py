@@ -60,3 +60,14 @@ def test_spread_profile_equals_single_window(spark, scratch):
         a = rows_of_spark(one, cols)
         b = rows_of_spark(spread, cols)
         assert_same_rows(b, a, f"spread {keys}")
+
+
+def test_error_tables_from_counted_failures(spark):
+    """Error tables are the same from single failures and from counted ones, also for null labels and messages."""
+    failed = spark.createDataFrame([(1, "a", "500", "down"), (1, "a", "500", "down"), (1, "a", "500", None), (1, "a", "500", "\u2014"), (1, None, "500", "down"), (1, "b", "unknown", ""),
+                                    (2, "a", "404", None), (2, "A", "404", None)], "file_id long, label string, response_code string, response_message string")
+    counted = metrics.failure_kinds(failed)
+    assert counted.count() == 7
+    for table in (metrics.error_code_endpoints, metrics.errors_by_label):
+        for rows in (failed, failed.limit(0)):
+            assert sorted(map(tuple, table(metrics.failure_kinds(rows)).collect())) == sorted(map(tuple, table(rows).collect()))
